@@ -43,3 +43,16 @@ def as_series(df: DataFrame, time: Column, metric: Column, value: Column) -> Dat
 def to_wide(series: DataFrame, keys: Sequence[str], pivot: str, values: Sequence[str], value: str) -> DataFrame:
     """One column per listed pivot value; missing points are null."""
     return series.groupBy(*keys).pivot(pivot, list(values)).agg(F.first(value))
+
+
+def combine_scalars(*dfs: DataFrame) -> DataFrame:
+    """Put one-row results side by side as one row.
+
+    The rows are stacked (missing columns null) and folded by a single global
+    aggregate, so the plan holds no cross join.  Column names must differ.
+    """
+    stacked = dfs[0]
+    for d in dfs[1:]:
+        stacked = stacked.unionByName(d, allowMissingColumns=True)
+    cols = [c for d in dfs for c in d.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])

@@ -17,7 +17,7 @@ from sitepulse.functions.timeutil import minute_of, ts_lit, utc_day
 from sitepulse.operators.aggregate import minute_sum
 from sitepulse.operators.integrate import JOULES_PER_KWH, trapezoid
 from sitepulse.operators.latest import latest_rows, newest_row
-from sitepulse.operators.reshape import melt
+from sitepulse.operators.reshape import combine_scalars, melt
 from sitepulse.plans.common import in_range, in_sites, in_sources, local_day_bounds, up_to_now
 from sitepulse.scope import DEFAULT_SCOPE, Scope
 from sitepulse.sources.tables import Tables
@@ -238,7 +238,7 @@ def exported_today(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFr
 def energy_overview(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFrame:
     """One row: current production and consumption, imported and exported kWh today, gauge max.
 
-    The four parts are one-row aggregates combined side by side.
+    The four parts are one-row aggregates combined into one row.
     """
     t = Tables(spark, root)
     prod = current_gauge(t, scope, "power_produced").select(
@@ -250,9 +250,7 @@ def energy_overview(spark: SparkSession, root: str, scope: Scope = NOW) -> DataF
     imp = today_integral(t, scope.with_(sources=None), "power_imported").select(F.col("kwh").alias("imported_kwh"))
     exp = today_integral(t, scope.with_(sources=None), "power_exported").select(F.col("kwh").alias("exported_kwh"))
     return (
-        prod.crossJoin(cons)
-        .crossJoin(imp)
-        .crossJoin(exp)
+        combine_scalars(prod, cons, imp, exp)
         .select(
             "production_kw",
             "consumption_kw",
