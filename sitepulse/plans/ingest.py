@@ -434,3 +434,87 @@ def ingest_host_samples(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     p = t.read("payloads").where((F.col("integration") == "system") & (F.col("kind") == "host"))
     return host_samples(accepted(p))
+
+
+# ---------------------------------------------------------------- battery banks
+
+# Nameplate energy assumed for a battery whose size is not reported (Wh).
+DEFAULT_BANK_WH = 13500
+# Gateway part types that denote a battery unit.
+BATTERY_PART_TYPES = [2, 4]
+BANK_COLUMNS = ["energy_site_id", "battery_index", "location_id", "name", "capacity_kwh", "serial_number", "part_number"]
+
+
+def battery_banks_from_site_info(p: DataFrame) -> DataFrame:
+    """Banks listed by site-info payloads (one payload per energy site).
+
+    Items: ``components.batteries`` (a list, or one object); without that key,
+    gateway components of battery part types named Powerwall; with no items,
+    ``battery_count`` placeholders of unknown size.
+    """
+    r = _g(F.col("v"), "$.response")
+    comps = _g(r, "$.components")
+    batteries = _g(comps, "$.batteries")
+    gateways = F.filter(
+        F.coalesce(_arr(comps, "$.gateways"), F.array().cast("array<variant>")),
+        lambda g: _g(g, "$.part_type", "int").isin(BATTERY_PART_TYPES)
+        & F.coalesce(_g(g, "$.part_name", "string").contains("Powerwall"), F.lit(False)),
+    )
+    items = (
+        F.when(batteries.isNotNull(), F.when(is_array(batteries), _arr(batteries)).when(is_object(batteries), F.array(batteries)).otherwise(F.array().cast("array<variant>")))
+        .otherwise(gateways)
+    )
+    base = p.select(
+        F.col("device_id").alias("energy_site_id"), "location_id", items.alias("items"),
+        F.coalesce(_g(r, "$.battery_count", "int"), F.lit(0)).alias("count"),
+        _nonzero(_num(r, "$.nameplate_energy")).alias("site_wh"),
+    )
+    listed = base.where(F.size("items") > 0).select("*", F.posexplode("items").alias("battery_index", "b"))
+    b = F.col("b")
+    share = F.floor(F.col("site_wh") / F.size("items"))
+    banks = listed.select(
+        "energy_site_id", "battery_index", "location_id",
+        F.coalesce(
+            F.nullif(_g(b, "$.part_name", "string"), F.lit("")),
+            F.nullif(_g(b, "$.serial_number", "string"), F.lit("")),
+            F.concat(F.lit("Battery "), (F.col("battery_index") + 1).cast("string")),
+        ).alias("name"),
+        (F.coalesce(_nonzero(_num(b, "$.nameplate_energy")), _nonzero(share.cast("double")), F.lit(float(DEFAULT_BANK_WH))) / 1000.0).alias("capacity_kwh"),
+        _g(b, "$.serial_number", "string").alias("serial_number"),
+        _g(b, "$.part_number", "string").alias("part_number"),
+    )
+    placeholders = base.where((F.size("items") == 0) & (F.col("count") > 0)).select(
+        "energy_site_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("battery_index"), "location_id",
+    ).select(
+        "energy_site_id", "battery_index", "location_id",
+        F.concat(F.lit("Battery "), (F.col("battery_index") + 1).cast("string")).alias("name"),
+        F.lit(None).cast("double").alias("capacity_kwh"),
+        F.lit(None).cast("string").alias("serial_number"),
+        F.lit(None).cast("string").alias("part_number"),
+    )
+    return banks.unionByName(placeholders).select(*BANK_COLUMNS)
+
+
+def discover_battery_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Banks of energy sites that have none yet, from each site's latest site-info payload."""
+    from sitepulse.operators.latest import newest_row
+
+    t = Tables(spark, root)
+    p = payloads_of(t, "tesla", "site_info").join(
+        t.battery_banks.select(F.col("energy_site_id").alias("device_id")), "device_id", "left_anti"
+    )
+    latest = newest_row(p, ["device_id"], [F.col("fetched_at").desc(), F.col("payload_id").desc()])
+    return battery_banks_from_site_info(latest)
+
+
+def merge_banks(current: DataFrame, found: DataFrame) -> DataFrame:
+    """Upsert banks by (energy site, index); a missing new value keeps the known one."""
+    keys = ["energy_site_id", "battery_index"]
+    cols = [c for c in BANK_COLUMNS if c not in keys]
+    new = found.select(*keys, *[F.col(c).alias(f"__n_{c}") for c in cols])
+    j = current.join(new, keys, "full_outer")
+    return j.select(
+        *[c for c in current.columns if c in keys],
+        *[F.coalesce(F.col(f"__n_{c}"), F.col(c)).alias(c) for c in cols],
+        *[c for c in current.columns if c not in BANK_COLUMNS],
+    )
