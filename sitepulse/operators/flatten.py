@@ -34,9 +34,12 @@ WITH RECURSIVE node(doc_id, path, orig, v, raw, depth) AS (
                              'raw', try_element_at(from_json(raw, 'array<string>'), 1)))
       END) AS c
     FROM (SELECT *, try_variant_get(v, '$', 'map<string,variant>') AS vm, try_variant_get(v, '$[0]', 'variant') AS first_item
-          FROM node WHERE depth < {max_depth}) level) expanded
+          FROM node WHERE depth < __MAX_DEPTH__) level) expanded
 )
-SELECT doc_id, path, orig, CASE WHEN is_variant_null(v) THEN CAST(NULL AS STRING) ELSE raw END AS value
+SELECT doc_id, path, orig,
+       CASE WHEN is_variant_null(v) THEN CAST(NULL AS STRING)
+            WHEN depth = 0 THEN try_element_at(from_json(concat('{{"d":', raw, '}}'), 'map<string,string>'), 'd')
+            ELSE raw END AS value
 FROM node
 WHERE try_variant_get(v, '$', 'map<string,variant>') IS NULL
   AND (depth > 0 OR try_variant_get(v, '$', 'array<variant>') IS NOT NULL)
@@ -53,7 +56,7 @@ def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, json_col: st
     path, the greatest original key path wins.
     """
     src = docs.select(F.col(id_col).alias("doc_id"), F.col(json_col).alias("doc"))
-    leaves = spark.sql(_WALK.format(docs="{docs}", max_depth=MAX_DEPTH), docs=src)
+    leaves = spark.sql(_WALK.replace("__MAX_DEPTH__", str(MAX_DEPTH)), docs=src)
     return leaves.groupBy("doc_id", "path").agg(F.max_by("value", "orig").alias("value")).withColumnRenamed("doc_id", id_col)
 
 

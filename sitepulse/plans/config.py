@@ -281,7 +281,7 @@ def annotation_entries(docs: DataFrame) -> DataFrame:
     return rows.withColumn("all_day", all_day).withColumn("skip_reason", reason)
 
 
-def skipped_annotations(spark: SparkSession, root: str) -> DataFrame:
+def annotation_skips(spark: SparkSession, root: str) -> DataFrame:
     """Entries of the latest annotations document that were skipped, with the reason."""
     a = annotation_entries(Tables(spark, root).read("site_docs"))
     return a.where(F.col("skip_reason").isNotNull()).select("doc_id", "position", "skip_reason", F.to_json("e").alias("entry"))

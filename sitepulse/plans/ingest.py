@@ -518,3 +518,128 @@ def merge_banks(current: DataFrame, found: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(f"__n_{c}"), F.col(c)).alias(c) for c in cols],
         *[c for c in current.columns if c not in BANK_COLUMNS],
     )
+
+
+# ---------------------------------------------------------------- local solar gateway
+
+# A consumed-today counter above this (Wh) is a meter fault, not a day's use.
+MAX_CONSUMED_TODAY_WH = 200000.0
+GATEWAY_COLUMNS = [
+    "payload_id", "location_id", "gateway_serial", "timestamp", "power_produced", "power_consumed", "power_net",
+    "grid_voltage_l1", "grid_voltage_l2", "grid_frequency", "energy_produced_today_wh", "energy_consumed_today_wh",
+    "energy_lifetime_wh",
+]
+
+
+def _as_list(x: Column) -> Column:
+    """A list as it is, an object as a list of one, anything else as empty."""
+    return F.when(is_array(x), _arr(x)).when(is_object(x), F.array(x)).otherwise(F.array().cast("array<variant>"))
+
+
+def solar_gateway(p: DataFrame) -> DataFrame:
+    """Local solar-gateway polls: merge four endpoint responses field by field.
+
+    Endpoints are read in order (production, production_json,
+    consumption_report, grid_reading); within each list the first usable item
+    fills a field and later ones never overwrite it.  A consumed-today value
+    equal to the lifetime counter or above 200 kWh is rejected; report
+    voltages need two lines; net falls back to consumed minus produced.
+    Every payload gives a row.
+    """
+    v = F.col("v")
+    prod = _g(v, "$.production")
+    has_watts = is_object(prod) & _g(prod, "$.wattsNow").isNotNull()
+    nul = F.lit(None).cast("double")
+    init = F.struct(
+        F.when(has_watts, _num(prod, "$.wattsNow")).alias("p"),
+        F.when(has_watts, _num(prod, "$.wattHoursToday")).alias("t"),
+        F.when(has_watts, _num(prod, "$.wattHoursLifetime")).alias("l"),
+    )
+
+    def production_item(acc: Column, i: Column) -> Column:
+        kind = _g(i, "$.type", "string")
+        fill = (kind == "eim") | ((kind == "inverters") & acc["p"].isNull())
+        return F.when(
+            is_object(i) & F.coalesce(fill, F.lit(False)),
+            F.struct(
+                F.coalesce(acc["p"], _num(i, "$.wNow")).alias("p"),
+                F.coalesce(acc["t"], _num(i, "$.whToday")).alias("t"),
+                F.coalesce(acc["l"], _num(i, "$.whLifetime")).alias("l"),
+            ),
+        ).otherwise(acc)
+
+    produced = F.aggregate(_as_list(_g(v, "$.production_json.production")), init, production_item)
+
+    def consumption_item(acc: Column, i: Column) -> Column:
+        m = _g(i, "$.measurementType", "string")
+        today, life = _num(i, "$.whToday"), _num(i, "$.whLifetime")
+        ok_today = F.when(
+            life.isNotNull(), F.when((today != life) & (today <= MAX_CONSUMED_TODAY_WH), today)
+        ).otherwise(F.when(today <= MAX_CONSUMED_TODAY_WH, today))
+        total = F.struct(
+            F.coalesce(acc["c"], _num(i, "$.wNow")).alias("c"),
+            F.coalesce(acc["ct"], ok_today).alias("ct"),
+            acc["net"].alias("net"),
+        )
+        net = F.struct(acc["c"].alias("c"), acc["ct"].alias("ct"), F.coalesce(acc["net"], _num(i, "$.wNow")).alias("net"))
+        return F.when(is_object(i) & (m == "total-consumption"), total).when(is_object(i) & (m == "net-consumption"), net).otherwise(acc)
+
+    consumed = F.aggregate(
+        _as_list(_g(v, "$.production_json.consumption")),
+        F.struct(nul.alias("c"), nul.alias("ct"), nul.alias("net")),
+        consumption_item,
+    )
+
+    def report_item(acc: Column, r: Column) -> Column:
+        kind = F.coalesce(_g(r, "$.reportType", "string"), F.lit(""))
+        cum = _g(r, "$.cumulative")
+        cum_set = is_object(cum) & (F.size(_g(cum, "$", "map<string,variant>")) > 0)
+        lines = _arr(r, "$.lines")
+        two = F.coalesce(F.size(lines) >= 2, F.lit(False))
+        total = F.struct(
+            F.coalesce(acc["c"], F.when(is_object(cum), _num(cum, "$.currW"))).alias("c"),
+            F.coalesce(acc["f"], F.when(is_object(cum), _num(cum, "$.freqHz"))).alias("f"),
+            F.coalesce(acc["v1"], F.when(two, _num(F.element_at(lines, 1), "$.rmsVoltage"))).alias("v1"),
+            F.coalesce(acc["v2"], F.when(two, _num(F.element_at(lines, 2), "$.rmsVoltage"))).alias("v2"),
+            acc["net"].alias("net"),
+        )
+        net = acc.withField("net", F.coalesce(acc["net"], F.when(is_object(cum), _num(cum, "$.currW"))))
+        return (
+            F.when(~is_object(r), acc)
+            .when((kind == "total-consumption") | ((kind == "") & cum_set), total)
+            .when(kind == "net-consumption", net)
+            .otherwise(acc)
+        )
+
+    start = F.struct(
+        consumed["c"].alias("c"), nul.alias("f"), nul.alias("v1"), nul.alias("v2"), consumed["net"].alias("net")
+    )
+    report = F.aggregate(_as_list(_g(v, "$.consumption_report")), start, report_item)
+
+    channels = F.flatten(F.transform(_as_list(_g(v, "$.grid_reading")), lambda r: F.coalesce(_arr(r, "$.channels"), F.array().cast("array<variant>"))))
+
+    def channel(acc: Column, c: Column) -> Column:
+        phase = _g(c, "$.phase", "string")
+        return F.when(~is_object(c), acc).otherwise(
+            F.struct(
+                F.when((phase == "L1") & acc["v1"].isNull(), _num(c, "$.voltage")).otherwise(acc["v1"]).alias("v1"),
+                F.when((phase == "L2") & acc["v2"].isNull(), _num(c, "$.voltage")).otherwise(acc["v2"]).alias("v2"),
+                F.coalesce(acc["f"], _num(c, "$.freq")).alias("f"),
+            )
+        )
+
+    grid = F.aggregate(channels, F.struct(report["v1"].alias("v1"), report["v2"].alias("v2"), report["f"].alias("f")), channel)
+    out = p.select(
+        "payload_id", "location_id", F.col("device_id").alias("gateway_serial"), F.col("fetched_at").alias("timestamp"),
+        produced["p"].alias("power_produced"), report["c"].alias("power_consumed"), report["net"].alias("__net"),
+        grid["v1"].alias("grid_voltage_l1"), grid["v2"].alias("grid_voltage_l2"), grid["f"].alias("grid_frequency"),
+        produced["t"].alias("energy_produced_today_wh"), consumed["ct"].alias("energy_consumed_today_wh"),
+        produced["l"].alias("energy_lifetime_wh"),
+    )
+    net = F.coalesce(F.col("__net"), F.col("power_consumed") - F.col("power_produced"))
+    return out.withColumn("power_net", net).select(*GATEWAY_COLUMNS)
+
+
+def ingest_solar_gateway(spark: SparkSession, root: str) -> DataFrame:
+    """Local solar-gateway payloads as gateway readings."""
+    return solar_gateway(payloads_of(Tables(spark, root), "enphase_local", "current"))

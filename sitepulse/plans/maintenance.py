@@ -134,3 +134,16 @@ kept(panel_serial, t) AS (
 SELECT c.id, c.panel_serial, timezone('UTC', c."timestamp") AS "timestamp", c.circuit_id
 FROM circuit_readings c JOIN (SELECT DISTINCT panel_serial, t FROM kept WHERE t IS NOT NULL) k
   ON k.panel_serial = c.panel_serial AND k.t = c."timestamp\""""
+
+
+def compaction_report(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.datetime = COMPACT_AS_OF,
+    last_days: int = COMPACT_LAST_DAYS,
+    bucket_minutes: int = COMPACT_BUCKET_MINUTES,
+) -> DataFrame:
+    """What a compaction pass reports: rows deleted and inserted, buckets, net reduction."""
+    c = Tables(spark, root).read("circuit_readings")
+    _, report = compacted_table(c, compaction_cutoff(as_of, last_days), bucket_minutes)
+    return report
