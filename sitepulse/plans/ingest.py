@@ -643,3 +643,74 @@ def solar_gateway(p: DataFrame) -> DataFrame:
 def ingest_solar_gateway(spark: SparkSession, root: str) -> DataFrame:
     """Local solar-gateway payloads as gateway readings."""
     return solar_gateway(payloads_of(Tables(spark, root), "enphase_local", "current"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _accepted_sql(integration: str, kind: str, known_site: bool = True) -> str:
+    site = "JOIN locations l ON l.name = d.site" if known_site else ""
+    loc = "l.id" if known_site else "CAST(NULL AS BIGINT)"
+    return f"""
+WITH d AS (SELECT * FROM payloads QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY run_id) = 1),
+a AS (SELECT d.*, {loc} AS location_id, TRY_CAST(d.body AS JSON) AS j FROM d {site}
+      WHERE d.integration = '{integration}' AND d.kind = '{kind}' AND d.ok AND d.body IS NOT NULL AND trim(d.body) <> ''
+        AND json_valid(d.body) AND json_type(TRY_CAST(d.body AS JSON)) <> 'NULL'
+        AND CAST(json(TRY_CAST(d.body AS JSON)) AS VARCHAR) NOT IN ('{{}}', '[]'))"""
+
+
+INGEST_STORAGE_POWER_SQL = _accepted_sql("tesla", "live_status") + """
+SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'tesla' AS source,
+       TRY_CAST(j->>'$.response.solar_power' AS DOUBLE) AS power_produced,
+       TRY_CAST(j->>'$.response.load_power' AS DOUBLE) AS power_consumed,
+       CASE WHEN g <= 0 THEN abs(g) END AS power_exported, CASE WHEN g > 0 THEN g END AS power_imported
+FROM (SELECT *, TRY_CAST(j->>'$.response.grid_power' AS DOUBLE) AS g FROM a)
+WHERE TRY_CAST(j->>'$.response.solar_power' AS DOUBLE) IS NOT NULL OR TRY_CAST(j->>'$.response.load_power' AS DOUBLE) IS NOT NULL"""
+
+INGEST_WATER_SQL = _accepted_sql("flume", "current") + """
+SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'flume' AS source,
+       coalesce(TRY_CAST(j->>'$.current_flow_rate.value' AS DOUBLE), TRY_CAST(j->>'$.current_flow_rate.flow_rate' AS DOUBLE)) AS flow_rate_gpm,
+       CASE WHEN coalesce(json_array_length(j, '$.daily_usage'), 0) > 0 THEN TRY_CAST(j->>'$.daily_usage[0].value' AS DOUBLE)
+            ELSE TRY_CAST(j->>'$.hourly_usage[0].value' AS DOUBLE) END AS usage_gallons,
+       CASE WHEN coalesce(json_array_length(j, '$.daily_usage'), 0) > 0 THEN 'day' ELSE 'hour' END AS usage_period
+FROM a WHERE coalesce(json_array_length(j, '$.daily_usage'), 0) > 0 OR coalesce(json_array_length(j, '$.hourly_usage'), 0) > 0"""
+
+INGEST_HOST_SAMPLES_SQL = _accepted_sql("system", "host", known_site=False) + """
+SELECT payload_id, timezone('UTC', fetched_at) AS "timestamp", device_id AS host,
+       TRY_CAST(j->>'$.cpu_percent' AS DOUBLE) AS cpu_percent,
+       TRY_CAST(j->>'$.memory.percent' AS DOUBLE) AS memory_percent, TRY_CAST(j->>'$.memory.used_mb' AS DOUBLE) AS memory_used_mb,
+       TRY_CAST(j->>'$.memory.total_mb' AS DOUBLE) AS memory_total_mb, TRY_CAST(j->>'$.disk.percent' AS DOUBLE) AS disk_percent,
+       TRY_CAST(j->>'$.disk.used_gb' AS DOUBLE) AS disk_used_gb, TRY_CAST(j->>'$.disk.total_gb' AS DOUBLE) AS disk_total_gb,
+       'psutil' AS source
+FROM a"""
+
+INGEST_PANEL_STATE_SQL = _accepted_sql("span", "panel") + """
+SELECT * FROM (
+SELECT payload_id, location_id, coalesce(j->>'$.status.system.serial', device_id) AS panel_serial,
+       timezone('UTC', fetched_at) AS "timestamp",
+       TRY_CAST(j->>'$.panel.instantGridPowerW' AS DOUBLE) AS instant_grid_power_w,
+       TRY_CAST(j->>'$.panel.feedthroughPowerW' AS DOUBLE) AS feedthrough_power_w,
+       j->>'$.panel.mainRelayState' AS main_relay_state, j->>'$.panel.dsmGridState' AS dsm_grid_state,
+       j->>'$.panel.dsmState' AS dsm_state, j->>'$.panel.currentRunConfig' AS current_run_config,
+       j->>'$.status.system.doorState' AS door_state, j->>'$.status.software.firmwareVersion' AS firmware_version,
+       TRY_CAST(j->>'$.status.system.uptime' AS INTEGER) AS uptime_seconds,
+       TRY_CAST(j->>'$.storage.soe.percentage' AS DOUBLE) AS battery_soe_percent,
+       TRY_CAST(j->>'$.status.network.eth0Link' AS BOOLEAN) AS eth0_link,
+       TRY_CAST(j->>'$.status.network.wlanLink' AS BOOLEAN) AS wlan_link,
+       TRY_CAST(j->>'$.status.network.wwanLink' AS BOOLEAN) AS wwan_link
+FROM a) WHERE panel_serial IS NOT NULL"""
+
+INGEST_CIRCUIT_SNAPSHOTS_SQL = _accepted_sql("span", "circuits") + """,
+m AS (SELECT *, CASE WHEN len(coalesce(json_keys(j, '$.circuits'), [])) > 0 THEN '$.circuits' ELSE '$.spaces' END AS root FROM a),
+e AS (SELECT *, unnest(json_keys(j, root)) AS circuit_id FROM m)
+SELECT payload_id, circuit_id, location_id, device_id AS panel_serial, timezone('UTC', fetched_at) AS "timestamp",
+       c->>'$.name' AS circuit_name,
+       CASE WHEN json_array_length(c, '$.tabs') > 0 THEN CAST(c->'$.tabs' AS INTEGER[]) END AS tabs,
+       TRY_CAST(c->>'$.instantPowerW' AS DOUBLE) AS instant_power_w,
+       TRY_CAST(c->>'$.consumedEnergyWh' AS DOUBLE) AS import_energy_wh,
+       TRY_CAST(c->>'$.producedEnergyWh' AS DOUBLE) AS export_energy_wh,
+       c->>'$.relayState' AS relay_state, c->>'$.priority' AS priority,
+       TRY_CAST(c->>'$.isUserControllable' AS BOOLEAN) AS is_user_controllable,
+       TRY_CAST(c->>'$.isSheddable' AS BOOLEAN) AS is_sheddable,
+       TRY_CAST(c->>'$.isNeverBackup' AS BOOLEAN) AS is_never_backup
+FROM (SELECT *, json_extract(j, root || '."' || circuit_id || '"') AS c FROM e)"""

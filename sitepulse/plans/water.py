@@ -91,17 +91,41 @@ def valid_zone(tz: F.Column) -> F.Column:
     return F.when(tz.isin(zones), tz).otherwise(F.lit("UTC"))
 
 
+# Volume of one US gallon in the units a rollup can report.
+GALLON_IN = {"gallons": 1.0, "litres": 3.785411784, "cubic_feet": 0.133680556, "cubic_metres": 0.003785411784}
+ROLLUP_BUCKETS = ("minute", "hour", "day", "month", "year")
+ROLLUP_OPS = {"SUM": F.sum, "AVG": F.avg, "MIN": F.min, "MAX": F.max, "CNT": F.count}
+
+
+def usage_rollup(increments: DataFrame, zones: DataFrame, bucket: str = "day", op: str = "SUM", unit: str = "gallons") -> DataFrame:
+    """Roll water increments up into local-time buckets per site.
+
+    ``increments`` holds (location_id, timestamp, usage_gallons); ``zones``
+    (location_id, zone) names each site's zone (unknown zones read as UTC).
+    ``bucket_start`` is the local wall-clock start of the bucket; ``value``
+    is the operation over the increments converted to ``unit``.
+    """
+    if bucket not in ROLLUP_BUCKETS or op not in ROLLUP_OPS or unit not in GALLON_IN:
+        raise ValueError(f"unsupported rollup {bucket}/{op}/{unit}")
+    local = F.from_utc_timestamp(F.col("timestamp"), F.col("zone"))
+    volume = F.col("usage_gallons") * F.lit(GALLON_IN[unit])
+    return (
+        increments.join(zones, "location_id")
+        .groupBy("location_id", F.date_trunc(bucket, local).alias("bucket_start"))
+        .agg(ROLLUP_OPS[op](volume).alias("value"), F.count(F.lit(1)).alias("readings"))
+    )
+
+
+def site_zones(t: Tables) -> DataFrame:
+    return t.locations.select(F.col("id").alias("location_id"), valid_zone(F.col("timezone")).alias("zone"))
+
+
 def water_usage_rollup(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Hourly increments summed per site and local day (site zone; unknown zone is UTC)."""
     t = Tables(spark, root)
     h = in_range(t.water_readings, scope).where((F.col("usage_period") == "hour") & F.col("usage_gallons").isNotNull())
-    zones = t.locations.select(F.col("id").alias("location_id"), valid_zone(F.col("timezone")).alias("zone"))
-    local_day = F.to_date(F.from_utc_timestamp(F.col("timestamp"), F.col("zone")))
-    return (
-        h.join(zones, "location_id")
-        .groupBy("location_id", local_day.alias("day"))
-        .agg(F.sum("usage_gallons").alias("gallons"), F.count(F.lit(1)).alias("readings"))
-    )
+    r = usage_rollup(h, site_zones(t), "day", "SUM", "gallons")
+    return r.select("location_id", F.to_date("bucket_start").alias("day"), F.col("value").alias("gallons"), "readings")
 
 
 # ---------------------------------------------------------------- sprinkler runs

@@ -34,9 +34,10 @@ from sitepulse.plans import irrigation
 from sitepulse.plans.maintenance import SNAPSHOT_GAP_SECONDS
 from sitepulse.sources.payloads import parsed, rejection_reason
 from sitepulse.sources.tables import Tables
+from sitepulse.sources.sinks import table_exists, write_partitions
 from sitepulse.streaming.runner import batch_partitions_sink, fresh_dir, run_until_caught_up, start, stream_table
 
-# Irrigation polls re-read 24 h, and repeats arrive up to 48 h apart.
+# How long the pairing step holds events before their order counts as settled.
 EVENT_WATERMARK = "72 hours"
 SNAPSHOT_WATERMARK = "2 hours"
 
@@ -54,27 +55,45 @@ def _accepted_stream(payloads: DataFrame, t: Tables, integration: str, kind: str
 
 def start_dedupe_events(spark: SparkSession, root: str, events_sink: str, zones_sink: str, checkpoint: str,
                         trigger: str = "availableNow", max_files_per_trigger: int | None = None):
-    """Land distinct zone events and the controllers' zone lists.
+    """Land distinct zone events and the controllers' zone lists, per micro-batch.
 
-    Events are deduplicated on (device, event id) within the watermark, so
-    the state holds only the recent window of event ids.
+    A repeated event carries the same event time, so a batch is checked
+    against landed events of its own event days only (partition pruning on
+    ``event_day``).  Arrival order does not matter and no event is dropped
+    for being late; the batch's own earlier attempt is excluded from the
+    check, so a replayed batch rewrites the same rows.
     """
     t = Tables(spark, root)
     payloads = stream_table(spark, root, "payloads", max_files_per_trigger)
-    events = irrigation.explode_events(_accepted_stream(payloads, t, "rachio", "events")).withColumn(
-        "event_time", F.timestamp_millis("__ms")
-    )
-    distinct = events.withWatermark("event_time", EVENT_WATERMARK).dropDuplicatesWithinWatermark(["device_id", "event_id"])
-    q1 = start(distinct, batch_partitions_sink(events_sink), f"{checkpoint}/events", trigger)
-    devices = _accepted_stream(payloads, t, "rachio", "device")
-    zone_lists = irrigation.zone_lists(devices)
-    q2 = start(zone_lists, batch_partitions_sink(zones_sink), f"{checkpoint}/zones", trigger)
-    return q1, q2
+    keys = ["device_id", "event_id"]
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("integration") == "rachio").persist()
+        firsts = None
+        try:
+            events = irrigation.explode_events(_accepted_stream(batch, t, "rachio", "events"))
+            firsts = newest_row(events, keys, [F.col("fetched_at").asc(), F.col("payload_id").asc()]).withColumn(
+                "event_day", F.to_date(F.timestamp_millis("__ms"))
+            ).persist()
+            events = firsts
+            if table_exists(spark, events_sink) and events.take(1):
+                days = [r["event_day"] for r in events.select("event_day").distinct().collect()]
+                landed = spark.read.parquet(events_sink).where(F.col("event_day").isin(days) & (F.col("batch_id") != batch_id))
+                events = events.join(landed.select(*keys), keys, "left_anti")
+            write_partitions(events.withColumn("batch_id", F.lit(batch_id)), events_sink, ["batch_id"])
+            lists = irrigation.zone_lists(_accepted_stream(batch, t, "rachio", "device"))
+            write_partitions(lists.withColumn("batch_id", F.lit(batch_id)), zones_sink, ["batch_id"])
+        finally:
+            batch.unpersist()
+            if firsts is not None:
+                firsts.unpersist()
+
+    return (start(payloads, land_batch, checkpoint, trigger),)
 
 
 def landed_events(spark: SparkSession, events_sink: str, zones_sink: str) -> DataFrame:
     """The distinct zone events landed so far, with zones resolved as in the batch job."""
-    events = spark.read.parquet(events_sink).drop("batch_id", "event_time")
+    events = spark.read.parquet(events_sink).drop("batch_id", "event_day")
     first_seen = newest_row(events, ["device_id", "event_id"], [F.col("fetched_at").asc(), F.col("payload_id").asc()])
     zones = irrigation.latest_zones(spark.read.parquet(zones_sink).drop("batch_id"))
     return irrigation.finish_events(irrigation.resolve_zone(first_seen, zones))
@@ -158,7 +177,7 @@ def start_pair_runs(spark: SparkSession, events_sink: str, zones_sink: str, runs
                     trigger: str = "availableNow"):
     """Pair the landed events as a stream, keeping open starts in state across batches and restarts."""
     schema = spark.read.parquet(events_sink).schema
-    events = spark.readStream.schema(schema).parquet(events_sink).drop("batch_id")
+    events = spark.readStream.schema(schema).parquet(events_sink).drop("batch_id", "event_day")
     zones = irrigation.latest_zones(spark.read.parquet(zones_sink).drop("batch_id"))
     resolved = irrigation.finish_events(irrigation.resolve_zone(events, zones)).where(
         F.col("sub_type").isin(irrigation.START, *irrigation.ENDS)

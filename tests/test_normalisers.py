@@ -92,13 +92,13 @@ def test_storage_batteries_list_and_aggregate(spark):
         (r["payload_id"], r["battery_index"], r["battery_bank_id"], r["state_of_charge"], r["power_charging"], r["power_discharging"])
         for r in out.collect()
     )
-    assert got == [
+    assert got == sorted([
         ("1", 1, 7, 50.0, 300.0, 0.0),
         ("1", 1, 7, 40.0, 0.0, 200.0),
         ("1", 2, None, 30.0, 0.0, 0.0),
         ("1", 3, None, 20.0, None, None),
         ("2", 0, None, 60.0, 50.0, 0.0),
-    ]
+    ])
 
 
 def test_solar_cloud_shapes(spark):
