@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.timeutil import ts_lit
@@ -69,7 +69,3 @@ def utc_day_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
 def utc_month_start(as_of: dt.datetime) -> dt.datetime:
     a = as_of.astimezone(dt.timezone.utc)
     return dt.datetime(a.year, a.month, 1, tzinfo=dt.timezone.utc)
-
-
-def lit_ts(value: dt.datetime) -> Column:
-    return ts_lit(value)

@@ -648,17 +648,23 @@ def ingest_solar_gateway(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 
 
-def _accepted_sql(integration: str, kind: str, known_site: bool = True) -> str:
+def _accepted_ctes(integration: str, kind: str, name: str = "a", known_site: bool = True) -> str:
+    """CTEs ``<name>_d`` (one row per payload id) and ``<name>`` (accepted payloads with ``j``)."""
     site = "JOIN locations l ON l.name = d.site" if known_site else ""
     loc = "l.id" if known_site else "CAST(NULL AS BIGINT)"
     return f"""
-WITH d AS (SELECT * FROM payloads QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY run_id) = 1),
-a AS (SELECT d.*, {loc} AS location_id, TRY_CAST(d.body AS JSON) AS j FROM d {site}
-      WHERE d.integration = '{integration}' AND d.kind = '{kind}' AND d.ok AND d.body IS NOT NULL AND trim(d.body) <> ''
+{name}_d AS (SELECT * FROM payloads WHERE integration = '{integration}' AND kind = '{kind}'
+             QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY run_id) = 1),
+{name} AS (SELECT d.*, {loc} AS location_id, TRY_CAST(d.body AS JSON) AS j FROM {name}_d d {site}
+      WHERE d.ok AND d.body IS NOT NULL AND trim(d.body) <> ''
         AND json_valid(d.body) AND json_type(TRY_CAST(d.body AS JSON)) <> 'NULL'
         AND CAST(json(TRY_CAST(d.body AS JSON)) AS VARCHAR) NOT IN ('{{}}', '[]'))"""
 
 
+def _accepted_sql(integration: str, kind: str, known_site: bool = True) -> str:
+    return "WITH " + _accepted_ctes(integration, kind, "a", known_site)
+
+
 INGEST_STORAGE_POWER_SQL = _accepted_sql("tesla", "live_status") + """
 SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'tesla' AS source,
        TRY_CAST(j->>'$.response.solar_power' AS DOUBLE) AS power_produced,
@@ -714,3 +720,66 @@ SELECT payload_id, circuit_id, location_id, device_id AS panel_serial, timezone(
        TRY_CAST(c->>'$.isSheddable' AS BOOLEAN) AS is_sheddable,
        TRY_CAST(c->>'$.isNeverBackup' AS BOOLEAN) AS is_never_backup
 FROM (SELECT *, json_extract(j, root || '."' || circuit_id || '"') AS c FROM e)"""
+
+INGEST_STORAGE_BATTERIES_SQL = _accepted_sql("tesla", "live_status") + """,
+b AS (SELECT *, json_extract(j, '$.response') AS r, json_extract(j, '$.response.batteries') AS bl FROM a),
+listed AS (
+  SELECT payload_id, location_id, device_id, fetched_at, i AS pos, json_extract(bl, '$[' || i || ']') AS it
+  FROM b CROSS JOIN LATERAL range(CAST(json_array_length(bl) AS BIGINT)) t(i)
+  WHERE json_type(bl) = 'ARRAY' AND json_array_length(bl) > 0),
+rows AS (
+  SELECT payload_id, coalesce(TRY_CAST(it->>'$.index' AS INTEGER), CAST(pos AS INTEGER)) AS battery_index, location_id, device_id, fetched_at,
+         TRY_CAST(it->>'$.percentage_charged' AS DOUBLE) AS state_of_charge, TRY_CAST(it->>'$.energy_left' AS DOUBLE) AS energy_charged,
+         CASE WHEN w > 0 THEN w WHEN w IS NOT NULL THEN 0.0 END AS power_charging,
+         CASE WHEN w < 0 THEN -w WHEN w IS NOT NULL THEN 0.0 END AS power_discharging
+  FROM (SELECT *, TRY_CAST(it->>'$.battery_power' AS DOUBLE) AS w FROM listed)
+  UNION ALL
+  SELECT payload_id, 0, location_id, device_id, fetched_at, TRY_CAST(r->>'$.percentage_charged' AS DOUBLE), TRY_CAST(r->>'$.energy_left' AS DOUBLE),
+         abs(TRY_CAST(r->>'$.battery_power' AS DOUBLE)), 0.0
+  FROM b WHERE NOT (coalesce(json_type(bl) = 'ARRAY', false) AND coalesce(json_array_length(bl), 0) > 0)
+    AND (TRY_CAST(r->>'$.percentage_charged' AS DOUBLE) IS NOT NULL OR TRY_CAST(r->>'$.energy_left' AS DOUBLE) IS NOT NULL))
+SELECT rows.payload_id, rows.battery_index, rows.location_id, timezone('UTC', rows.fetched_at) AS "timestamp", bb.id AS battery_bank_id,
+       rows.state_of_charge, rows.energy_charged, rows.power_charging, rows.power_discharging
+FROM rows LEFT JOIN battery_banks bb ON bb.energy_site_id = rows.device_id AND bb.battery_index = rows.battery_index"""
+
+INGEST_PROPANE_SQL = _accepted_sql("tankutility", "device") + """
+SELECT payload_id, location_id, device_id,
+       coalesce(timezone('UTC', TRY_CAST(j->>'$.device.lastReading.time_iso' AS TIMESTAMPTZ)),
+                CASE WHEN TRY_CAST(j->>'$.device.lastReading.time' AS DOUBLE) <> 0
+                     THEN timezone('UTC', to_timestamp(TRY_CAST(j->>'$.device.lastReading.time' AS DOUBLE) / 1000)) END,
+                timezone('UTC', fetched_at)) AS "timestamp",
+       TRY_CAST(j->>'$.device.lastReading.tank' AS DOUBLE) AS tank_level_percent,
+       TRY_CAST(j->>'$.device.lastReading.tank' AS DOUBLE) / 100.0 * nullif(TRY_CAST(j->>'$.device.capacity' AS DOUBLE), 0) AS tank_level_gallons,
+       TRY_CAST(j->>'$.device.capacity' AS DOUBLE) AS capacity_gallons,
+       TRY_CAST(j->>'$.device.lastReading.temperature' AS DOUBLE) AS temperature_f,
+       coalesce(j->>'$.device.battery_level', 'unknown') AS battery_status,
+       coalesce(TRY_CAST(j->>'$.device.battery_warn' AS BOOLEAN), false) AS battery_warn,
+       coalesce(TRY_CAST(j->>'$.device.battery_crit' AS BOOLEAN), false) AS battery_crit,
+       j->>'$.device.fuel_type' AS fuel_type
+FROM a WHERE TRY_CAST(j->>'$.device.lastReading.tank' AS DOUBLE) IS NOT NULL"""
+
+INGEST_IRRADIANCE_SQL = "WITH " + _accepted_ctes("openweather", "intervals", "a") + "," + _accepted_ctes("tempest", "current", "t") + """,
+iv AS (SELECT a.*, i, json_extract(j, '$.intervals[' || i || ']') AS it
+       FROM a CROSS JOIN LATERAL range(CAST(coalesce(json_array_length(j, '$.intervals'), 0) AS BIGINT)) r(i)),
+pick AS (SELECT * FROM iv QUALIFY row_number() OVER (
+           PARTITION BY payload_id
+           ORDER BY CASE WHEN TRY_CAST(split_part(it->>'$.start', ':', 1) AS INTEGER) = hour(timezone('UTC', fetched_at)) THEN 0 ELSE 1 END,
+                    CASE WHEN TRY_CAST(split_part(it->>'$.start', ':', 1) AS INTEGER) = hour(timezone('UTC', fetched_at)) THEN i ELSE -i END) = 1),
+model AS (
+  SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'openweather' AS source,
+         TRY_CAST(it->>'$.avg_irradiance.clear_sky.ghi' AS DOUBLE) AS ghi_clear_sky, TRY_CAST(it->>'$.avg_irradiance.cloudy_sky.ghi' AS DOUBLE) AS ghi_cloudy_sky,
+         TRY_CAST(it->>'$.avg_irradiance.clear_sky.dni' AS DOUBLE) AS dni_clear_sky, TRY_CAST(it->>'$.avg_irradiance.cloudy_sky.dni' AS DOUBLE) AS dni_cloudy_sky,
+         TRY_CAST(it->>'$.avg_irradiance.clear_sky.dhi' AS DOUBLE) AS dhi_clear_sky, TRY_CAST(it->>'$.avg_irradiance.cloudy_sky.dhi' AS DOUBLE) AS dhi_cloudy_sky
+  FROM pick),
+station AS (
+  SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'tempest' AS source, CAST(NULL AS DOUBLE) AS ghi_clear_sky,
+         coalesce(CASE WHEN json_extract(j, '$.obs[0].solar_radiation') IS NOT NULL THEN TRY_CAST(j->>'$.obs[0].solar_radiation' AS DOUBLE)
+                       WHEN json_extract(j, '$.obs[0].irradiance') IS NOT NULL THEN TRY_CAST(j->>'$.obs[0].irradiance' AS DOUBLE)
+                       ELSE TRY_CAST(j->>'$.obs[0].solar_rad' AS DOUBLE) END,
+                  CASE WHEN json_type(j, '$.stats_day[0]') = 'ARRAY' THEN TRY_CAST(j->>'$.stats_day[0][15]' AS DOUBLE)
+                       ELSE TRY_CAST(j->>'$.stats_day[15]' AS DOUBLE) END) AS ghi_cloudy_sky,
+         CAST(NULL AS DOUBLE) AS dni_clear_sky, CAST(NULL AS DOUBLE) AS dni_cloudy_sky, CAST(NULL AS DOUBLE) AS dhi_clear_sky, CAST(NULL AS DOUBLE) AS dhi_cloudy_sky
+  FROM t)
+SELECT * FROM model WHERE ghi_cloudy_sky IS NOT NULL OR dni_clear_sky IS NOT NULL
+UNION ALL
+SELECT * FROM station WHERE ghi_cloudy_sky IS NOT NULL"""

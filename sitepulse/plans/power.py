@@ -35,12 +35,6 @@ EXPORT_GAUGE_MAX_KWH = 80.0
 PRODUCTION_BANDS = [(None, "red"), (10, "orange"), (25, "yellow"), (50, "green")]
 
 
-def _scoped(t: Tables, scope: Scope) -> DataFrame:
-    """Power readings of known sites within the scope, with the site name."""
-    p = in_sources(in_range(t.power_readings, scope), scope)
-    return in_sites(p.join(t.sites, "location_id"), scope)
-
-
 def minute_series(t: Tables, scope: Scope, measures: list[tuple[str, str, float]]) -> DataFrame:
     """Per (minute, site, source) sums of several measures, melted to series.
 
