@@ -337,3 +337,73 @@ def annotations(spark: SparkSession, root: str, scope: Scope = RANGE) -> DataFra
     return known.select(
         F.col("start_time").alias("time"), F.col("end_time").alias("timeend"), "text", "tags", "site"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_SITES = """
+docs AS (SELECT doc_id, version, loaded_at, TRY_CAST(body AS JSON) AS j FROM site_docs WHERE kind = 'sites'),
+s AS (SELECT doc_id, version, loaded_at, k AS name, json_extract(j, '$.sites."' || k || '"') AS b
+      FROM docs CROSS JOIN LATERAL unnest(json_keys(j, '$.sites')) t(k))"""
+
+
+def _both_numbers_sql(path: str) -> str:
+    return (f"(coalesce(json_type(b, '{path}'), '') = 'OBJECT' AND coalesce(json_type(b, '{path}.latitude'), '') IN {_NUM}"
+            f" AND coalesce(json_type(b, '{path}.longitude'), '') IN {_NUM})")
+
+
+def _any_item_without_string(list_path: str, key: str) -> str:
+    return (f"len(list_filter(coalesce(json_extract(b, '{list_path}[*]'), []),"
+            f" lambda x: coalesce(json_type(x, '$.{key}'), '') <> 'VARCHAR')) > 0")
+
+
+_RULE = f"""CASE
+  WHEN json_type(b) <> 'OBJECT' THEN 'not_object'
+  WHEN coalesce(json_type(b, '$.capacity_kw'), '') NOT IN {_NUM} OR TRY_CAST(b->>'$.capacity_kw' AS DOUBLE) < 0 THEN 'capacity'
+  WHEN json_extract(b, '$.timezone') IS NOT NULL AND json_type(b, '$.timezone') <> 'VARCHAR' THEN 'timezone'
+  WHEN json_extract(b, '$.location') IS NOT NULL AND NOT {_both_numbers_sql('$.location')} THEN 'location'
+  WHEN json_extract(b, '$.openweather') IS NOT NULL AND NOT {_both_numbers_sql('$.openweather')} THEN 'openweather'
+  WHEN json_extract(b, '$.tempest') IS NOT NULL AND coalesce(json_type(b, '$.tempest.station_id'), '') <> 'VARCHAR' THEN 'tempest'
+  WHEN json_extract(b, '$.tesla') IS NOT NULL AND NOT (coalesce(json_type(b, '$.tesla.site_ids'), '') = 'ARRAY'
+       AND json_array_length(b, '$.tesla.site_ids') > 0) THEN 'tesla'
+  WHEN json_extract(b, '$.enphase_local') IS NOT NULL AND (coalesce(json_type(b, '$.enphase_local.gateways'), '') <> 'ARRAY'
+       OR {_any_item_without_string('$.enphase_local.gateways', 'serial')}) THEN 'enphase_local'
+  WHEN json_extract(b, '$.span') IS NOT NULL AND (coalesce(json_type(b, '$.span.panels'), '') <> 'ARRAY'
+       OR {_any_item_without_string('$.span.panels', 'host')}) THEN 'span'
+END"""
+
+VALIDATE_SITES_SQL = f"WITH {_SITES}, v AS (SELECT doc_id, name, {_RULE} AS rule FROM s) SELECT doc_id, name, rule FROM v WHERE rule IS NOT NULL"
+
+_COORD = """CASE WHEN {ow} THEN TRY_CAST(b->>'$.openweather.{f}' AS DOUBLE) WHEN {loc} THEN TRY_CAST(b->>'$.location.{f}' AS DOUBLE) END"""
+
+LOAD_SITES_SQL = f"""
+WITH {_SITES}
+SELECT doc_id, name, version, timezone('UTC', loaded_at) AS loaded_at, json_type(b) = 'OBJECT' AS is_object,
+       CASE WHEN json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.capacity_kw'), '') IN {_NUM} THEN TRY_CAST(b->>'$.capacity_kw' AS DOUBLE) END AS capacity_kw,
+       CASE WHEN json_type(b) = 'OBJECT' AND coalesce(json_type(b, '$.timezone'), '') = 'VARCHAR' THEN b->>'$.timezone' END AS timezone,
+       CASE WHEN json_type(b) = 'OBJECT' THEN {_COORD.format(ow=_both_numbers_sql('$.openweather'), loc=_both_numbers_sql('$.location'), f='latitude')} END AS latitude,
+       CASE WHEN json_type(b) = 'OBJECT' THEN {_COORD.format(ow=_both_numbers_sql('$.openweather'), loc=_both_numbers_sql('$.location'), f='longitude')} END AS longitude,
+       CASE WHEN json_type(b) = 'OBJECT' THEN list_sort(list_filter(
+         ['openweather', 'tempest', 'enphase', 'enphase_local', 'tesla', 'flume', 'rachio', 'tankutility', 'iaqualink', 'span'],
+         lambda k: json_extract(b, '$.' || k) IS NOT NULL)) END AS integrations
+FROM s"""
+
+SITE_INTEGRATIONS_SQL = f"""
+WITH {_SITES},
+latest AS (SELECT * FROM s WHERE doc_id = (SELECT doc_id FROM site_docs WHERE kind = 'sites' ORDER BY version DESC, loaded_at DESC, doc_id DESC LIMIT 1)),
+valid AS (SELECT * FROM latest WHERE ({_RULE}) IS NULL),
+i AS (SELECT name, b, k AS integration FROM valid CROSS JOIN LATERAL unnest(
+        ['openweather', 'tempest', 'enphase', 'enphase_local', 'tesla', 'flume', 'rachio', 'tankutility', 'iaqualink', 'span']) t(k)
+      WHERE json_extract(b, '$.' || k) IS NOT NULL)
+SELECT name, integration,
+       CAST(CASE integration WHEN 'enphase_local' THEN json_array_length(b, '$.enphase_local.gateways')
+                             WHEN 'tesla' THEN json_array_length(b, '$.tesla.site_ids')
+                             WHEN 'span' THEN json_array_length(b, '$.span.panels') ELSE 1 END AS INTEGER) AS devices
+FROM i"""
+
+SITE_NAMES_SQL = 'SELECT name FROM locations ORDER BY name COLLATE "C"'
+
+SITE_LOOKUP_SQL = """
+SELECT id, name, latitude, longitude, timezone, capacity_kw, timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at
+FROM locations ORDER BY id"""

@@ -1,12 +1,12 @@
 """Queries that have a reference SQL statement, gathered from the library modules."""
 
-from sitepulse.plans import battery, circuit, cycle, devices, gateway, ingest, maintenance, panel, power, runs, water
+from sitepulse.plans import battery, circuit, config, cycle, devices, gateway, ingest, maintenance, panel, power, runs, water
 
 
 def with_sql():
     """(name, job, sql) for every job whose module states its result in SQL."""
     out = []
-    for module in (power, gateway, panel, circuit, water, battery, devices, runs, maintenance, cycle, ingest):
+    for module in (power, gateway, panel, circuit, water, battery, devices, runs, maintenance, cycle, ingest, config):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
