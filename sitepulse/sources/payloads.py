@@ -100,18 +100,26 @@ def classify(p: DataFrame) -> DataFrame:
     return parsed(distinct_payloads(p)).withColumn("reason", rejection_reason())
 
 
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """The rejected rows of ``classify`` output, in the quarantine table's columns."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "payload_id", "run_id", "site", "integration", "kind", "fetched_at", "reason", "error"
+    )
+
+
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The accepted rows of ``classify`` output, with the parsed body ``v``."""
+    return classified.where(F.col("reason").isNull()).drop("reason")
+
+
 def quarantine(p: DataFrame) -> DataFrame:
     """Rejected payloads with the first reason that applies."""
-    return (
-        classify(p)
-        .where(F.col("reason").isNotNull())
-        .select("payload_id", "run_id", "site", "integration", "kind", "fetched_at", "reason", "error")
-    )
+    return rejected_rows(classify(p))
 
 
 def accepted(p: DataFrame) -> DataFrame:
     """Payloads that pass every test, with the parsed body ``v``."""
-    return classify(p).where(F.col("reason").isNull()).drop("reason")
+    return accepted_rows(classify(p))
 
 
 def with_known_site(p: DataFrame, tables: Tables) -> DataFrame:
