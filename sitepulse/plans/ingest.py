@@ -783,3 +783,30 @@ station AS (
 SELECT * FROM model WHERE ghi_cloudy_sky IS NOT NULL OR dni_clear_sky IS NOT NULL
 UNION ALL
 SELECT * FROM station WHERE ghi_cloudy_sky IS NOT NULL"""
+
+
+def _pool_value(key: str) -> str:
+    return f"json_extract(list_filter(coalesce(json_extract(j, '$.home_screen[*]'), []), lambda x: json_extract(x, '$.{key}') IS NOT NULL)[-1], '$.{key}')"
+
+
+def _pool_temp(key: str) -> str:
+    raw = f"TRY_CAST(trim(json_extract_string({_pool_value(key)}, '$')) AS INTEGER)"
+    return f"CASE WHEN {raw} > -50 THEN {raw} END"
+
+
+def _pool_switch(key: str) -> str:
+    v = _pool_value(key)
+    s = f"json_extract_string({v}, '$')"
+    return (f"coalesce((json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({s} AS DOUBLE) = 1)"
+            f" OR (json_type({v}) = 'VARCHAR' AND {s} = '1') OR (json_type({v}) = 'BOOLEAN' AND {s} = 'true'), false)")
+
+
+INGEST_POOL_SQL = _accepted_sql("iaqualink", "home") + f"""
+SELECT * FROM (
+SELECT payload_id, location_id, device_id AS serial_number, timezone('UTC', fetched_at) AS "timestamp",
+       {_pool_temp('pool_temp')} AS pool_temp, {_pool_temp('spa_temp')} AS spa_temp, {_pool_temp('air_temp')} AS air_temp,
+       {_pool_temp('pool_set_point')} AS pool_set_point, {_pool_temp('spa_set_point')} AS spa_set_point,
+       {_pool_switch('pool_pump')} AS pool_pump, {_pool_switch('spa_pump')} AS spa_pump,
+       {_pool_switch('pool_heater')} AS pool_heater, {_pool_switch('spa_heater')} AS spa_heater
+FROM a)
+WHERE pool_temp IS NOT NULL OR spa_temp IS NOT NULL OR air_temp IS NOT NULL OR pool_set_point IS NOT NULL OR spa_set_point IS NOT NULL"""

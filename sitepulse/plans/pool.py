@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators.reshape import melt
-from sitepulse.plans.ingest import ingest_pool
+from sitepulse.plans.ingest import INGEST_POOL_SQL, ingest_pool
 from sitepulse.sources.tables import Tables
 
 
@@ -51,3 +51,27 @@ def pool_pumps(spark: SparkSession, root: str) -> DataFrame:
 def pool_heaters(spark: SparkSession, root: str) -> DataFrame:
     """Pool and spa heater on/off (1/0) series per site."""
     return _switch_series(spark, root, [(" - Pool Heater", "pool_heater"), (" - Spa Heater", "spa_heater")])
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_POOL = "(SELECT r.*, l.name AS site FROM (" + INGEST_POOL_SQL + ") r JOIN locations l ON l.id = r.location_id)"
+
+POOL_CURRENT_SQL = f"""
+SELECT coalesce(pool_temp, 0) AS pool_temp, coalesce(spa_temp, 0) AS spa_temp, coalesce(air_temp, 0) AS air_temp,
+       pool_pump, spa_pump, pool_heater, spa_heater
+FROM {_POOL} ORDER BY "timestamp" DESC, site COLLATE "C" ASC, payload_id DESC LIMIT 1"""
+POOL_TEMPERATURES_SQL = f"""
+SELECT "timestamp" AS time, site || ' - Pool' AS metric, pool_temp AS value FROM {_POOL} WHERE pool_temp IS NOT NULL
+UNION ALL SELECT "timestamp", site || ' - Spa', spa_temp FROM {_POOL} WHERE spa_temp IS NOT NULL
+UNION ALL SELECT "timestamp", site || ' - Air', air_temp FROM {_POOL} WHERE air_temp IS NOT NULL"""
+
+
+def _switch_sql(first: str, second: str, a: str, b: str) -> str:
+    return f"""
+SELECT "timestamp" AS time, site || '{first}' AS metric, CASE WHEN {a} THEN 1 ELSE 0 END AS value FROM {_POOL}
+UNION ALL SELECT "timestamp", site || '{second}', CASE WHEN {b} THEN 1 ELSE 0 END FROM {_POOL}"""
+
+
+POOL_PUMPS_SQL = _switch_sql(" - Pool Pump", " - Spa Pump", "pool_pump", "spa_pump")
+POOL_HEATERS_SQL = _switch_sql(" - Pool Heater", " - Spa Heater", "pool_heater", "spa_heater")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.timeutil import ts_lit
 from sitepulse.operators.latest import newest_row
 from sitepulse.plans.common import up_to_now
-from sitepulse.plans.ingest import ingest_propane
+from sitepulse.plans.ingest import INGEST_PROPANE_SQL, ingest_propane
 from sitepulse.scope import DEFAULT_SCOPE, Scope
 from sitepulse.sources.tables import Tables
 
@@ -51,3 +51,26 @@ def propane_percent_series(spark: SparkSession, root: str, scope: Scope = NOW) -
 def propane_gallons_series(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFrame:
     """Tank level in gallons per site and tank, extended to the present."""
     return level_series(spark, root, "tank_level_gallons", scope)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TANK = '(SELECT r.*, l.name AS site FROM (' + INGEST_PROPANE_SQL + ') r JOIN locations l ON l.id = r.location_id WHERE r."timestamp" <= TIMESTAMP \'2026-04-04 18:00:00\')'
+
+PROPANE_CURRENT_SQL = f"""
+SELECT coalesce(max(tank_level_percent), 0.0) AS percent, coalesce(max(tank_level_gallons), 0.0) AS gallons,
+       coalesce(max(capacity_gallons), 500.0) AS capacity
+FROM (SELECT * FROM {_TANK} ORDER BY "timestamp" DESC, site COLLATE "C" ASC, payload_id DESC LIMIT 1)"""
+
+
+def _series_sql(measure: str) -> str:
+    return f"""
+SELECT "timestamp" AS time, site || ' - ' || coalesce(device_id, 'Tank') AS metric, {measure} AS value FROM {_TANK} WHERE {measure} IS NOT NULL
+UNION ALL
+SELECT TIMESTAMP '2026-04-04 18:00:00', site || ' - ' || coalesce(device_id, 'Tank'), {measure}
+FROM (SELECT * FROM {_TANK} WHERE {measure} IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY location_id, device_id ORDER BY "timestamp" DESC, payload_id DESC) = 1)"""
+
+
+PROPANE_PERCENT_SERIES_SQL = _series_sql("tank_level_percent")
+PROPANE_GALLONS_SERIES_SQL = _series_sql("tank_level_gallons")

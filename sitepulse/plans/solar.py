@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.plans.ingest import ingest_irradiance
-from sitepulse.plans.power import power_production
+from sitepulse.plans.ingest import INGEST_IRRADIANCE_SQL, ingest_irradiance
+from sitepulse.plans.power import POWER_PRODUCTION_SQL, power_production
 from sitepulse.sources.tables import Tables
 
 # Standard test irradiance: a panel rated at capacity produces it at 1000 W/m².
@@ -30,3 +30,13 @@ def actual_vs_theoretical(spark: SparkSession, root: str) -> DataFrame:
     )
     actual = power_production(spark, root).select("time", F.concat(F.lit("Actual: "), F.col("metric")).alias("metric"), "value")
     return theoretical.unionByName(actual)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+ACTUAL_VS_THEORETICAL_SQL = f"""
+SELECT r."timestamp" AS time, 'Theoretical: ' || l.name || ' (tempest)' AS metric, r.ghi_cloudy_sky / 1000.0 * l.capacity_kw AS value
+FROM ({INGEST_IRRADIANCE_SQL}) r JOIN locations l ON l.id = r.location_id
+WHERE r.source = 'tempest' AND r.ghi_cloudy_sky IS NOT NULL AND l.capacity_kw > 0
+UNION ALL
+SELECT time, 'Actual: ' || metric, value FROM ({POWER_PRODUCTION_SQL})"""
