@@ -126,3 +126,16 @@ def stream_latest_state(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_dir(spark, "latest_state")
     run_until_caught_up(start_latest_state(spark, root, f"{base}/state", f"{base}/checkpoint"))
     return latest_state_result(spark, f"{base}/state")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STREAM_MINUTE_POWER_SQL = """
+SELECT date_trunc('minute', timezone('UTC', "timestamp")) AS minute, location_id, source,
+       sum(power_produced) AS produced_w, sum(power_consumed) AS consumed_w, count(*) AS rows
+FROM power_readings GROUP BY 1, 2, 3"""
+
+STREAM_LATEST_STATE_SQL = """
+SELECT panel_serial, id, timezone('UTC', "timestamp") AS "timestamp", location_id, instant_grid_power_w, main_relay_state,
+       dsm_grid_state, battery_soe_percent
+FROM panel_readings QUALIFY row_number() OVER (PARTITION BY panel_serial ORDER BY "timestamp" DESC, id DESC) = 1"""

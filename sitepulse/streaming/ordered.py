@@ -197,6 +197,17 @@ def _ms(c: str) -> F.Column:
     return F.timestamp_millis(F.col(c))
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` with null-safe equality (a null device is a key of its own)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(r, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(*[f"__r_{k}" for k in keys])
+
+
 def paired_runs(spark: SparkSession, events: DataFrame, runs_sink: str, zones: DataFrame) -> DataFrame:
     """Runs emitted by the stream, completed with the unsettled tail of each device-zone."""
     out = spark.read.parquet(runs_sink)
@@ -207,21 +218,22 @@ def paired_runs(spark: SparkSession, events: DataFrame, runs_sink: str, zones: D
     )
     acks = out.where(F.col("kind") == "ack").select(*keys, "event_id").distinct()
     pos = F.struct(F.unix_millis("event_time"), F.col("event_id"))
-    behind = ev.join(frontier, keys).where(pos <= F.struct(F.col("f_ms"), F.col("f_id")))
-    late_keys = behind.join(acks, [*keys, "event_id"], "left_anti").select(*keys).distinct()
+    behind = _join_keys(ev, frontier, keys, "inner").where(pos <= F.struct(F.col("f_ms"), F.col("f_id")))
+    late_keys = _join_keys(behind, acks, [*keys, "event_id"], "left_anti").select(*keys).distinct()
 
-    emitted = out.where(F.col("kind") == "run").join(late_keys, keys, "left_anti").select(
+    emitted = _join_keys(out.where(F.col("kind") == "run"), late_keys, keys, "left_anti").select(
         "location_id", *keys, _ms("start_ms").alias("start_time"), _ms("end_ms").alias("end_time"), "duration_seconds", "schedule_type"
     )
-    ok = ev.join(late_keys, keys, "left_anti").join(frontier, keys, "left")
+    ok = _join_keys(_join_keys(ev, late_keys, keys, "left_anti"), frontier, keys, "left")
     tail = ok.where(F.col("f_ms").isNull() | (pos > F.struct(F.col("f_ms"), F.col("f_id")))).select(*ev.columns, F.lit(False).alias("__carry"))
-    carry = frontier.join(late_keys, keys, "left_anti").join(ev.select(*keys, "location_id").distinct(), keys).select(
-        *keys, "location_id", F.lit("~carry").alias("event_id"), _ms("prev_ms").alias("event_time"),
+    sites = ev.select(*keys, "location_id").distinct()
+    carry = _join_keys(_join_keys(frontier, late_keys, keys, "left_anti"), sites, keys, "inner").select(
+        *keys, "location_id", F.lit("").alias("event_id"), _ms("prev_ms").alias("event_time"),
         F.col("prev_sub_type").alias("sub_type"), F.lit(None).cast("int").alias("stated_minutes"),
         F.col("prev_schedule").alias("schedule_type"), F.lit(True).alias("__carry"),
     )
     tail_runs = irrigation.pair_runs(tail.unionByName(carry, allowMissingColumns=True), carry_col="__carry")
-    redo = irrigation.pair_runs(ev.join(late_keys, keys, "left_semi"))
+    redo = irrigation.pair_runs(_join_keys(ev, late_keys, keys, "left_semi"))
     runs = emitted.unionByName(tail_runs).unionByName(redo)
     return irrigation.with_zone_names(runs, zones).select(*irrigation.RUN_COLUMNS)
 

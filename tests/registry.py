@@ -1,12 +1,13 @@
 """Queries that have a reference SQL statement, gathered from the library modules."""
 
+from sitepulse.plans import irrigation as irrigation_plans
 from sitepulse.plans import battery, circuit, config, cycle, devices, gateway, host, ingest, maintenance, panel, pool, power, propane, runs, solar, water
 
 
 def with_sql():
     """(name, job, sql) for every job whose module states its result in SQL."""
     out = []
-    for module in (power, gateway, panel, circuit, water, battery, devices, runs, maintenance, cycle, ingest, config, host, propane, pool, solar):
+    for module in (power, gateway, panel, circuit, water, battery, devices, runs, maintenance, cycle, ingest, config, host, propane, pool, solar, irrigation_plans):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
