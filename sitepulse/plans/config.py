@@ -303,9 +303,12 @@ def resolve_annotations(entries: DataFrame) -> DataFrame:
     def local_midnight(day: Column) -> Column:
         return F.to_utc_timestamp(F.to_timestamp(day), zone)
 
-    start = F.when(F.col("all_day"), local_midnight(F.to_date(first_day))).otherwise(F.to_timestamp(_g(e, "$.time", "string")))
-    end = F.when(F.col("all_day"), local_midnight(F.date_add(F.to_date(last_day), 1))).otherwise(
-        F.to_timestamp(_g(e, "$.time_end", "string"))
+    def as_date(text: Column) -> Column:
+        return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
+
+    start = F.when(F.col("all_day"), local_midnight(as_date(first_day))).otherwise(F.try_to_timestamp(_g(e, "$.time", "string")))
+    end = F.when(F.col("all_day"), local_midnight(F.date_add(as_date(last_day), 1))).otherwise(
+        F.try_to_timestamp(_g(e, "$.time_end", "string"))
     )
     text = F.concat(_g(e, "$.title", "string"), F.lit("\n"), F.coalesce(_g(e, "$.text", "string"), F.lit("")))
     sites = _g(e, "$.locations", "array<string>")
@@ -407,3 +410,80 @@ SITE_NAMES_SQL = 'SELECT name FROM locations ORDER BY name COLLATE "C"'
 SITE_LOOKUP_SQL = """
 SELECT id, name, latitude, longitude, timezone, capacity_kw, timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at
 FROM locations ORDER BY id"""
+
+_LATEST_VALID = f"""
+latest AS (SELECT * FROM s WHERE doc_id = (SELECT doc_id FROM site_docs WHERE kind = 'sites'
+                                           ORDER BY version DESC, loaded_at DESC, doc_id DESC LIMIT 1)),
+valid AS (SELECT * FROM latest WHERE ({_RULE}) IS NULL)"""
+
+MERGE_SITES_SQL = f"""
+WITH {_SITES}, {_LATEST_VALID},
+doc AS (SELECT name,
+               {_COORD.format(ow=_both_numbers_sql('$.openweather'), loc=_both_numbers_sql('$.location'), f='latitude')} AS n_lat,
+               {_COORD.format(ow=_both_numbers_sql('$.openweather'), loc=_both_numbers_sql('$.location'), f='longitude')} AS n_lon,
+               TRY_CAST(b->>'$.capacity_kw' AS DOUBLE) AS n_cap FROM valid),
+j AS (SELECT coalesce(l.name, d.name) AS name, l.latitude, l.longitude, l.capacity_kw, l.timezone, d.n_lat, d.n_lon, d.n_cap,
+             l.name IS NOT NULL AS known, d.name IS NOT NULL AS in_doc
+      FROM locations l FULL OUTER JOIN doc d ON l.name = d.name),
+a AS (SELECT *, CASE WHEN NOT known THEN 'insert'
+                     WHEN in_doc AND ((n_lat IS NULL) <> (latitude IS NULL) OR coalesce(abs(n_lat - latitude) > 0.0001, false)
+                                   OR (n_lon IS NULL) <> (longitude IS NULL) OR coalesce(abs(n_lon - longitude) > 0.0001, false)
+                                   OR (n_cap IS NULL) <> (capacity_kw IS NULL) OR coalesce(abs(n_cap - capacity_kw) > 0.0001, false))
+                     THEN 'update' ELSE 'unchanged' END AS action FROM j)
+SELECT name,
+       CASE WHEN action = 'unchanged' THEN latitude ELSE n_lat END AS latitude,
+       CASE WHEN action = 'unchanged' THEN longitude ELSE n_lon END AS longitude,
+       CASE WHEN action = 'unchanged' THEN capacity_kw ELSE n_cap END AS capacity_kw,
+       CASE WHEN action = 'insert' THEN NULL ELSE timezone END AS timezone,
+       action
+FROM a"""
+
+MERGE_PANEL_NAMES_SQL = f"""
+WITH {_SITES}, {_LATEST_VALID},
+seen AS (SELECT p.device_id AS panel_serial, p.site, l.id AS n_loc FROM payloads p JOIN locations l ON l.name = p.site
+         WHERE p.integration = 'span' AND p.device_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY p.device_id ORDER BY p.fetched_at DESC, p.payload_id DESC) = 1),
+names AS (SELECT name AS site, CASE WHEN json_array_length(b, '$.span.panels') = 1 THEN json_extract_string(b, '$.span.panels[0].name') END AS n_name
+          FROM valid),
+configured AS (SELECT seen.*, names.n_name FROM seen LEFT JOIN names USING (site))
+SELECT coalesce(p.panel_serial, c.panel_serial) AS panel_serial, coalesce(c.n_name, p.panel_name) AS panel_name,
+       coalesce(c.n_loc, p.location_id) AS location_id
+FROM panels p FULL OUTER JOIN configured c ON p.panel_serial = c.panel_serial"""
+
+_ANNOTATION_ROWS = """
+adoc AS (SELECT doc_id, TRY_CAST(body AS JSON) AS j FROM site_docs WHERE kind = 'annotations'
+         ORDER BY version DESC, loaded_at DESC, doc_id DESC LIMIT 1),
+ent AS (SELECT doc_id, json_extract_string(j, '$.all_day_timezone') AS doc_zone, e, CAST(i - 1 AS INTEGER) AS position
+        FROM adoc CROSS JOIN LATERAL unnest(json_extract(j, '$.annotations[*]')) WITH ORDINALITY AS u(e, i)),
+flag AS (SELECT *, coalesce(TRY_CAST(json_extract_string(e, '$.all_day') AS BOOLEAN), false) AS all_day FROM ent),
+ok AS (SELECT * FROM flag WHERE json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.title'), '') = 'VARCHAR'
+        AND CASE WHEN all_day THEN coalesce(json_type(e, '$.date'), '') = 'VARCHAR'
+                       OR (coalesce(json_type(e, '$.date_start'), '') = 'VARCHAR' AND coalesce(json_type(e, '$.date_end'), '') = 'VARCHAR')
+                 ELSE coalesce(json_type(e, '$.time'), '') = 'VARCHAR' END),
+z AS (SELECT *, coalesce(nullif(json_extract_string(e, '$.timezone'), ''), doc_zone, 'America/New_York') AS z0,
+             CASE WHEN coalesce(json_type(e, '$.date'), '') = 'VARCHAR' THEN json_extract_string(e, '$.date') ELSE json_extract_string(e, '$.date_start') END AS d0,
+             CASE WHEN coalesce(json_type(e, '$.date'), '') = 'VARCHAR' THEN json_extract_string(e, '$.date') ELSE json_extract_string(e, '$.date_end') END AS d1
+      FROM ok),
+zz AS (SELECT *, CASE WHEN z0 IN (SELECT name FROM pg_timezone_names()) THEN z0 ELSE 'UTC' END AS zone FROM z),
+res AS (
+  SELECT position,
+         CASE WHEN all_day THEN timezone('UTC', timezone(zone, CAST(TRY_CAST(d0 AS DATE) AS TIMESTAMP)))
+              ELSE TRY_CAST(json_extract_string(e, '$.time') AS TIMESTAMP) END AS start_time,
+         CASE WHEN all_day THEN timezone('UTC', timezone(zone, CAST(TRY_CAST(d1 AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)))
+              ELSE TRY_CAST(json_extract_string(e, '$.time_end') AS TIMESTAMP) END AS end_time,
+         json_extract_string(e, '$.title') || chr(10) || coalesce(json_extract_string(e, '$.text'), '') AS text,
+         coalesce(json_extract_string(e, '$.tags'), '') AS tags,
+         json_extract_string(e, '$.locations[*]') AS sites
+  FROM zz),
+rows AS (
+  SELECT position, s AS site, start_time, end_time, text, tags FROM res CROSS JOIN LATERAL unnest(sites) t(s) WHERE len(coalesce(sites, [])) > 0
+  UNION ALL
+  SELECT position, CAST(NULL AS VARCHAR), start_time, end_time, text, tags FROM res WHERE len(coalesce(sites, [])) = 0)"""
+
+LOAD_ANNOTATIONS_SQL = f"WITH {_ANNOTATION_ROWS}\nSELECT position, site, start_time, end_time, text, tags FROM rows"
+
+ANNOTATIONS_SQL = f"""
+WITH {_ANNOTATION_ROWS}
+SELECT start_time AS time, end_time AS timeend, text, tags, site FROM rows
+WHERE start_time <= TIMESTAMP '2026-04-05 00:00:00' AND coalesce(end_time, start_time) >= TIMESTAMP '2026-01-05 00:00:00'
+  AND (site IS NULL OR site IN (SELECT name FROM locations))"""

@@ -147,3 +147,8 @@ def compaction_report(
     c = Tables(spark, root).read("circuit_readings")
     _, report = compacted_table(c, compaction_cutoff(as_of, last_days), bucket_minutes)
     return report
+
+COMPACTION_REPORT_SQL = f"""
+SELECT coalesce(sum(original_count), 0) AS rows_deleted, count(*) AS rows_inserted, count(*) AS buckets,
+       coalesce(sum(original_count), 0) - count(*) AS net_reduction
+FROM ({COMPACT_CIRCUITS_SQL})"""
