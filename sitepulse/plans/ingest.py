@@ -810,3 +810,39 @@ SELECT payload_id, location_id, device_id AS serial_number, timezone('UTC', fetc
        {_pool_switch('pool_heater')} AS pool_heater, {_pool_switch('spa_heater')} AS spa_heater
 FROM a)
 WHERE pool_temp IS NOT NULL OR spa_temp IS NOT NULL OR air_temp IS NOT NULL OR pool_set_point IS NOT NULL OR spa_set_point IS NOT NULL"""
+
+
+def _wnow_sql(path: str) -> str:
+    total = f"list_sum(list_transform(json_extract(j, '{path}[*]'), lambda x: coalesce(TRY_CAST(json_extract_string(x, '$.wNow') AS DOUBLE), 0.0)))"
+    return (f"CASE WHEN json_type(j, '{path}') = 'ARRAY' THEN nullif({total}, 0.0)"
+            f" WHEN json_type(j, '{path}') = 'OBJECT' THEN TRY_CAST(json_extract_string(j, '{path}.wNow') AS DOUBLE) END")
+
+
+def _last_wh_sql(path: str, field: str) -> str:
+    t = f"json_extract(j, '{path}')"
+    intervals = (
+        f"CASE WHEN json_type({t}) = 'OBJECT' THEN CASE WHEN coalesce(json_array_length({t}, '$.intervals'), 0) > 0"
+        f" THEN json_extract({t}, '$.intervals[*]')"
+        f" ELSE flatten(list_transform(coalesce(json_extract({t}, '$.items[*]'), []), lambda i: coalesce(json_extract(i, '$.intervals[*]'), []))) END"
+        f" WHEN json_type({t}) = 'ARRAY' THEN json_extract({t}, '$[*]') END"
+    )
+    flat = (f"flatten(list_transform(coalesce({intervals}, []), lambda x: CASE WHEN json_type(x) = 'ARRAY' THEN json_extract(x, '$[*]')"
+            f" WHEN json_type(x) = 'OBJECT' THEN [x] ELSE [] END))")
+    last = f"({flat})[-1]"
+
+    def num(k: str) -> str:
+        return f"nullif(TRY_CAST(json_extract_string({last}, '$.{k}') AS DOUBLE), 0.0)"
+
+    return f"CASE WHEN json_type({last}) = 'OBJECT' THEN coalesce({num(field)}, {num('wh_del')}, {num('whDel')}, {num('energy')}) END"
+
+
+INGEST_SOLAR_CLOUD_SQL = _accepted_sql("enphase", "summary") + f"""
+SELECT * FROM (
+SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'enphase' AS source,
+       coalesce(nullif({_wnow_sql('$.production')}, 0.0), TRY_CAST(json_extract_string(j, '$.current_power') AS DOUBLE),
+                TRY_CAST(json_extract_string(j, '$.power_production') AS DOUBLE)) AS power_produced,
+       {_wnow_sql('$.consumption')} AS power_consumed,
+       {_last_wh_sql('$.energy_import_telemetry', 'wh_imported')} / 1000.0 AS energy_imported_kwh,
+       {_last_wh_sql('$.energy_export_telemetry', 'wh_exported')} / 1000.0 AS energy_exported_kwh
+FROM a)
+WHERE power_produced IS NOT NULL OR power_consumed IS NOT NULL OR energy_imported_kwh IS NOT NULL OR energy_exported_kwh IS NOT NULL"""
