@@ -35,7 +35,7 @@ from sitepulse.plans.maintenance import SNAPSHOT_GAP_SECONDS
 from sitepulse.sources.payloads import parsed, rejection_reason
 from sitepulse.sources.tables import Tables
 from sitepulse.sources.sinks import table_exists, write_partitions
-from sitepulse.streaming.runner import batch_partitions_sink, fresh_dir, run_until_caught_up, start, stream_table
+from sitepulse.streaming.runner import batch_partitions_sink, fresh_dir, run_until_caught_up, ship_package, start, stream_table
 
 # How long the pairing step holds events before their order counts as settled.
 EVENT_WATERMARK = "72 hours"
@@ -176,6 +176,7 @@ def _pair_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
 def start_pair_runs(spark: SparkSession, events_sink: str, zones_sink: str, runs_sink: str, checkpoint: str,
                     trigger: str = "availableNow"):
     """Pair the landed events as a stream, keeping open starts in state across batches and restarts."""
+    ship_package(spark)
     schema = spark.read.parquet(events_sink).schema
     events = spark.readStream.schema(schema).parquet(events_sink).drop("batch_id", "event_day")
     zones = irrigation.latest_zones(spark.read.parquet(zones_sink).drop("batch_id"))
@@ -293,6 +294,7 @@ def _throttle_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Itera
 def start_throttle(spark: SparkSession, root: str, sink: str, checkpoint: str, trigger: str = "availableNow",
                    max_files_per_trigger: int | None = None):
     """Thin each panel's snapshots as a stream, holding them until their order is settled."""
+    ship_package(spark)
     rows = stream_table(spark, root, "circuit_readings", max_files_per_trigger)
     times = rows.select("panel_serial", "timestamp").withWatermark("timestamp", SNAPSHOT_WATERMARK).withColumn(
         "us", F.unix_micros("timestamp")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,3 +64,31 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+# Applications whose Python workers already received the package.
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sitepulse`` importable by the Python workers of a local session.
+
+    Stateful stream steps run Python on executors.  On a cluster the package
+    is installed there or passed with ``--py-files``; a local session started
+    from another folder gets a zip of the package through ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import sitepulse
+
+    pkg = os.path.dirname(os.path.abspath(sitepulse.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="sitepulse-py-"), "sitepulse.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
