@@ -12,12 +12,25 @@ from sitepulse.functions.timeutil import ts_lit
 from sitepulse.scope import Scope
 
 
+# Partition column of date-partitioned fact tables (UTC day of the reading).
+DATE_PARTITION = "date"
+
+
 def in_range(df: DataFrame, scope: Scope, time: str = "timestamp") -> DataFrame:
-    """Time range, both ends inclusive (pushed into the Parquet scan)."""
+    """Time range, both ends inclusive (pushed into the Parquet scan).
+
+    On a table partitioned by ``date`` the same bounds are put on the
+    partition column, so whole days outside the range are never listed.
+    """
+    partitioned = DATE_PARTITION in df.columns
     if scope.start is not None:
         df = df.where(F.col(time) >= ts_lit(scope.start))
+        if partitioned:
+            df = df.where(F.col(DATE_PARTITION) >= F.lit(scope.start.astimezone(dt.timezone.utc).date()))
     if scope.end is not None:
         df = df.where(F.col(time) <= ts_lit(scope.end))
+        if partitioned:
+            df = df.where(F.col(DATE_PARTITION) <= F.lit(scope.end.astimezone(dt.timezone.utc).date()))
     return df
 
 

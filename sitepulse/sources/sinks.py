@@ -28,12 +28,18 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str
 
     Returns how many rows were new.  The count is taken before the write (a
     lazily re-evaluated anti-join would see the rows just written); nothing
-    is written when there is nothing new.
+    is written when there is nothing new.  When the table is partitioned and
+    the partition columns are part of the key, only the stored partitions the
+    new rows fall in are read for the check.
     """
     rows = df.dropDuplicates(list(keys))
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys).distinct()
-        rows = rows.join(stored, list(keys), "left_anti")
+        stored = spark.read.parquet(path)
+        prune = [c for c in partition_by if c in keys]
+        if prune:
+            values = rows.select(*prune).distinct()
+            stored = stored.join(values, prune, "left_semi")
+        rows = rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
     rows = rows.select(*df.columns)
     new = rows.count()
     if new:

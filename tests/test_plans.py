@@ -32,3 +32,19 @@ def test_batch_plans_run_no_python(spark, data_root):
     for df in (power.energy_overview(spark, data_root), water.water_stats(spark, data_root), circuit.top_energy_consumers(spark, data_root)):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_time_range_prunes_date_partitions(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from sitepulse.sources.tables import read_table
+
+    root = str(tmp_path)
+    read_table(spark, data_root, "locations").write.parquet(f"{root}/locations.parquet")
+    readings = read_table(spark, data_root, "power_readings").withColumn("date", F.to_date("timestamp"))
+    readings.write.partitionBy("date").parquet(f"{root}/power_readings.parquet")
+    scope = Scope(start=utc(2026, 3, 1), end=utc(2026, 3, 2))
+    text = plan_text(power.power_production(spark, root, scope))
+    assert "PartitionFilters: [isnotnull(date" in text and "2026-03-01" in text
+    full = power.power_production(spark, data_root, scope)
+    assert sorted(map(tuple, power.power_production(spark, root, scope).collect())) == sorted(map(tuple, full.collect()))
