@@ -12,7 +12,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -26,9 +27,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> int:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
-    Returns how many rows were new.  The count is taken before the write (a
-    lazily re-evaluated anti-join would see the rows just written); nothing
-    is written when there is nothing new.  When the table is partitioned and
+    Returns how many rows were new, counted by an observation during the write
+    itself (one pass; a second action would re-run the anti-join against the
+    rows just written).  When the table is partitioned and
     the partition columns are part of the key, only the stored partitions the
     new rows fall in are read for the check.
     """
@@ -40,14 +41,13 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str
             values = rows.select(*prune).distinct()
             stored = stored.join(values, prune, "left_semi")
         rows = rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    rows = rows.select(*df.columns)
-    new = rows.count()
-    if new:
-        writer = rows.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return new
+    counted = Observation()
+    rows = rows.select(*df.columns).observe(counted, F.count(F.lit(1)).alias("rows"))
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(counted.get["rows"])
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
