@@ -282,9 +282,13 @@ def annotation_entries(docs: DataFrame) -> DataFrame:
 
 
 def annotation_skips(spark: SparkSession, root: str) -> DataFrame:
-    """Entries of the latest annotations document that were skipped, with the reason."""
+    """Entries of the latest annotations document that were skipped, with the
+    reason and the entry's title when it has a string one."""
     a = annotation_entries(Tables(spark, root).read("site_docs"))
-    return a.where(F.col("skip_reason").isNotNull()).select("doc_id", "position", "skip_reason", F.to_json("e").alias("entry"))
+    return a.where(F.col("skip_reason").isNotNull()).select(
+        "doc_id", F.col("position").cast("int").alias("position"), "skip_reason",
+        F.when(is_string(_g(F.col("e"), "$.title")), _g(F.col("e"), "$.title", "string")).alias("title"),
+    )
 
 
 def resolve_annotations(entries: DataFrame) -> DataFrame:
@@ -487,3 +491,20 @@ WITH {_ANNOTATION_ROWS}
 SELECT start_time AS time, end_time AS timeend, text, tags, site FROM rows
 WHERE start_time <= TIMESTAMP '2026-04-05 00:00:00' AND coalesce(end_time, start_time) >= TIMESTAMP '2026-01-05 00:00:00'
   AND (site IS NULL OR site IN (SELECT name FROM locations))"""
+
+ANNOTATION_SKIPS_SQL = """
+WITH adoc AS (SELECT doc_id, TRY_CAST(body AS JSON) AS j FROM site_docs WHERE kind = 'annotations'
+              ORDER BY version DESC, loaded_at DESC, doc_id DESC LIMIT 1),
+ent AS (SELECT doc_id, e, CAST(i - 1 AS INTEGER) AS position,
+               coalesce(TRY_CAST(json_extract_string(e, '$.all_day') AS BOOLEAN), false) AS all_day
+        FROM adoc CROSS JOIN LATERAL unnest(json_extract(j, '$.annotations[*]')) WITH ORDINALITY AS u(e, i)),
+r AS (SELECT *, CASE
+        WHEN json_type(e) <> 'OBJECT' THEN 'not_object'
+        WHEN coalesce(json_type(e, '$.title'), '') <> 'VARCHAR' THEN 'no_title'
+        WHEN all_day AND NOT (coalesce(json_type(e, '$.date'), '') = 'VARCHAR'
+             OR (coalesce(json_type(e, '$.date_start'), '') = 'VARCHAR' AND coalesce(json_type(e, '$.date_end'), '') = 'VARCHAR')) THEN 'no_date'
+        WHEN NOT all_day AND coalesce(json_type(e, '$.time'), '') <> 'VARCHAR' THEN 'no_time' END AS skip_reason
+      FROM ent)
+SELECT doc_id, position, skip_reason,
+       CASE WHEN coalesce(json_type(e, '$.title'), '') = 'VARCHAR' THEN json_extract_string(e, '$.title') END AS title
+FROM r WHERE skip_reason IS NOT NULL"""
