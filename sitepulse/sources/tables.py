@@ -19,6 +19,8 @@ from sitepulse.session import ensure_utc
 BROADCAST_ROW_LIMIT = 200_000
 
 DIMENSIONS = ("locations", "battery_banks", "panels")
+# (application id, table path) -> passed the broadcast size check
+_SMALL_DIMENSIONS: dict[tuple[str, str], bool] = {}
 FACTS = (
     "power_readings",
     "battery_readings",
@@ -72,17 +74,23 @@ class Tables:
             return self._dimension(name)
         return self.read(name)
 
+    def _small(self, name: str) -> bool:
+        """Whether dimension ``name`` passed the broadcast size check.
+
+        The check runs once per application and table path; dimensions grow
+        with new sites, not with readings, so the answer holds for the run.
+        """
+        key = (self.spark.sparkContext.applicationId, table_path(self.root, name))
+        if key not in _SMALL_DIMENSIONS:
+            _SMALL_DIMENSIONS[key] = self.read(name).limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+        return _SMALL_DIMENSIONS[key]
+
     def _dimension(self, name: str) -> DataFrame:
-        cache = self.__dict__.setdefault("_dims", {})
-        if name not in cache:
-            cache[name] = sized_broadcast(self.read(name))
-        return cache[name]
+        df = self.read(name)
+        return F.broadcast(df) if self._small(name) else df
 
     @cached_property
     def sites(self) -> DataFrame:
         """(location_id, site) for every known site, broadcast-ready."""
-        return sized_broadcast(
-            self.read("locations").select(
-                F.col("id").alias("location_id"), F.col("name").alias("site")
-            )
-        )
+        df = self.read("locations").select(F.col("id").alias("location_id"), F.col("name").alias("site"))
+        return F.broadcast(df) if self._small("locations") else df
