@@ -846,3 +846,69 @@ SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'enp
        {_last_wh_sql('$.energy_export_telemetry', 'wh_exported')} / 1000.0 AS energy_exported_kwh
 FROM a)
 WHERE power_produced IS NOT NULL OR power_consumed IS NOT NULL OR energy_imported_kwh IS NOT NULL OR energy_exported_kwh IS NOT NULL"""
+
+
+def _first(items: str, cond: str, value: str) -> str:
+    """First non-null ``value`` over ``items`` (in order) whose ``cond`` holds; ``x`` is the item."""
+    return f"list_filter(list_transform(coalesce({items}, []), lambda x: CASE WHEN {cond} THEN {value} END), lambda v: v IS NOT NULL)[1]"
+
+
+def _num_at(path: str) -> str:
+    return f"TRY_CAST(json_extract_string(x, '{path}') AS DOUBLE)"
+
+
+def _as_list_sql(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') = 'ARRAY' THEN json_extract(j, '{path}[*]')"
+            f" WHEN json_type(j, '{path}') = 'OBJECT' THEN [json_extract(j, '{path}')] END")
+
+
+_PROD = "json_extract(j, '$.production_json.production[*]')"
+_TYPE = "json_extract_string(x, '$.type')"
+_FIRST_POWER_INDEX = (
+    f"list_filter(list_transform(coalesce({_PROD}, []), lambda x, i: CASE WHEN json_type(x) = 'OBJECT' AND {_TYPE} IN ('eim', 'inverters')"
+    f" AND {_num_at('$.wNow')} IS NOT NULL THEN i END), lambda v: v IS NOT NULL)[1]"
+)
+
+
+def _production_field(endpoint_key: str, item_key: str) -> str:
+    eligible = (f"json_type(x) = 'OBJECT' AND ({_TYPE} = 'eim' OR ({_TYPE} = 'inverters' AND NOT has_watts"
+                f" AND i <= coalesce({_FIRST_POWER_INDEX}, 1000000)))")
+    first = (f"list_filter(list_transform(coalesce({_PROD}, []), lambda x, i: CASE WHEN {eligible} THEN {_num_at('$.' + item_key)} END),"
+             f" lambda v: v IS NOT NULL)[1]")
+    return f"coalesce(CASE WHEN has_watts THEN TRY_CAST(json_extract_string(j, '$.production.{endpoint_key}') AS DOUBLE) END, {first})"
+
+
+_TOTAL_REPORT = ("json_type(x) = 'OBJECT' AND (coalesce(json_extract_string(x, '$.reportType'), '') = 'total-consumption'"
+                 " OR (coalesce(json_extract_string(x, '$.reportType'), '') = '' AND json_type(x, '$.cumulative') = 'OBJECT'"
+                 " AND len(json_keys(x, '$.cumulative')) > 0))")
+_TWO_LINES = "coalesce(json_array_length(x, '$.lines'), 0) >= 2"
+_CONS = "json_extract(j, '$.production_json.consumption[*]')"
+_CONS_KIND = "json_type(x) = 'OBJECT' AND json_extract_string(x, '$.measurementType')"
+_OK_TODAY = (f"CASE WHEN {_num_at('$.whLifetime')} IS NOT NULL THEN CASE WHEN {_num_at('$.whToday')} <> {_num_at('$.whLifetime')}"
+             f" AND {_num_at('$.whToday')} <= 200000 THEN {_num_at('$.whToday')} END"
+             f" ELSE CASE WHEN {_num_at('$.whToday')} <= 200000 THEN {_num_at('$.whToday')} END END")
+_CHANNELS = f"flatten(list_transform(coalesce({_as_list_sql('$.grid_reading')}, []), lambda r: coalesce(json_extract(r, '$.channels[*]'), [])))"
+
+INGEST_SOLAR_GATEWAY_SQL = _accepted_sql("enphase_local", "current") + f""",
+w AS (SELECT *, coalesce(json_type(j, '$.production') = 'OBJECT' AND json_extract(j, '$.production.wattsNow') IS NOT NULL, false) AS has_watts FROM a),
+v AS (
+  SELECT payload_id, location_id, device_id AS gateway_serial, timezone('UTC', fetched_at) AS "timestamp",
+         {_production_field('wattsNow', 'wNow')} AS power_produced,
+         coalesce({_first(_CONS, _CONS_KIND + " = 'total-consumption'", _num_at('$.wNow'))},
+                  {_first(_as_list_sql('$.consumption_report'), _TOTAL_REPORT, "CASE WHEN json_type(x, '$.cumulative') = 'OBJECT' THEN " + _num_at('$.cumulative.currW') + " END")}) AS power_consumed,
+         coalesce({_first(_CONS, _CONS_KIND + " = 'net-consumption'", _num_at('$.wNow'))},
+                  {_first(_as_list_sql('$.consumption_report'), "json_type(x) = 'OBJECT' AND json_extract_string(x, '$.reportType') = 'net-consumption'", "CASE WHEN json_type(x, '$.cumulative') = 'OBJECT' THEN " + _num_at('$.cumulative.currW') + " END")}) AS net,
+         coalesce({_first(_as_list_sql('$.consumption_report'), _TOTAL_REPORT + " AND " + _TWO_LINES, "TRY_CAST(json_extract_string(x, '$.lines[0].rmsVoltage') AS DOUBLE)")},
+                  {_first(_CHANNELS, "json_type(x) = 'OBJECT' AND json_extract_string(x, '$.phase') = 'L1'", _num_at('$.voltage'))}) AS grid_voltage_l1,
+         coalesce({_first(_as_list_sql('$.consumption_report'), _TOTAL_REPORT + " AND " + _TWO_LINES, "TRY_CAST(json_extract_string(x, '$.lines[1].rmsVoltage') AS DOUBLE)")},
+                  {_first(_CHANNELS, "json_type(x) = 'OBJECT' AND json_extract_string(x, '$.phase') = 'L2'", _num_at('$.voltage'))}) AS grid_voltage_l2,
+         coalesce({_first(_as_list_sql('$.consumption_report'), _TOTAL_REPORT, "CASE WHEN json_type(x, '$.cumulative') = 'OBJECT' THEN " + _num_at('$.cumulative.freqHz') + " END")},
+                  {_first(_CHANNELS, "json_type(x) = 'OBJECT'", _num_at('$.freq'))}) AS grid_frequency,
+         {_production_field('wattHoursToday', 'whToday')} AS energy_produced_today_wh,
+         {_first(_CONS, _CONS_KIND + " = 'total-consumption'", _OK_TODAY)} AS energy_consumed_today_wh,
+         {_production_field('wattHoursLifetime', 'whLifetime')} AS energy_lifetime_wh
+  FROM w)
+SELECT payload_id, location_id, gateway_serial, "timestamp", power_produced, power_consumed,
+       coalesce(net, power_consumed - power_produced) AS power_net, grid_voltage_l1, grid_voltage_l2, grid_frequency,
+       energy_produced_today_wh, energy_consumed_today_wh, energy_lifetime_wh
+FROM v"""
