@@ -253,3 +253,39 @@ def test_zone_resolution(spark, summary, zone):
     events = spark.createDataFrame([("dev1", summary)], "device_id string, summary string")
     got = irrigation.resolve_zone(events, zones).first()["zone_number"]
     assert got == zone
+
+
+def test_landed_json_files_read_with_the_envelope_schema(spark, tmp_path):
+    from sitepulse.sources.payloads import read_landed_json
+
+    # Made-up landed responses, one JSON object per line.
+    lines = [
+        {"payload_id": "p1", "run_id": "r1", "site": "Site A", "integration": "flume", "kind": "current", "device_id": "d1",
+         "fetched_at": "2026-03-01T14:30:00Z", "ok": True, "body": json.dumps({"daily_usage": [{"value": 3}]})},
+        {"payload_id": "p2", "run_id": "r1", "site": None, "integration": "system", "kind": "host", "fetched_at": "2026-03-01T14:31:00Z",
+         "ok": False, "error": "timeout", "body": None, "unexpected": 1},
+    ]
+    path = tmp_path / "landed.jsonl"
+    path.write_text("\n".join(json.dumps(x) for x in lines))
+    df = read_landed_json(spark, str(path))
+    got = {r["payload_id"]: (r["ok"], r["error"], r["app_index"], r["fetched_at"]) for r in df.collect()}
+    assert got == {"p1": (True, None, None, dt.datetime(2026, 3, 1, 14, 30)), "p2": (False, "timeout", None, dt.datetime(2026, 3, 1, 14, 31))}
+    assert "unexpected" not in df.columns
+
+
+def test_merge_banks_keeps_known_values(spark):
+    current = spark.createDataFrame(
+        [(1, 10, "es1", 0, "Old name", 13.5, "S1", "P1"), (2, 10, "es1", 1, "Other", None, None, None)],
+        "id long, location_id long, energy_site_id string, battery_index int, name string, capacity_kwh double, serial_number string, part_number string",
+    )
+    found = spark.createDataFrame(
+        [("es1", 1, 10, "Powerwall", 13.5, "S2", None), ("es2", 0, 11, "Battery 1", None, None, None)],
+        "energy_site_id string, battery_index int, location_id long, name string, capacity_kwh double, serial_number string, part_number string",
+    )
+    got = sorted(tuple(r) for r in ingest.merge_banks(current, found).select(
+        "energy_site_id", "battery_index", "name", "capacity_kwh", "serial_number", "part_number", "id").collect())
+    assert got == [
+        ("es1", 0, "Old name", 13.5, "S1", "P1", 1),
+        ("es1", 1, "Powerwall", 13.5, "S2", None, 2),
+        ("es2", 0, "Battery 1", None, None, None, None),
+    ]
