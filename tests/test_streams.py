@@ -86,3 +86,20 @@ def test_throttle_stream_out_of_order(spark, landing, data_root, tmp_path):
         run_until_caught_up(ordered.start_throttle(spark, landing, str(tmp_path / "kept"), str(tmp_path / "ck"), max_files_per_trigger=1))
     got = ordered.throttled_rows(spark, read_table(spark, landing, "circuit_readings"), str(tmp_path / "kept"))
     assert bag(got) == bag(throttle_circuit_snapshots(spark, data_root))
+
+
+def test_live_minute_power_window_matches_batch_sums(spark, landing, data_root):
+    land(spark, data_root, landing, "power_readings", 2, 17, True)
+    land(spark, data_root, landing, "power_readings", 2, 17, False)
+    from sitepulse.streaming.runner import stream_table
+
+    live = jobs.live_minute_power(stream_table(spark, landing, "power_readings"), watermark="1000 days")
+    q = live.writeStream.outputMode("update").format("memory").queryName("live_minutes").trigger(availableNow=True).start()
+    run_until_caught_up(q)
+    got = spark.table("live_minutes").select(
+        F.col("window.start").alias("minute"), "location_id", "source", "produced_w", "consumed_w", "rows"
+    )
+    want = read_table(spark, data_root, "power_readings").groupBy(
+        F.date_trunc("minute", "timestamp").alias("minute"), "location_id", "source"
+    ).agg(F.sum("power_produced").alias("produced_w"), F.sum("power_consumed").alias("consumed_w"), F.count(F.lit(1)).alias("rows"))
+    assert bag(got) == bag(want)
