@@ -169,8 +169,8 @@ def _pair_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[
     if rest:
         state.setTimeoutTimestamp(max(rest[0]["ms"], wm) + 1)
     cols = [f.name for f in PAIR_OUTPUT.fields]
-    out = [r + (None,) * (len(cols) - len(r)) for r in rows]
-    yield pd.DataFrame(out, columns=cols)
+    if rows:
+        yield pd.DataFrame([r + (None,) * (len(cols) - len(r)) for r in rows], columns=cols)
 
 
 def start_pair_runs(spark: SparkSession, events_sink: str, zones_sink: str, runs_sink: str, checkpoint: str,
@@ -288,7 +288,8 @@ def _throttle_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Itera
     state.update((json.dumps(rest), last, frontier))
     if rest:
         state.setTimeoutTimestamp(max(rest[0] // 1000, state.getCurrentWatermarkMs()) + 1)
-    yield pd.DataFrame(rows, columns=[f.name for f in THROTTLE_OUTPUT.fields])
+    if rows:
+        yield pd.DataFrame(rows, columns=[f.name for f in THROTTLE_OUTPUT.fields])
 
 
 def start_throttle(spark: SparkSession, root: str, sink: str, checkpoint: str, trigger: str = "availableNow",
