@@ -508,3 +508,26 @@ r AS (SELECT *, CASE
 SELECT doc_id, position, skip_reason,
        CASE WHEN coalesce(json_type(e, '$.title'), '') = 'VARCHAR' THEN json_extract_string(e, '$.title') END AS title
 FROM r WHERE skip_reason IS NOT NULL"""
+
+
+def _sorted_json_sql(v: str, depth: int = 3) -> str:
+    """DuckDB text of JSON value ``v`` with object keys sorted and credential keys removed (to ``depth`` levels)."""
+    if depth == 0:
+        return f"CAST(json({v}) AS VARCHAR)"
+    keys = ", ".join(f"'{k}'" for k in CREDENTIAL_KEYS)
+    k, e = f"k{depth}", f"e{depth}"
+    child = _sorted_json_sql(f"json_extract({v}, '$.\"' || {k} || '\"')", depth - 1)
+    item = _sorted_json_sql(e, depth - 1)
+    obj = (f"'{{' || array_to_string(list_transform(list_sort(list_filter(json_keys({v}), lambda {k}: {k} NOT IN ({keys}))),"
+           f" lambda {k}: CAST(to_json({k}) AS VARCHAR) || ':' || {child}), ',') || '}}'")
+    arr = f"'[' || array_to_string(list_transform(json_extract({v}, '$[*]'), lambda {e}: {item}), ',') || ']'"
+    return f"CASE json_type({v}) WHEN 'OBJECT' THEN {obj} WHEN 'ARRAY' THEN {arr} ELSE CAST(json({v}) AS VARCHAR) END"
+
+
+SITE_CONFIGS_SQL = f"""
+WITH {_SITES}, {_LATEST_VALID},
+i AS (SELECT name, k AS integration, json_extract(b, '$.' || k) AS cfg FROM valid CROSS JOIN LATERAL unnest(
+        ['openweather', 'tempest', 'enphase', 'enphase_local', 'tesla', 'flume', 'rachio', 'tankutility', 'iaqualink', 'span']) t(k)
+      WHERE json_extract(b, '$.' || k) IS NOT NULL)
+SELECT l.id AS location_id, i.name, i.integration, true AS enabled, {_sorted_json_sql('i.cfg')} AS config
+FROM i JOIN locations l ON l.name = i.name"""
