@@ -122,3 +122,22 @@ def test_local_day_bounds_across_dst():
     assert start == dt.datetime(2026, 3, 8, 5, tzinfo=UTC)
     assert end == dt.datetime(2026, 3, 9, 4, tzinfo=UTC)
     assert (end - start) == dt.timedelta(hours=23)
+
+
+def test_config_blocks_lose_credentials_at_any_depth(spark):
+    from sitepulse.plans.config import CREDENTIAL_KEYS, strip_keys
+
+    # Made-up configuration block with fake credentials at several depths.
+    block = {
+        "token": "fake-token", "host": "10.0.0.2",
+        "gateways": [{"serial": "1", "password": "fake", "auth": {"secret": "x", "user": "u"}}, {"serial": "2"}],
+        "nested": {"api_key": "k", "z": 1, "a": [1, 2]},
+    }
+    df = spark.createDataFrame([(json.dumps(block),)], "doc string")
+    got = df.select(F.to_json(strip_keys(F.try_parse_json("doc"), CREDENTIAL_KEYS)).alias("j")).first()["j"]
+    assert json.loads(got) == {
+        "host": "10.0.0.2",
+        "gateways": [{"serial": "1", "auth": {"user": "u"}}, {"serial": "2"}],
+        "nested": {"z": 1, "a": [1, 2]},
+    }
+    assert got.index('"gateways"') < got.index('"host"') < got.index('"nested"')
