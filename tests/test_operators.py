@@ -141,3 +141,29 @@ def test_config_blocks_lose_credentials_at_any_depth(spark):
         "nested": {"z": 1, "a": [1, 2]},
     }
     assert got.index('"gateways"') < got.index('"host"') < got.index('"nested"')
+
+
+@pytest.mark.parametrize("block,rule", [
+    ({"capacity_kw": 5}, None),
+    ({"capacity_kw": 5.5, "timezone": "America/Denver", "location": {"latitude": 1, "longitude": 2},
+      "tesla": {"site_ids": ["1"]}, "span": {"panels": [{"host": "h"}]}, "enphase_local": {"gateways": [{"serial": "s"}]}}, None),
+    ("not an object", "not_object"),
+    ({}, "capacity"),
+    ({"capacity_kw": "10"}, "capacity"),
+    ({"capacity_kw": -10}, "capacity"),
+    ({"capacity_kw": 1, "timezone": 123}, "timezone"),
+    ({"capacity_kw": 1, "location": {"latitude": "40.1", "longitude": 2}}, "location"),
+    ({"capacity_kw": 1, "openweather": {"longitude": 2}}, "openweather"),
+    ({"capacity_kw": 1, "tempest": {}}, "tempest"),
+    ({"capacity_kw": 1, "tesla": {"site_ids": []}}, "tesla"),
+    ({"capacity_kw": 1, "tesla": {"site_ids": "1"}}, "tesla"),
+    ({"capacity_kw": 1, "enphase_local": {"gateways": [{"host": "h"}]}}, "enphase_local"),
+    ({"capacity_kw": 1, "span": {"panels": [{"name": "n"}]}}, "span"),
+    ({"capacity_kw": -1, "timezone": 5}, "capacity"),
+])
+def test_site_rules_in_order(spark, block, rule):
+    from sitepulse.plans.config import first_broken_rule
+
+    # Made-up site blocks, one per rule.
+    df = spark.createDataFrame([(json.dumps(block),)], "doc string")
+    assert df.select(first_broken_rule(F.try_parse_json("doc")).alias("r")).first()["r"] == rule
