@@ -167,3 +167,33 @@ def test_site_rules_in_order(spark, block, rule):
     # Made-up site blocks, one per rule.
     df = spark.createDataFrame([(json.dumps(block),)], "doc string")
     assert df.select(first_broken_rule(F.try_parse_json("doc")).alias("r")).first()["r"] == rule
+
+
+def test_annotation_resolution(spark, tmp_path):
+    from sitepulse.plans.config import annotation_skips, load_annotations
+
+    # Made-up annotations document.
+    doc = {
+        "all_day_timezone": "America/Chicago",
+        "annotations": [
+            {"title": "Owner's trip", "all_day": True, "date_start": "2026-03-07", "date_end": "2026-03-08", "locations": ["A", "B"]},
+            {"title": "Outage", "time": "2026-03-01T10:00:00", "text": "grid down", "tags": "outage"},
+            {"title": "Berlin day", "all_day": True, "date": "2026-03-10", "timezone": "Europe/Berlin", "locations": []},
+            {"time": "2026-03-01T10:00:00"},
+            {"title": "No date", "all_day": True},
+            "not an object",
+        ],
+    }
+    rows = [(1, "annotations", 1, dt.datetime(2026, 3, 1, tzinfo=UTC), json.dumps(doc))]
+    spark.createDataFrame(rows, "doc_id long, kind string, version int, loaded_at timestamp, body string").write.parquet(
+        str(tmp_path / "site_docs.parquet")
+    )
+    got = sorted(tuple(r) for r in load_annotations(spark, str(tmp_path)).collect())
+    assert got == [
+        (0, "A", dt.datetime(2026, 3, 7, 6), dt.datetime(2026, 3, 9, 5), "Owner's trip\n", ""),
+        (0, "B", dt.datetime(2026, 3, 7, 6), dt.datetime(2026, 3, 9, 5), "Owner's trip\n", ""),
+        (1, None, dt.datetime(2026, 3, 1, 10), None, "Outage\ngrid down", "outage"),
+        (2, None, dt.datetime(2026, 3, 9, 23), dt.datetime(2026, 3, 10, 23), "Berlin day\n", ""),
+    ]
+    skips = sorted((r["position"], r["skip_reason"]) for r in annotation_skips(spark, str(tmp_path)).collect())
+    assert skips == [(3, "no_title"), (4, "no_date"), (5, "not_object")]
