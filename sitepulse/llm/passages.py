@@ -7,7 +7,7 @@ the next digit:
 
 1. Every window of ``length`` bytes contains one *anchor*: its smallest hash
    of ``GRAM`` bytes.  Equal windows have equal anchors, so the anchors, one
-   in about 35 positions, stand for all suffixes.  Their grams are the first
+   in about 27 positions, stand for all suffixes.  Their grams are the first
    digit.
 2. Consecutive windows with the same anchor form a run, and the bytes of a
    whole run are the second digit.  A run that occurred earlier is repeated
@@ -35,14 +35,17 @@ from pyspark.sql import types as T
 from sitepulse.llm.common import flat_bytes, prepared, read_documents, text_bytes
 
 LENGTH = 100
-GRAM = 24
-# Odd 64-bit multipliers that mix the bytes of a gram.
+GRAM = 48
+# Buckets of rows for each shuffle partition; one bucket is compared at a time.
+BUCKETS_PER_TASK = 8
+# Odd 64-bit multipliers that mix keys.
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _BLOCK = 1 << 18
 
-_RUNS = "k1 bigint, k2 bigint, id bigint, start int, size int, kind tinyint"
-_WINDOWS = "k1 bigint, k2 int, id bigint, start int, size int"
+_BUCKETS = "bucket bigint, size int, rows binary"
+_RUN_ROW = ("<u8", "<u8", "<i8", "<i4", "<i4", "<i1")  # gram, content, id, start, size, kind
+_WINDOW_ROW = ("<u8", "<u4", "<i8", "<i4", "<i4")  # hash in two parts, id, start, size
 # Kinds of rows: a run to compare, the same where its gram is known to have several runs, a sign of that, covered bytes.
 _RUN, _KNOWN, _SIGN, _COVERED = 0, 1, 2, 3
 
@@ -60,8 +63,9 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def _gram_hashes(data: bytes, n: int) -> np.ndarray:
     """A 64-bit hash of the gram at each of the first ``n`` positions."""
     hashes = np.zeros(n, np.uint64)
-    for word, factor in enumerate(_MIX):
-        hashes += np.ndarray((n,), "<u8", data, offset=word * 8, strides=(1,)) * factor
+    for word in range(0, GRAM, 8):
+        hashes *= _MIX[0]
+        hashes += np.ndarray((n,), "<u8", data, offset=word, strides=(1,))
     hashes ^= hashes >> np.uint64(32)
     return hashes * _MIX[1]
 
@@ -118,7 +122,32 @@ def _spread(*parts: np.ndarray) -> np.ndarray:
     return (out ^ (out >> np.uint64(29))) * _MIX[2]
 
 
-def _runs(length: int):
+def _bucketed(columns: list[np.ndarray], kinds: tuple[str, ...], buckets: int) -> pa.RecordBatch:
+    """Rows as one compressed block for each bucket of their first column."""
+    pack, bucket = zstandard.ZstdCompressor(level=1).compress, columns[0] % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    columns = [column.astype(kind)[order] for column, kind in zip(columns, kinds)]
+    cuts = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)] if len(order) else np.zeros(1, int)
+    blocks = [pack(b"".join(column[a:b].tobytes() for column in columns)) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]].astype(np.int64)), pa.array(np.diff(cuts).astype(np.int32)),
+                                       pa.array(blocks, pa.binary())], names=["bucket", "size", "rows"])
+
+
+def _sorted_rows(table: pa.Table, kinds: tuple[str, ...]) -> list[np.ndarray]:
+    """The rows of one bucket as columns, in the order of their first four."""
+    unpack, blocks = zstandard.ZstdDecompressor().decompress, []
+    for size, packed in zip(table.column("size").to_pylist(), table.column("rows")):
+        data, at, block = unpack(packed.as_py()), 0, []
+        for kind in kinds:
+            block.append(np.frombuffer(data, kind, size, at))
+            at += block[-1].nbytes
+        blocks.append(block)
+    columns = [np.concatenate(parts) for parts in zip(*blocks)]
+    order = np.lexsort(columns[3::-1])
+    return [column[order] for column in columns]
+
+
+def _runs(length: int, buckets: int):
     """Batches of (id, text) to runs, one for each distinct content, and to bytes already known to be repeated."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,29 +178,11 @@ def _runs(length: int):
             width = np.concatenate([size, np.zeros(len(signs), np.int64), c_end - c_start])
             kind = np.repeat([_RUN, _SIGN, _COVERED], [len(gram), len(signs), len(c_text)])
             kind[: len(gram)][several] = _KNOWN
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(k1.view(np.int64)), pa.array(k2.view(np.int64)), pa.array(owner), pa.array(start.astype(np.int32)),
-                 pa.array(width.astype(np.int32)), pa.array(kind.astype(np.int8))], names=["k1", "k2", "id", "start", "size", "kind"])
+            yield _bucketed([k1, k2, owner, start, width, kind], _RUN_ROW, buckets)
 
     return rows
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Sorted batches as arrays, cut so that rows with equal first columns stay together."""
-    held = None
-    for batch in batches:
-        arrays = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        arrays = [np.concatenate(pair) for pair in zip(held, arrays)] if held else arrays
-        if not len(arrays[0]):
-            continue
-        cut = int(np.argmax(arrays[0] == arrays[0][-1]))
-        held = [a[cut:] for a in arrays]
-        if cut:
-            yield [a[:cut] for a in arrays]
-    if held:
-        yield held
-
-
 def _later(keys: list[np.ndarray], ids: np.ndarray, start: np.ndarray) -> np.ndarray:
     """In sorted rows, which lie behind the first place of their key."""
     if not len(ids):
@@ -182,26 +193,24 @@ def _later(keys: list[np.ndarray], ids: np.ndarray, start: np.ndarray) -> np.nda
 
 
 def _compare_runs(length: int):
-    """Sorted runs to bytes that are repeated (``open`` false) and to runs whose windows must be compared."""
+    """One bucket of runs to bytes that are repeated (``open`` false) and to runs whose windows must be compared."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k1, k2, ids, start, size, kind in _whole_groups(batches):
-            group = np.cumsum(np.r_[0, k1[1:] != k1[:-1]])
-            new = np.r_[True, (k1[1:] != k1[:-1]) | (k2[1:] != k2[:-1])]
-            several = (np.bincount(group, new) > 1) | (np.bincount(group, kind == _KNOWN) > 0)
-            run = kind <= _KNOWN
-            later = np.zeros(len(k1), bool)
-            later[run] = _later([k1[run], k2[run]], ids[run], start[run])
-            open_ = run & ~later & several[group]
-            size = np.where(later, size + length - 1, size)
-            out = open_ | later | (kind == _COVERED)
-            yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (ids, start, size.astype(np.int32), open_)],
-                                             names=["id", "start", "size", "open"])
+    def compare(table: pa.Table) -> pa.Table:
+        gram, content, ids, start, size, kind = _sorted_rows(table, _RUN_ROW)
+        group = np.cumsum(np.r_[0, gram[1:] != gram[:-1]])
+        new = np.r_[True, (gram[1:] != gram[:-1]) | (content[1:] != content[:-1])]
+        several = (np.bincount(group, new) > 1) | (np.bincount(group, kind == _KNOWN) > 0)
+        run = kind <= _KNOWN
+        later = np.zeros(len(gram), bool)
+        later[run] = _later([gram[run], content[run]], ids[run], start[run])
+        open_ = run & ~later & several[group]
+        out = open_ | later | (kind == _COVERED)
+        return pa.table({"id": ids[out], "start": start[out], "size": np.where(later, size + length - 1, size)[out].astype(np.int32), "open": open_[out]})
 
-    return rows
+    return compare
 
 
-def _windows(length: int):
+def _windows(length: int, buckets: int):
     """Batches of (id, packed text, runs) to single windows and to repeated bytes (``size`` over 0)."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,42 +232,41 @@ def _windows(length: int):
                     digests.extend(xxhash.xxh3_128_digest(view[a : a + length]) for a in at.tolist())
             none = np.zeros(0, np.int64)
             text, start = (np.concatenate(x) for x in zip(*parts)) if parts else (none, none)
-            hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            hashes = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
             again = _repeats([hashes[:, 0]]) if len(text) else np.zeros(0, bool)
             spans = [_merged(text[again], start[again], start[again] + length)]
             spans += [_merged(*(np.concatenate(x) for x in zip(*covered)))] if covered else []
             c_text, c_start, c_end = (np.concatenate(x) for x in zip(*spans))
             alone = ~again
             owner = ids.to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([hashes[alone, 0], _spread(c_text, c_start).view(np.int64)])),
-                 pa.array(np.concatenate([hashes[alone, 1].astype(np.int32), np.zeros(len(c_text), np.int32)])),
-                 pa.array(owner[np.concatenate([text[alone], c_text]).astype(np.int64)]),
-                 pa.array(np.concatenate([start[alone], c_start]).astype(np.int32)),
-                 pa.array(np.concatenate([np.zeros(alone.sum(), np.int64), c_end - c_start]).astype(np.int32))],
-                names=["k1", "k2", "id", "start", "size"])
+            yield _bucketed(
+                [np.concatenate([hashes[alone, 0], _spread(c_text, c_start)]),
+                 np.concatenate([hashes[alone, 1] & ~_HIGH, np.zeros(len(c_text), np.uint64)]),
+                 owner[np.concatenate([text[alone], c_text]).astype(np.int64)],
+                 np.concatenate([start[alone], c_start]),
+                 np.concatenate([np.zeros(alone.sum(), np.int64), c_end - c_start])], _WINDOW_ROW, buckets)
 
     return rows
 
 
 def _compare_windows(length: int):
-    """Sorted windows and spans to repeated bytes."""
+    """One bucket of windows and spans to repeated bytes."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k1, k2, ids, start, size in _whole_groups(batches):
-            out = size > 0
-            window = ~out
-            out[window] = _later([k1[window], k2[window]], ids[window], start[window])
-            size = np.where(size > 0, size, length)[out].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[out]), pa.array(start[out]), pa.array(size)], names=["id", "start", "size"])
+    def compare(table: pa.Table) -> pa.Table:
+        k1, k2, ids, start, size = _sorted_rows(table, _WINDOW_ROW)
+        out = size > 0
+        window = ~out
+        out[window] = _later([k1[window], k2[window]], ids[window], start[window])
+        return pa.table({"id": ids[out], "start": start[out], "size": np.where(size > 0, size, length)[out].astype(np.int32)})
 
-    return rows
+    return compare
 
 
 @F.arrow_udf(T.BinaryType())
-def _packed(texts: pa.Array) -> pa.Array:
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return pa.array((pack(t) for t in text_bytes(texts)), pa.binary())
+def packed_text(texts: pa.Array) -> pa.Array:
+    """Compressed texts, for shuffles."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array((pack(t) if v.is_valid else None for t, v in zip(text_bytes(texts), texts)), pa.binary())
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -271,13 +279,14 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
     texts = prepared(documents).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    runs = texts.mapInArrow(_runs(length), _RUNS).repartition("k1").sortWithinPartitions("k1", "k2", "id", "start")
-    found = runs.mapInArrow(_compare_runs(length), "id bigint, start int, size int, open boolean")
+    buckets = BUCKETS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = texts.mapInArrow(_runs(length, buckets), _BUCKETS)
+    found = runs.groupBy("bucket").applyInArrow(_compare_runs(length), "id bigint, start int, size int, open boolean")
     wanted = found.groupBy("id").agg(F.collect_list(F.struct("start", "size", "open")).alias("runs"))
-    packed = texts.where(F.octet_length("text") >= length).select("id", _packed("text").alias("packed"))
+    packed = texts.select("id", packed_text("text").alias("packed"))
     joined = packed.join(wanted.hint("shuffle_hash"), "id").select("id", "packed", "runs")
-    windows = joined.mapInArrow(_windows(length), _WINDOWS).repartition("k1").sortWithinPartitions("k1", "k2", "id", "start")
-    spans = windows.mapInArrow(_compare_windows(length), "id bigint, start int, size int")
+    windows = joined.mapInArrow(_windows(length, buckets), _BUCKETS)
+    spans = windows.groupBy("bucket").applyInArrow(_compare_windows(length), "id bigint, start int, size int")
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
 
@@ -294,10 +303,9 @@ def _cut(text: bytes, spans: pa.Scalar) -> tuple[int, int, bytes]:
     return int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-def _with_spans(documents: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    found = repeated_passages(documents, id_col, text_col, length).select(F.col("id").alias("spans_of"), F.col("spans").alias("gone_spans"))
-    same = documents[id_col].cast("bigint") == F.col("spans_of")
-    return documents.join(found.hint("shuffle_hash"), same, "left").drop("spans_of")
+def _unpacked(packed: pa.Array) -> Iterator[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(p.as_py()) if p.is_valid else b"" for p in packed)
 
 
 def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -309,24 +317,30 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     """
 
     @F.arrow_udf("string")
-    def apply(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = (_cut(t, s)[2].decode("utf-8", "ignore") if v.is_valid else None for t, s, v in zip(text_bytes(texts), spans, texts))
+    def apply(packed: pa.Array, spans: pa.Array) -> pa.Array:
+        kept = (_cut(t, s)[2].decode("utf-8", "ignore") if p.is_valid else None for t, s, p in zip(_unpacked(packed), spans, packed))
         return pa.array(kept, pa.string())
 
-    out = _with_spans(documents, id_col, text_col, length)
-    return out.withColumn(text_col, apply(text_col, "gone_spans")).select(*documents.columns)
+    found = repeated_passages(documents, id_col, text_col, length).select(F.col("id").alias("spans_of"), "spans")
+    source = documents.select(F.struct(*[F.col(c) for c in documents.columns if c != text_col]).alias("other"),
+                              F.col(id_col).cast("bigint").alias("id"), packed_text(text_col).alias("packed"))
+    out = source.join(found.hint("shuffle_hash"), source["id"] == F.col("spans_of"), "left").select("other", apply("packed", "spans").alias("kept"))
+    return out.select(*[F.col("kept").alias(c) if c == text_col else F.col("other")[c].alias(c) for c in documents.columns])
 
 
 def passage_report(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and runs of bytes removed from every document, with a digest of the bytes that stay."""
 
     @F.arrow_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
-    def report(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [(len(t), *_cut(t, s)) for t, s in zip(text_bytes(texts), spans)]
+    def report(packed: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = [(len(t), *_cut(t, s)) for t, s in zip(_unpacked(packed), spans)]
         n, removed, runs, kept = zip(*rows) if rows else ((), (), (), ())
         digests = [hashlib.sha256(k).hexdigest() for k in kept]
         return pa.StructArray.from_arrays([*(pa.array(x, pa.int64()) for x in (n, removed, runs)), pa.array(digests, pa.string())],
                                           names=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    out = _with_spans(read_documents(spark, root).select("doc_id", "text"), "doc_id", "text", LENGTH)
-    return out.select("doc_id", report("text", "gone_spans").alias("r")).select("doc_id", "r.*")
+    documents = read_documents(spark, root)
+    # The same texts as in the search, so that their shuffle is used again.
+    source = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text")).where("id is not null").select("id", packed_text("text").alias("packed"))
+    out = source.join(repeated_passages(documents).hint("shuffle_hash"), "id", "left")
+    return out.select(F.col("id").alias("doc_id"), report("packed", "spans").alias("r")).select("doc_id", "r.*")
