@@ -52,7 +52,7 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Memo(dict):
     """Results of a function by argument, for words that recur; starts anew when it holds ``limit`` of them."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 1_000_000):
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):

@@ -24,6 +24,7 @@ MIN_COSINE = 0.95
 WINDOW = 2048
 MAX_MISSED = 1e-5
 _SIGNS = 63  # bits of a code
+_ROUGH = 1e-4  # more than single precision can err
 
 
 def passes_needed(vectors: int, min_cosine: float, window: int, max_missed: float) -> int:
@@ -71,6 +72,12 @@ def _ranked(codes: DataFrame) -> DataFrame:
         "id", F.col("at.place").alias("places"))
 
 
+def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The products of many pairs of unit vectors, some at a time."""
+    parts = [np.einsum("ij,ij->i", units[a[i : i + 8192]], units[b[i : i + 8192]]) for i in range(0, len(a), 8192)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 def _compare(min_cosine: float, window: int):
     """One block of a pass to links: counts by vector, and pairs that connect the block's groups.
 
@@ -86,17 +93,18 @@ def _compare(min_cosine: float, window: int):
         widths = np.diff(vectors.offsets.to_numpy())
         padded = np.zeros((len(ids), max(widths)))
         padded[np.arange(max(widths)) < widths[:, None]] = np.array(vectors.flatten())
+        rough = padded.astype(np.float32)
         rank, links, root = places[:, number], np.zeros(len(ids), np.int64), np.arange(len(ids))
         own = int(np.count_nonzero(rank < (block + 1) * window))
         step = 256
         for begin in range(0, own, step):
             end = min(begin + step, own)
             until = min(len(ids), end + window)
-            near = padded[begin:end] @ padded[begin:until].T >= min_cosine
-            a, b = np.nonzero(near)
+            # Single precision rules out all but the pairs near or over the threshold; double precision decides.
+            a, b = np.nonzero(rough[begin:end] @ rough[begin:until].T >= min_cosine - _ROUGH)
             a, b = a + begin, b + begin
             close = (b > a) & (rank[b] - rank[a] <= window) & (widths[a] == widths[b])
-            a, b = a[close], b[close]
+            a, b = (x[_cosines(padded, a[close], b[close]) >= min_cosine] for x in (a[close], b[close]))
             if not len(a):
                 continue
             root[b] = np.minimum(root[b], a)  # any linked vector before it

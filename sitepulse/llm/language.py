@@ -79,26 +79,26 @@ class Recogniser:
         marked = f" {word} " if size > 1 else word
         return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
-    def _log_frequencies(self, counts: dict[str, Counter]) -> dict[str, np.ndarray]:
+    def _log_frequencies(self, counts: dict[str, Counter]) -> dict[str, tuple[float, ...]]:
         everything = set().union(*counts.values()) if counts else set()
         totals = {lang: sum(c.values()) + _SMOOTHING * (len(everything) + 1) for lang, c in counts.items()}
-        return {x: np.array([math.log((counts[lang][x] + _SMOOTHING) / totals[lang]) for lang in self.languages]) for x in everything}
+        return {x: tuple(math.log((counts[lang][x] + _SMOOTHING) / totals[lang]) for lang in self.languages) for x in everything}
 
-    def word_scores(self, word: str) -> np.ndarray:
+    def word_scores(self, word: str) -> tuple[float, ...]:
         """One log score a language: by the word if it is known, else by its longest n-grams of which any is."""
         if (own := self.known.get(word)) is not None:
             return own
         for size, known in self.grams:
             found = [known[gram] for gram in self._split(word, size) if gram in known]
             if found:
-                return np.sum(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(map(sum, zip(*found)))
+        return (0.0,) * len(self.languages)
 
     def _place(self, token: str) -> None:
         place = self.places[token] = len(self.places)
         words = _WORD.findall(token.lower())
-        self.scores[place, :-1] = sum((self.word_scores(w) for w in words), np.zeros(len(self.languages)))
-        self.scores[place, -1] = len(words)
+        if words:
+            self.scores[place] = *map(sum, zip(*map(self.word_scores, words))), len(words)
 
     def recognise(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability among the known ones."""
