@@ -1,63 +1,73 @@
-"""Flatten JSON documents into (path, value) rows, entirely inside the JVM.
+"""Flatten JSON documents into (path, value) rows, one document at a time on the executors.
 
 Nested objects join their keys with ``_`` (dots, spaces and hyphens in keys
 become ``_``); a list yields its path with the list as compact JSON text and,
 when its first element is an object, that object is flattened under the same
-path.  Each node carries its VARIANT (for the JSON type) and its raw text (so
-values keep their written form, such as ``10.0``).  The walk is a recursive CTE: each step expands one level of every
-document in parallel, so work is spread over all rows and no document is
-ever handled by the driver.
+path.  Values keep their written form, such as ``10.0``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_WALK = """
-WITH RECURSIVE node(doc_id, path, orig, v, raw, depth) AS (
-  SELECT doc_id, '', CAST(array() AS array<string>), try_parse_json(doc), doc, 0
-  FROM {docs} WHERE try_parse_json(doc) IS NOT NULL
-  UNION ALL
-  SELECT doc_id, c.path, c.orig, c.v, c.raw, depth + 1 FROM (
-    SELECT doc_id, depth, explode(
-      CASE
-        WHEN vm IS NOT NULL THEN
-          transform(map_entries(vm), e -> named_struct(
-            'path', CASE WHEN path = '' THEN translate(e.key, '. -', '___')
-                         ELSE concat(path, '_', translate(e.key, '. -', '___')) END,
-            'orig', concat(orig, array(e.key)),
-            'v', e.value,
-            'raw', try_element_at(from_json(raw, 'map<string,string>'), e.key)))
-        WHEN try_variant_get(first_item, '$', 'map<string,variant>') IS NOT NULL THEN
-          array(named_struct('path', path, 'orig', concat(orig, array('')), 'v', first_item,
-                             'raw', try_element_at(from_json(raw, 'array<string>'), 1)))
-      END) AS c
-    FROM (SELECT *, try_variant_get(v, '$', 'map<string,variant>') AS vm, try_variant_get(v, '$[0]', 'variant') AS first_item
-          FROM node WHERE depth < __MAX_DEPTH__) level) expanded
-)
-SELECT doc_id, path, orig,
-       CASE WHEN is_variant_null(v) THEN CAST(NULL AS STRING)
-            WHEN depth = 0 THEN try_element_at(from_json(concat('{{"d":', raw, '}}'), 'map<string,string>'), 'd')
-            ELSE raw END AS value
-FROM node
-WHERE try_variant_get(v, '$', 'map<string,variant>') IS NULL
-  AND (depth > 0 OR try_variant_get(v, '$', 'array<variant>') IS NOT NULL)
-"""
+from sitepulse.functions.jsontext import Number, compact, parse, scalar
+from sitepulse.streaming.runner import ship_package
 
-# Deepest nesting followed; vendor documents are far shallower.
-MAX_DEPTH = 32
+_NAMES = str.maketrans(". -", "___")
 
 
-def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, json_col: str) -> DataFrame:
-    """``(id, path, value)`` for every leaf and list of every JSON text in ``docs``.
+def flat_fields(text: str) -> dict[str, str | None]:
+    """Path to value for every leaf and list of one JSON text; nothing if it is invalid or a single value.
 
-    Invalid or missing JSON gives nothing.  When two keys map to the same
-    path, the greatest original key path wins.
+    When two keys map to the same path, the greatest original key path wins.
     """
-    src = docs.select(F.col(id_col).alias("doc_id"), F.col(json_col).alias("doc"))
-    leaves = spark.sql(_WALK.replace("__MAX_DEPTH__", str(MAX_DEPTH)), docs=src)
-    return leaves.groupBy("doc_id", "path").agg(F.max_by("value", "orig").alias("value")).withColumnRenamed("doc_id", id_col)
+    try:
+        root = parse(text)
+    except ValueError:
+        return {}
+    if not isinstance(root, dict | list):
+        return {}
+    found: dict[str, tuple[tuple[str, ...], str | None]] = {}
+    open_nodes: list[tuple[str, tuple[str, ...], object]] = [("", (), root)]
+    while open_nodes:
+        path, keys, node = open_nodes.pop()
+        if isinstance(node, dict):
+            for key, value in node.items():
+                name = key.translate(_NAMES)
+                open_nodes.append((f"{path}_{name}" if keys and path else name, (*keys, key), value))
+            continue
+        if isinstance(node, list):
+            value = compact(node)
+            if node and isinstance(node[0], dict):
+                open_nodes.append((path, (*keys, ""), node[0]))
+        else:
+            value = None if node is None else str(node) if isinstance(node, str | Number) else scalar(node)
+        if path not in found or keys > found[path][0]:
+            found[path] = (keys, value)
+    return {path: value for path, (_, value) in found.items()}
+
+
+def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, json_col: str) -> DataFrame:
+    """``(id, path, value)`` for every leaf and list of every JSON text in ``docs``, one row a document."""
+    ship_package(spark)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, paths, values = [], [], []
+            for n, text in enumerate(batch.column(1)):
+                fields = flat_fields(text.as_py()) if text.is_valid else {}
+                owners += [n] * len(fields)
+                paths += fields.keys()
+                values += fields.values()
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int32())), pa.array(paths, pa.string()), pa.array(values, pa.string())],
+                                             names=[id_col, "path", "value"])
+
+    source = docs.select(F.col(id_col), F.col(json_col))
+    return source.mapInArrow(rows, f"{id_col} {source.schema[id_col].dataType.simpleString()}, path string, value string")
 
 
 def column_name(path_col: str = "path", prefix: str = "raw_data_", limit: int = 63) -> F.Column:

@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions.jsonpath import is_array, is_number, is_object, is_string
+from sitepulse.functions.jsontext import without_keys
 from sitepulse.operators.latest import newest_row
 from sitepulse.plans.common import overlapping
 from sitepulse.plans.water import valid_zone
 from sitepulse.scope import DEFAULT_SCOPE, Scope
+from sitepulse.streaming.runner import ship_package
 from sitepulse.sources.tables import Tables
 
 # Integration blocks a site may configure, in the order they are listed.
@@ -157,28 +159,16 @@ def site_integrations(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("name", "integration", devices.cast("int").alias("devices"))
 
 
-def strip_keys(v: Column, keys: list[str], depth: int = 4) -> Column:
-    """``v`` without object keys named in ``keys``, down to ``depth`` levels."""
-    if depth == 0:
-        return v
-    entries = F.map_entries(_g(v, "$", "map<string,variant>"))
-    kept = F.filter(entries, lambda e: ~e["key"].isin(keys))
-    rebuilt_obj = F.to_variant_object(
-        F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"].alias("key"), strip_keys(e["value"], keys, depth - 1).alias("value"))))
-    )
-    rebuilt_arr = F.to_variant_object(F.transform(_g(v, "$", "array<variant>"), lambda x: strip_keys(x, keys, depth - 1)))
-    return F.when(is_object(v), rebuilt_obj).when(is_array(v), rebuilt_arr).otherwise(v)
-
-
 def site_configs(spark: SparkSession, root: str) -> DataFrame:
     """Integration settings per known site, as compact JSON with credentials removed."""
+    ship_package(spark)
     t = Tables(spark, root)
     rows = _integration_rows(valid_latest_sites(t)).join(
         t.sites.withColumnRenamed("site", "name"), "name"
     )
     return rows.select(
         "location_id", "name", "integration", F.lit(True).alias("enabled"),
-        F.to_json(strip_keys(F.col("cfg"), CREDENTIAL_KEYS)).alias("config"),
+        without_keys(F.to_json("cfg"), CREDENTIAL_KEYS).alias("config"),
     )
 
 

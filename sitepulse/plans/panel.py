@@ -92,6 +92,32 @@ def panel_battery_soc(spark: SparkSession, root: str, scope: Scope = ALL) -> Dat
     )
 
 
+def outages(readings: DataFrame) -> DataFrame:
+    """Unbroken series of grid-down readings of each panel, with the next grid-up reading as their end.
+
+    Readings in any other grid state are ignored.  Of several readings at one
+    time the one with the greatest id counts.
+    """
+    state = F.upper("dsm_grid_state")
+    known = readings.where(state.isin("DSM_GRID_DOWN", "DSM_GRID_UP")).groupBy("panel_serial", "timestamp").agg(
+        F.max_by(F.struct((state == "DSM_GRID_DOWN").alias("down"), "location_id"), "id").alias("r"))
+    in_order = Window.partitionBy("panel_serial").orderBy("timestamp")
+    ups_before = F.count(F.when(~F.col("r.down"), 1)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # Readings up to and including an up reading belong together.
+    series = known.withColumn("series", ups_before).groupBy("panel_serial", "series").agg(
+        F.min(F.when(F.col("r.down"), F.col("timestamp"))).alias("began_at"),
+        F.max(F.when(~F.col("r.down"), F.col("timestamp"))).alias("ended_at"),
+        F.min_by("r.location_id", "timestamp").alias("location_id"),
+        F.count(F.when(F.col("r.down"), 1)).alias("readings"))
+    minutes = (F.unix_micros("ended_at") - F.unix_micros("began_at")) / 60e6
+    return series.where("began_at is not null").select("panel_serial", "began_at", "location_id", "ended_at", minutes.alias("minutes"), "readings")
+
+
+def power_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid outage that a panel saw: when it began and ended, and how long it took."""
+    return outages(Tables(spark, root).panel_readings.select("id", "panel_serial", "location_id", "timestamp", "dsm_grid_state"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _P = """(SELECT p.*, coalesce(n.panel_name, p.panel_serial) AS label, timezone('UTC', p."timestamp") AS ts

@@ -415,15 +415,6 @@ SELECT coalesce(sum(v) / 1000.0, 0.0) AS {alias}, coalesce(max(capacity_kw * {he
 CURRENT_PRODUCTION_SQL = _current_sql("power_produced", "production_kw", "1.0")
 CURRENT_CONSUMPTION_SQL = _current_sql("power_consumed", "consumption_kw", "1.15")
 
-NET_POWER_SQL = """
-WITH p AS (SELECT *, date_trunc('minute', timezone('UTC', "timestamp")) AS m FROM power_readings),
-     last_minute AS (SELECT location_id, max(m) AS m FROM p GROUP BY 1)
-SELECT l.name || ' (' || p.source || ')' AS name,
-       (sum(coalesce(p.power_produced, 0)) - sum(coalesce(p.power_consumed, 0))) / 1000.0 AS net_kw
-FROM p JOIN last_minute USING (location_id, m) JOIN locations l ON l.id = p.location_id
-WHERE p.power_produced IS NOT NULL OR p.power_consumed IS NOT NULL
-GROUP BY 1"""
-
 PRODUCTION_BANDS_SQL = """
 WITH p AS (SELECT *, date_trunc('minute', timezone('UTC', "timestamp")) AS m FROM power_readings),
      last_minute AS (SELECT location_id, source, max(m) AS m FROM p GROUP BY 1, 2),
@@ -439,46 +430,6 @@ SELECT name, production_kw, percent,
 FROM x"""
 
 
-def _today_sql(measure: str) -> str:
-    return f"""
-WITH b AS (SELECT TIMESTAMPTZ '2026-04-04 18:00:00+00' AS as_of,
-                  timezone('America/New_York', date_trunc('day', timezone('America/New_York', TIMESTAMPTZ '2026-04-04 18:00:00+00'))) AS d0,
-                  timezone('America/New_York', date_trunc('day', timezone('America/New_York', TIMESTAMPTZ '2026-04-04 18:00:00+00')) + INTERVAL 1 DAY) AS d1),
-     pts AS (SELECT p.location_id, date_trunc('minute', timezone('UTC', p."timestamp")) AS t,
-                    sum(coalesce(p.{measure}, 0)) AS w
-             FROM power_readings p JOIN locations l ON l.id = p.location_id CROSS JOIN b
-             WHERE p.source = 'tesla' AND p."timestamp" >= b.d0 AND p."timestamp" < b.d1 AND p."timestamp" <= b.as_of
-             GROUP BY 1, 2),
-     seg AS (SELECT t, w, lead(t) OVER (PARTITION BY location_id ORDER BY t) AS t2,
-                    lead(w) OVER (PARTITION BY location_id ORDER BY t) AS w2 FROM pts)
-SELECT coalesce(sum(CASE WHEN t2 IS NULL
-                         THEN (epoch_us(timezone('UTC', least(b.as_of, b.d1))) - epoch_us(t)) / 1e6 * w
-                         ELSE (epoch_us(t2) - epoch_us(t)) / 1e6 * (w + w2) / 2 END) / 3.6e6, 0.0) AS kwh
-FROM seg CROSS JOIN b"""
-
-
-EXPORTED_TODAY_SQL = f"SELECT kwh AS exported_kwh, 80.0 AS max_kwh FROM ({_today_sql('power_exported')})"
-
-
-def _current_asof_sql(measure: str, headroom: str) -> str:
-    return f"""
-SELECT coalesce(sum(v) / 1000.0, 0.0) AS kw, coalesce(max(capacity_kw * {headroom}), 20.0) AS mx FROM (
-  SELECT p.{measure} AS v, l.capacity_kw
-  FROM power_readings p JOIN locations l ON l.id = p.location_id
-  WHERE p."timestamp" <= TIMESTAMPTZ '2026-04-04 18:00:00+00' AND p.{measure} IS NOT NULL
-    AND date_trunc('minute', timezone('UTC', p."timestamp")) = (
-      SELECT max(date_trunc('minute', timezone('UTC', q."timestamp"))) FROM power_readings q
-      WHERE q.location_id = p.location_id AND q.source = p.source AND q."timestamp" <= TIMESTAMPTZ '2026-04-04 18:00:00+00'))"""
-
-
-ENERGY_OVERVIEW_SQL = f"""
-SELECT pr.kw AS production_kw, co.kw AS consumption_kw, im.kwh AS imported_kwh, ex.kwh AS exported_kwh,
-       greatest(pr.mx, co.mx) AS max_kw
-FROM ({_current_asof_sql('power_produced', '1.0')}) pr,
-     ({_current_asof_sql('power_consumed', '1.15')}) co,
-     ({_today_sql('power_imported')}) im,
-     ({_today_sql('power_exported')}) ex"""
-
 SITE_DAILY_ENERGY_SQL = """
 WITH pts AS (
   SELECT location_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,

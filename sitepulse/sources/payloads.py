@@ -61,20 +61,20 @@ def parsed(p: DataFrame) -> DataFrame:
     return p.withColumn("v", F.try_parse_json(F.col("body")))
 
 
-def _empty_container(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return s.isin("OBJECT<>", "ARRAY<VOID>") & (F.to_json(v).isin("{}", "[]"))
+def _blank(body: Column) -> Column:
+    """Nothing but white space."""
+    return F.btrim(body, F.lit(" \t\n\x0b\x0c\r")) == ""
 
 
 def rejection_reason(body: str = "body", ok: str = "ok", v: str = "v") -> Column:
     """First reason that applies, else null: failed call, empty body, invalid JSON,
-    JSON null / empty object / empty array."""
+    JSON null / empty object.  An empty array is an answer without items."""
     body, ok, v = F.col(body), F.col(ok), F.col(v)
     return (
         F.when(~ok, F.lit(CALL_FAILED))
-        .when(body.isNull() | (F.trim(body) == ""), F.lit(EMPTY_BODY))
+        .when(body.isNull() | _blank(body), F.lit(EMPTY_BODY))
         .when(v.isNull(), F.lit(INVALID_JSON))
-        .when(F.is_variant_null(v) | _empty_container(v), F.lit(NULL_BODY))
+        .when(F.is_variant_null(v) | (F.schema_of_variant(v) == "OBJECT<>"), F.lit(NULL_BODY))
     )
 
 
@@ -88,7 +88,7 @@ def is_failed_call(body: str = "body", ok: str = "ok", v: str = "v") -> Column:
     return (
         ~ok
         | body.isNull()
-        | (F.trim(body) == "")
+        | _blank(body)
         | v.isNull()
         | F.coalesce(F.is_variant_null(v), F.lit(False))
         | empty_obj

@@ -125,7 +125,8 @@ def test_local_day_bounds_across_dst():
 
 
 def test_config_blocks_lose_credentials_at_any_depth(spark):
-    from sitepulse.plans.config import CREDENTIAL_KEYS, strip_keys
+    from sitepulse.functions.jsontext import without_keys
+    from sitepulse.plans.config import CREDENTIAL_KEYS
 
     # Made-up configuration block with fake credentials at several depths.
     block = {
@@ -134,7 +135,7 @@ def test_config_blocks_lose_credentials_at_any_depth(spark):
         "nested": {"api_key": "k", "z": 1, "a": [1, 2]},
     }
     df = spark.createDataFrame([(json.dumps(block),)], "doc string")
-    got = df.select(F.to_json(strip_keys(F.try_parse_json("doc"), CREDENTIAL_KEYS)).alias("j")).first()["j"]
+    got = df.select(without_keys(F.to_json(F.try_parse_json("doc")), CREDENTIAL_KEYS).alias("j")).first()["j"]
     assert json.loads(got) == {
         "host": "10.0.0.2",
         "gateways": [{"serial": "1", "auth": {"user": "u"}}, {"serial": "2"}],
