@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.llm.common import prepared, stored
 from sitepulse.llm.components import connected_components
@@ -38,6 +39,22 @@ def passes_needed(vectors: int, min_cosine: float, window: int, max_missed: floa
     return max(1, math.ceil(math.log(max_missed) / math.log1p(-together))) if together < 1 else 1
 
 
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def unit_vector(vectors: pa.Array) -> pa.Array:
+    """Each vector scaled to length 1, or null where it has no direction."""
+    out = []
+    for vector in vectors:
+        unit = None
+        if vector.is_valid and len(vector.values) and not vector.values.null_count:
+            values = vector.values.to_numpy()
+            largest = np.abs(values).max()
+            if 0 < largest < np.inf:
+                unit = values / largest
+                unit /= np.sqrt(unit @ unit)
+        out.append(unit)
+    return pa.array(out, pa.list_(pa.float64()))
+
+
 def _codes(passes: int):
     """Batches of (id, embedding) to one row a pass with its code."""
 
@@ -130,12 +147,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     components, and vectors of different length, link with nothing.
     """
     rows = prepared(vectors).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    largest = F.array_max(F.transform("v", F.abs))
-    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (largest > 0), F.lit(False))
-    scaled = F.transform("v", lambda x: x / largest)
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    sound_rows = rows.where(sound & F.col("id").isNotNull()).withColumn("scaled", scaled).select(
-        "id", F.transform("scaled", lambda x: x / length).alias("unit"))
+    units = stored(rows.select("id", unit_vector("v").alias("unit")))
+    sound = F.col("unit").isNotNull() & F.col("id").isNotNull()
+    sound_rows = units.where(sound)
     distinct = stored(sound_rows.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("size")))
     passes = passes_needed(distinct.count(), min_cosine, window, max_missed)
     ranked = distinct.join(_ranked(distinct.select("id", "unit").mapInArrow(_codes(passes), "pass int, code bigint, id bigint")), "id")
@@ -148,7 +162,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     groups = distinct.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "unit", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"), F.coalesce("root", "id").alias("component_id"))
     linked = sound_rows.join(groups, "unit").select("id", "n_links", "component_id")
-    alone = rows.where(~sound | F.col("id").isNull()).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
+    alone = units.where(~sound).select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
     return linked.union(alone)
 
 

@@ -72,7 +72,7 @@ class Recogniser:
     def _forget(self) -> None:
         #: The scores of words met so far: their place, and per place one score a language and whether it has letters.
         self.places: dict[str, int] = {}
-        self.scores = np.zeros((8 * _BLOCK, len(self.languages) + 1))
+        self.scores = np.zeros((20 * _BLOCK, len(self.languages) + 1))
 
     @staticmethod
     def _split(word: str, size: int) -> list[str]:

@@ -1,7 +1,8 @@
 """Piece vocabularies: varied merge segmentations that decode to the same text, and token counts by best score.
 
-No piece holds a space behind another character, so a text is segmented in
-parts that begin with their spaces, and recurring parts are remembered.
+No piece holds letters next to other characters, or a space behind another
+character, so a text is segmented in runs of either kind with the spaces
+before them, and recurring parts are remembered.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ DROPOUT, SEED = 0.1, 1
 VARIANTS = 4
 SPACE = "▁"  # how pieces write a space
 UNKNOWN_PENALTY = 10.0
-_PART = re.compile(r" +[^ ]*|[^ ]+")
+# Superscript digits count as word characters, but stand with punctuation in pieces.
+_PART = re.compile(r" *[^\W\d_¹²³]+| *(?:[^\w ]|[\d_¹²³])+| +")
 
 
 class Pieces:
@@ -40,8 +42,8 @@ class Pieces:
         self.byte_ids = {value[0]: i for i, value in self.bytes.items()}
         self.ids = {model.id_to_piece(i).replace(SPACE, " "): i for i in numbers if i not in special}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
-        if any(" " in piece.lstrip(" ") for piece in self.ids):
-            raise ValueError("a piece holds a space behind another character")
+        if any(_PART.match(piece).end() < len(piece) for piece in self.ids):
+            raise ValueError("a piece crosses the parts that texts are segmented in")
         self.texts = {i: piece.encode() for piece, i in self.ids.items()} | self.bytes
 
     def parts(self, text: str) -> list[str]:
