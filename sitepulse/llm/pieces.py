@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
@@ -64,7 +67,7 @@ class Merger:
 
     def __init__(self, pieces: Pieces, dropout: float, seed: int):
         self.pieces, self.seed, self.limit = pieces, seed, int(dropout * 2**64)
-        self.known = Memo(lambda key: self.segment(*key))
+        self.known = Memo(lambda key: array("i", self.segment(*key)).tobytes())
 
     def segment(self, part: str, variant: int) -> list[int]:
         key = xxhash.xxh3_64_intdigest(part.encode(), self.seed * 65_537 + variant)
@@ -93,11 +96,12 @@ class Merger:
             at = ends[at]
         return ids
 
+    def encode_bytes(self, text: str, variant: int = 0) -> bytes:
+        """The piece ids of a text as 32-bit numbers."""
+        return b"".join(map(self.known.__getitem__, zip(self.pieces.parts(text), repeat(variant))))
+
     def encode(self, text: str, variant: int = 0) -> list[int]:
-        known, ids = self.known, []
-        for part in self.pieces.parts(text):
-            ids += known[part, variant]
-        return ids
+        return np.frombuffer(self.encode_bytes(text, variant), np.int32).tolist()
 
 
 class Counter:
@@ -158,7 +162,9 @@ def encoded_column(spark: SparkSession, text: Column, key: Column, model_file: b
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
         merger = _merger(shared.value, dropout, seed)
-        return pa.array((merger.encode(t.as_py(), v.as_py()) if t.is_valid else None for t, v in zip(texts, variants)), pa.list_(pa.int32()))
+        ids = [merger.encode_bytes(t.as_py() or "", v.as_py()) for t, v in zip(texts, variants)]
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=texts.is_null())
 
     return encode(text, F.pmod(F.xxhash64(key), F.lit(VARIANTS)))
 
@@ -170,7 +176,7 @@ def decoded_column(spark: SparkSession, ids: Column, model_file: bytes) -> Colum
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         pieces = _merger(shared.value, 0.0, 0).pieces
-        return pa.array((pieces.decode(i.as_py()) if i.is_valid else None for i in lists), pa.string())
+        return pa.array((pieces.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in lists), pa.string())
 
     return decode(ids)
 
