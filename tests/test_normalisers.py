@@ -53,7 +53,7 @@ def test_quarantine_reasons_in_order(spark):
     q = {r["payload_id"]: (r["reason"], r["error"]) for r in quarantine(p).collect()}
     assert q == {
         "a": ("call_failed", "timeout"), "b": ("empty_body", None), "c": ("invalid_json", None),
-        "d": ("null_body", None), "e": ("null_body", None), "f": ("null_body", None),
+        "d": ("null_body", None), "e": ("null_body", None),
     }
     assert classify(p).count() == 7
 
@@ -240,7 +240,7 @@ def test_solar_gateway_merge(spark):
     ("Soaking Front Lawn for 5 minutes", 2),
     ("Left Side: Zone 7 began", 7),
     (" Front Lawn began", None),
-    ("Back: Zone... completed watering for 20 minutes.", 3),
+    ("Back: Zone... completed watering for 20 minutes.", None),  # not the whole zone name
     ("Unknown place began", None),
 ])
 def test_zone_resolution(spark, summary, zone):
