@@ -9,10 +9,13 @@ below ``root`` and return the rows they would append.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.jsonpath import is_array, is_number, is_object, is_string
+from sitepulse.functions.timeutil import ts_lit
 from sitepulse.sources.payloads import payloads_of
 from sitepulse.sources.tables import Tables
 
@@ -54,6 +57,7 @@ def storage_power(p: DataFrame) -> DataFrame:
         _num(r, "$.load_power").alias("power_consumed"),
         F.when(grid <= 0, F.abs(grid)).alias("power_exported"),
         F.when(grid > 0, grid).alias("power_imported"),
+        F.col("body").alias("raw_data"),
     )
     return out.where(F.col("power_produced").isNotNull() | F.col("power_consumed").isNotNull())
 
@@ -63,7 +67,7 @@ def storage_batteries(p: DataFrame, banks: DataFrame) -> DataFrame:
 
     With a non-empty ``batteries`` list, one row per item (index from the item
     when it reads as an integer, else its position); power > 0 is charging,
-    < 0 discharging.  Without the list, one aggregate row at index 0 when
+    < 0 discharging, and the idle direction stays null.  Without the list, one aggregate row at index 0 when
     energy or charge is set, its power taken as charging (absolute value).
     The bank id is looked up by (energy site, index).
     """
@@ -83,8 +87,8 @@ def storage_batteries(p: DataFrame, banks: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("timestamp"),
         _num(F.col("b"), "$.percentage_charged").alias("state_of_charge"),
         _num(F.col("b"), "$.energy_left").alias("energy_charged"),
-        F.when(w > 0, w).when(w.isNotNull(), F.lit(0.0)).alias("power_charging"),
-        F.when(w < 0, -w).when(w.isNotNull(), F.lit(0.0)).alias("power_discharging"),
+        F.when(w > 0, w).alias("power_charging"),
+        F.when(w < 0, -w).alias("power_discharging"),
     )
 
     agg = base.where(F.coalesce(F.size("items"), F.lit(0)) <= 0)
@@ -98,8 +102,8 @@ def storage_batteries(p: DataFrame, banks: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("timestamp"),
         soc.alias("state_of_charge"),
         energy.alias("energy_charged"),
-        F.abs(_num(F.col("r"), "$.battery_power")).alias("power_charging"),
-        F.lit(0.0).alias("power_discharging"),
+        F.abs(_nonzero(_num(F.col("r"), "$.battery_power"))).alias("power_charging"),
+        F.lit(None).cast("double").alias("power_discharging"),
     )
     lookup = banks.select(
         F.col("energy_site_id").alias("device_id"), "battery_index", F.col("id").alias("battery_bank_id")
@@ -110,19 +114,23 @@ def storage_batteries(p: DataFrame, banks: DataFrame) -> DataFrame:
         .select(
             "payload_id", "battery_index", "location_id", "timestamp", "battery_bank_id", "state_of_charge",
             "energy_charged", "power_charging", "power_discharging",
+            F.to_json(F.struct(
+                F.col("device_id").alias("energy_site_id"),
+                F.struct(F.col("battery_index").alias("index"), F.col("state_of_charge").alias("percentage_charged")).alias("battery"),
+            )).alias("raw_data"),
         )
     )
 
 
 def ingest_storage_power(spark: SparkSession, root: str) -> DataFrame:
     """Storage-gateway live status payloads as power readings."""
-    return storage_power(payloads_of(Tables(spark, root), "tesla", "live_status"))
+    return storage_power(payloads_of(Tables(spark, root), "tesla", "live_status")).drop("raw_data")
 
 
 def ingest_storage_batteries(spark: SparkSession, root: str) -> DataFrame:
     """Storage-gateway live status payloads as battery readings."""
     t = Tables(spark, root)
-    return storage_batteries(payloads_of(t, "tesla", "live_status"), t.battery_banks)
+    return storage_batteries(payloads_of(t, "tesla", "live_status"), t.battery_banks).drop("raw_data")
 
 
 # ---------------------------------------------------------------- solar cloud
@@ -169,9 +177,8 @@ def solar_cloud(p: DataFrame) -> DataFrame:
     """Solar-cloud summaries to power readings with production, consumption and
     the last interval's imported and exported energy."""
     v = F.col("v")
-    produced = F.coalesce(
-        _nonzero(_wnow_total(_g(v, "$.production"))), _num(v, "$.current_power"), _num(v, "$.power_production")
-    )
+    reported = F.when(_g(v, "$.current_power").isNotNull(), _num(v, "$.current_power")).otherwise(_num(v, "$.power_production"))
+    produced = F.coalesce(_wnow_total(_g(v, "$.production")), reported)
     out = p.select(
         "payload_id",
         "location_id",
@@ -181,6 +188,7 @@ def solar_cloud(p: DataFrame) -> DataFrame:
         _wnow_total(_g(v, "$.consumption")).alias("power_consumed"),
         (_last_interval_wh(_g(v, "$.energy_import_telemetry"), "wh_imported") / 1000.0).alias("energy_imported_kwh"),
         (_last_interval_wh(_g(v, "$.energy_export_telemetry"), "wh_exported") / 1000.0).alias("energy_exported_kwh"),
+        F.col("body").alias("raw_data"),
     )
     measures = ["power_produced", "power_consumed", "energy_imported_kwh", "energy_exported_kwh"]
     return out.where(F.greatest(*[F.col(m).isNotNull() for m in measures]))
@@ -188,7 +196,7 @@ def solar_cloud(p: DataFrame) -> DataFrame:
 
 def ingest_solar_cloud(spark: SparkSession, root: str) -> DataFrame:
     """Solar-cloud summary payloads as power readings."""
-    return solar_cloud(payloads_of(Tables(spark, root), "enphase", "summary"))
+    return solar_cloud(payloads_of(Tables(spark, root), "enphase", "summary")).drop("raw_data")
 
 
 # ---------------------------------------------------------------- irradiance
@@ -461,7 +469,7 @@ def battery_banks_from_site_info(p: DataFrame) -> DataFrame:
         & F.coalesce(_g(g, "$.part_name", "string").contains("Powerwall"), F.lit(False)),
     )
     items = (
-        F.when(batteries.isNotNull(), F.when(is_array(batteries), _arr(batteries)).when(is_object(batteries), F.array(batteries)).otherwise(F.array().cast("array<variant>")))
+        F.when(batteries.isNotNull(), F.when(is_array(batteries), _arr(batteries)).when(is_object(batteries) & (F.schema_of_variant(batteries) != "OBJECT<>"), F.array(batteries)).otherwise(F.array().cast("array<variant>")))
         .otherwise(gateways)
     )
     base = p.select(
@@ -471,23 +479,23 @@ def battery_banks_from_site_info(p: DataFrame) -> DataFrame:
     )
     listed = base.where(F.size("items") > 0).select("*", F.posexplode("items").alias("battery_index", "b"))
     b = F.col("b")
-    share = F.floor(F.col("site_wh") / F.size("items"))
+    share = F.floor(F.col("site_wh") / F.nullif(F.col("count"), F.lit(0)))
     banks = listed.select(
         "energy_site_id", "battery_index", "location_id",
         F.coalesce(
             F.nullif(_g(b, "$.part_name", "string"), F.lit("")),
             F.nullif(_g(b, "$.serial_number", "string"), F.lit("")),
-            F.concat(F.lit("Battery "), (F.col("battery_index") + 1).cast("string")),
+            F.concat(F.lit("Battery "), F.col("battery_index").cast("string")),
         ).alias("name"),
         (F.coalesce(_nonzero(_num(b, "$.nameplate_energy")), _nonzero(share.cast("double")), F.lit(float(DEFAULT_BANK_WH))) / 1000.0).alias("capacity_kwh"),
-        _g(b, "$.serial_number", "string").alias("serial_number"),
-        _g(b, "$.part_number", "string").alias("part_number"),
+        F.nullif(_g(b, "$.serial_number", "string"), F.lit("")).alias("serial_number"),
+        F.nullif(_g(b, "$.part_number", "string"), F.lit("")).alias("part_number"),
     )
     placeholders = base.where((F.size("items") == 0) & (F.col("count") > 0)).select(
         "energy_site_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("battery_index"), "location_id",
     ).select(
         "energy_site_id", "battery_index", "location_id",
-        F.concat(F.lit("Battery "), (F.col("battery_index") + 1).cast("string")).alias("name"),
+        F.concat(F.lit("Battery "), F.col("battery_index").cast("string")).alias("name"),
         F.lit(None).cast("double").alias("capacity_kwh"),
         F.lit(None).cast("string").alias("serial_number"),
         F.lit(None).cast("string").alias("part_number"),
@@ -500,24 +508,38 @@ def discover_battery_banks(spark: SparkSession, root: str) -> DataFrame:
     from sitepulse.operators.latest import newest_row
 
     t = Tables(spark, root)
-    p = payloads_of(t, "tesla", "site_info").join(
+    landed = t.read("payloads").unionByName(t.read("site_info_payloads"))
+    p = payloads_of(t, "tesla", "site_info", landed).where(is_object(F.col("v")) & F.col("device_id").isNotNull()).join(
         t.battery_banks.select(F.col("energy_site_id").alias("device_id")), "device_id", "left_anti"
     )
     latest = newest_row(p, ["device_id"], [F.col("fetched_at").desc(), F.col("payload_id").desc()])
     return battery_banks_from_site_info(latest)
 
 
-def merge_banks(current: DataFrame, found: DataFrame) -> DataFrame:
-    """Upsert banks by (energy site, index); a missing new value keeps the known one."""
+def merge_banks(current: DataFrame, found: DataFrame, now: dt.datetime) -> DataFrame:
+    """The bank table with ``found`` merged in by (energy site, index).
+
+    A missing new value keeps the known one.  Known banks keep their id and
+    creation time; new ones are numbered after the greatest id, in the order of
+    their keys.  ``updated_at`` changes only with the other values, so merging
+    the same banks again changes nothing.
+    """
     keys = ["energy_site_id", "battery_index"]
     cols = [c for c in BANK_COLUMNS if c not in keys]
+    greatest = current.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    fresh = found.join(current, keys, "left_anti").select(*BANK_COLUMNS)
+    stamp = ts_lit(now)
+    added = fresh.withColumns({
+        "id": F.lit(greatest) + F.row_number().over(Window.orderBy(*keys)),  # new banks of one merge: a few rows
+        "raw_data": F.lit(None).cast("string"), "created_at": stamp, "updated_at": stamp,
+    })
     new = found.select(*keys, *[F.col(c).alias(f"__n_{c}") for c in cols])
-    j = current.join(new, keys, "full_outer")
-    return j.select(
-        *[c for c in current.columns if c in keys],
-        *[F.coalesce(F.col(f"__n_{c}"), F.col(c)).alias(c) for c in cols],
-        *[c for c in current.columns if c not in BANK_COLUMNS],
-    )
+    merged = {c: F.coalesce(F.col(f"__n_{c}"), F.col(c)) for c in cols}
+    changed = F.greatest(*[~value.eqNullSafe(F.col(c)) for c, value in merged.items()])
+    known = current.join(new, keys, "left").select(
+        *[(merged[c] if c in merged else F.when(changed, stamp).otherwise(F.col(c)) if c == "updated_at" else F.col(c)).alias(c)
+          for c in current.columns])
+    return known.unionByName(added.select(*current.columns))
 
 
 # ---------------------------------------------------------------- local solar gateway
@@ -730,12 +752,12 @@ listed AS (
 rows AS (
   SELECT payload_id, coalesce(TRY_CAST(it->>'$.index' AS INTEGER), CAST(pos AS INTEGER)) AS battery_index, location_id, device_id, fetched_at,
          TRY_CAST(it->>'$.percentage_charged' AS DOUBLE) AS state_of_charge, TRY_CAST(it->>'$.energy_left' AS DOUBLE) AS energy_charged,
-         CASE WHEN w > 0 THEN w WHEN w IS NOT NULL THEN 0.0 END AS power_charging,
-         CASE WHEN w < 0 THEN -w WHEN w IS NOT NULL THEN 0.0 END AS power_discharging
+         CASE WHEN w > 0 THEN w END AS power_charging,
+         CASE WHEN w < 0 THEN -w END AS power_discharging
   FROM (SELECT *, TRY_CAST(it->>'$.battery_power' AS DOUBLE) AS w FROM listed)
   UNION ALL
   SELECT payload_id, 0, location_id, device_id, fetched_at, TRY_CAST(r->>'$.percentage_charged' AS DOUBLE), TRY_CAST(r->>'$.energy_left' AS DOUBLE),
-         abs(TRY_CAST(r->>'$.battery_power' AS DOUBLE)), 0.0
+         abs(nullif(TRY_CAST(r->>'$.battery_power' AS DOUBLE), 0)), NULL
   FROM b WHERE NOT (coalesce(json_type(bl) = 'ARRAY', false) AND coalesce(json_array_length(bl), 0) > 0)
     AND (TRY_CAST(r->>'$.percentage_charged' AS DOUBLE) IS NOT NULL OR TRY_CAST(r->>'$.energy_left' AS DOUBLE) IS NOT NULL))
 SELECT rows.payload_id, rows.battery_index, rows.location_id, timezone('UTC', rows.fetched_at) AS "timestamp", bb.id AS battery_bank_id,
@@ -839,8 +861,8 @@ def _last_wh_sql(path: str, field: str) -> str:
 INGEST_SOLAR_CLOUD_SQL = _accepted_sql("enphase", "summary") + f"""
 SELECT * FROM (
 SELECT payload_id, location_id, timezone('UTC', fetched_at) AS "timestamp", 'enphase' AS source,
-       coalesce(nullif({_wnow_sql('$.production')}, 0.0), TRY_CAST(json_extract_string(j, '$.current_power') AS DOUBLE),
-                TRY_CAST(json_extract_string(j, '$.power_production') AS DOUBLE)) AS power_produced,
+       coalesce({_wnow_sql('$.production')},
+                TRY_CAST(json_extract_string(j, CASE WHEN json_exists(j, '$.current_power') THEN '$.current_power' ELSE '$.power_production' END) AS DOUBLE)) AS power_produced,
        {_wnow_sql('$.consumption')} AS power_consumed,
        {_last_wh_sql('$.energy_import_telemetry', 'wh_imported')} / 1000.0 AS energy_imported_kwh,
        {_last_wh_sql('$.energy_export_telemetry', 'wh_exported')} / 1000.0 AS energy_exported_kwh

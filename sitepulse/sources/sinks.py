@@ -9,11 +9,21 @@ same plan reads: the new content goes to a fresh folder first.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sitepulse.operators.latest import newest_row
+from sitepulse.sources.schemas import TABLES
+from sitepulse.sources.tables import table_path
+
+# The list of complete versions below a folder of published tables.
+PUBLISHED = "published.parquet"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -24,23 +34,41 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> int:
+def stored_table(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
+    """The table at ``path``, which may be empty; None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
+               earliest_by: Sequence[str] = ()) -> int:
     """Append the rows of ``df`` whose ``keys`` are not stored at ``path`` yet.
 
+    With ``earliest_by``, a row is also new when it comes before the stored
+    rows of its key in that order, so that readers who take the first row of
+    each key get the same one whatever the order of appends.
+
     Returns how many rows were new, counted by an observation during the write
-    itself (one pass; a second action would re-run the anti-join against the
-    rows just written).  When the table is partitioned and
-    the partition columns are part of the key, only the stored partitions the
-    new rows fall in are read for the check.
+    itself (a second action would see the rows just written).  Of a table
+    partitioned by key columns, only the partitions that the new rows fall in
+    are read for the check: their values, such as days, are few.
     """
-    rows = df.dropDuplicates(list(keys))
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        prune = [c for c in partition_by if c in keys]
-        if prune:
-            values = rows.select(*prune).distinct()
-            stored = stored.join(values, prune, "left_semi")
-        rows = rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    rows = newest_row(df, keys, [F.col(c).asc() for c in earliest_by]) if earliest_by else df.dropDuplicates(list(keys))
+    stored = stored_table(spark, path, df.schema)
+    if stored is not None:
+        for column in (c for c in partition_by if c in keys):
+            values = [row[0] for row in rows.select(column).distinct().collect()]
+            found = F.col(column).isin([v for v in values if v is not None])
+            stored = stored.where(found | F.col(column).isNull() if None in values else found)
+        old = stored.select(*[F.col(c).alias(f"__{c}") for c in dict.fromkeys([*keys, *earliest_by])])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys])
+        if earliest_by:
+            same &= F.struct(*[F.col(f"__{c}").alias(c) for c in earliest_by]) <= F.struct(*earliest_by)
+        rows = rows.join(old, same, "left_anti")
     counted = Observation()
     rows = rows.select(*df.columns).observe(counted, F.count(F.lit(1)).alias("rows"))
     writer = rows.write.mode("append")
@@ -50,6 +78,35 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str
     return int(counted.get["rows"])
 
 
+def with_declared_columns(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with every declared column of table ``name``, null where it lacks one, before its other columns."""
+    declared = T.StructType.fromDDL(TABLES[name])
+    cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared]
+    return df.select(*cols, *[c for c in df.columns if c not in declared.names])
+
+
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> str:
+    """Write the tables as one new version below ``base`` and publish it once all are complete.
+
+    Returns the version's folder.  A version is published by one row in a
+    small list, so readers see all of its tables or none, and the tables that
+    the plans read stay as they are.
+    """
+    root = new_version_path(f"{base.rstrip('/')}/tables")
+    for name, df in tables.items():
+        write_table(df, table_path(root, name))
+    row = spark.range(1).select(F.lit(root).alias("root"), F.current_timestamp().alias("published_at"))
+    row.write.mode("append").parquet(f"{base.rstrip('/')}/{PUBLISHED}")
+    return root
+
+
+def published_root(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest complete version below ``base``."""
+    versions = stored_table(spark, f"{base.rstrip('/')}/{PUBLISHED}", "root string, published_at timestamp")
+    newest = versions and versions.agg(F.max_by("root", "published_at")).first()
+    return newest and newest[0]
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the full content of a new table folder."""
     writer = df.write.mode("errorifexists")

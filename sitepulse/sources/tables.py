@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.session import ensure_utc
+from sitepulse.sources.schemas import TABLES
 
 # Dimensions are broadcast only after their row count is checked against
 # this bound; a larger one falls back to a shuffle join.
@@ -37,9 +38,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table; columns added to the schema later read as null in old files."""
+    """Scan one table by its declared columns; those that old files lack read as null."""
     ensure_utc(spark)
-    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -56,6 +56,34 @@ def test_ingest_cycle_twice_changes_nothing(spark, tmp_path):
     assert bag(stored) == bag(batch)
 
 
+def test_run_across_midnight_is_one_run_in_any_order(spark, tmp_path):
+    from sitepulse.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    calls = [(f"p{i}", "night", None, "system", "host", "h", None, dt.datetime(2026, 3, day, hour), True, None, '{"cpu_percent": 1}')
+             for i, (day, hour) in enumerate([(1, 23), (2, 0), (5, 1)])]
+    schema = read_table(spark, root, "payloads").schema
+    for i in (2, 0, 1, 0):
+        cycle.run_ingest_cycle(spark, root, str(tmp_path), spark.createDataFrame(calls[i : i + 1], schema))
+    run = cycle.stored_run_summaries(spark, str(tmp_path)).collect()
+    assert [(r["started_at"], r["completed_at"], r["total_calls"]) for r in run] == [(calls[0][7], calls[2][7], 3)]
+
+
+def test_ingested_tables_answer_every_reading_query(spark, tmp_path):
+    from sitepulse.plans import battery, circuit, gateway, panel, power, water
+    from sitepulse.sources.tables import read_table
+
+    root, warehouse = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path)
+    for name in ("locations", "battery_banks", "panels"):
+        read_table(spark, root, name).write.parquet(f"{warehouse}/{name}.parquet")
+    payloads = read_table(spark, root, "payloads").where("integration != 'span'")  # leaves the panel tables empty
+    cycle.run_ingest_cycle(spark, root, warehouse, payloads)
+    for query in (battery.battery_flow, battery.battery_soc_series, power.solar_cloud_energy_today, power.dedupe_power_readings,
+                  gateway.gateway_power, water.water_daily_by_site):
+        assert query(spark, warehouse).count(), query.__name__
+    assert circuit.circuit_power(spark, warehouse).count() == panel.panel_grid_power(spark, warehouse).count() == 0
+
+
 def test_run_pairing_dry_run_and_rerun(spark, data_root, tmp_path):
     from sitepulse.plans import irrigation
 

@@ -93,11 +93,11 @@ def test_storage_batteries_list_and_aggregate(spark):
         for r in out.collect()
     )
     assert got == sorted([
-        ("1", 1, 7, 50.0, 300.0, 0.0),
-        ("1", 1, 7, 40.0, 0.0, 200.0),
-        ("1", 2, None, 30.0, 0.0, 0.0),
+        ("1", 1, 7, 50.0, 300.0, None),
+        ("1", 1, 7, 40.0, None, 200.0),
+        ("1", 2, None, 30.0, None, None),
         ("1", 3, None, 20.0, None, None),
-        ("2", 0, None, 60.0, 50.0, 0.0),
+        ("2", 0, None, 60.0, 50.0, None),
     ])
 
 
@@ -115,7 +115,7 @@ def test_solar_cloud_shapes(spark):
     assert out == [
         ("1", 150.5, 20.0, None, None),
         ("2", 7.0, 0.0, None, None),
-        ("3", 9.0, None, None, None),
+        ("3", 0.0, None, None, None),
         ("4", None, None, 1.5, 3.0),
         ("5", None, None, 0.25, None),
     ]
@@ -209,8 +209,8 @@ def test_bank_discovery_items_and_placeholders(spark):
         ("es1", 0, "Powerwall 2", 13.5, "A"),
         ("es1", 1, "B", 13.5, "B"),
         ("es2", 0, "Powerwall+", 10.0, None),
-        ("es3", 0, "Battery 1", None, None),
-        ("es3", 1, "Battery 2", None, None),
+        ("es3", 0, "Battery 0", None, None),
+        ("es3", 1, "Battery 1", None, None),
         ("es4", 0, "Z", 13.5, "Z"),
     ]
 
@@ -273,19 +273,43 @@ def test_landed_json_files_read_with_the_envelope_schema(spark, tmp_path):
     assert "unexpected" not in df.columns
 
 
-def test_merge_banks_keeps_known_values(spark):
+def test_merge_banks_keeps_known_values_and_ids(spark):
+    from sitepulse.sources.schemas import TABLES
+
+    then, now = dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 1)
     current = spark.createDataFrame(
-        [(1, 10, "es1", 0, "Old name", 13.5, "S1", "P1"), (2, 10, "es1", 1, "Other", None, None, None)],
-        "id long, location_id long, energy_site_id string, battery_index int, name string, capacity_kwh double, serial_number string, part_number string",
+        [(1, 10, "es1", 0, "Old name", 13.5, "S1", "P1", None, then, then), (2, 10, "es1", 1, "Other", None, None, None, None, then, then)],
+        TABLES["battery_banks"],
     )
     found = spark.createDataFrame(
-        [("es1", 1, 10, "Powerwall", 13.5, "S2", None), ("es2", 0, 11, "Battery 1", None, None, None)],
+        [("es1", 1, 10, "Powerwall", 13.5, "S2", None), ("es2", 0, 11, "Battery 0", None, None, None)],
         "energy_site_id string, battery_index int, location_id long, name string, capacity_kwh double, serial_number string, part_number string",
     )
-    got = sorted(tuple(r) for r in ingest.merge_banks(current, found).select(
-        "energy_site_id", "battery_index", "name", "capacity_kwh", "serial_number", "part_number", "id").collect())
-    assert got == [
-        ("es1", 0, "Old name", 13.5, "S1", "P1", 1),
-        ("es1", 1, "Powerwall", 13.5, "S2", None, 2),
-        ("es2", 0, "Battery 1", None, None, None, None),
+    merged = ingest.merge_banks(current, found, now)
+    assert sorted(tuple(r) for r in merged.drop("raw_data").collect()) == [
+        (1, 10, "es1", 0, "Old name", 13.5, "S1", "P1", then, then),
+        (2, 10, "es1", 1, "Powerwall", 13.5, "S2", None, then, now),
+        (3, 11, "es2", 0, "Battery 0", None, None, None, now, now),
     ]
+    again = ingest.merge_banks(merged, found, dt.datetime(2026, 4, 1))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_power_of_batteries_and_solar_cloud(spark):
+    p = ready(payloads(spark, [
+        {"id": "1", "device": "es1", "body": {"response": {"batteries": [
+            {"index": "3", "battery_power": 5, "energy_left": 1}, {"battery_power": -7}, {"battery_power": 0}]}}},
+        {"id": "2", "device": "es1", "body": {"response": {"energy_left": 2, "battery_power": -9}}},
+        {"id": "3", "device": "es1", "body": {"response": {"energy_left": 2, "battery_power": 0}}},
+    ]))
+    banks = spark.createDataFrame([(1, "es1", 0)], "id long, energy_site_id string, battery_index int")
+    assert rows(ingest.storage_batteries(p, banks), "payload_id", "battery_index", "power_charging", "power_discharging") == [
+        ("1", 3, 5.0, None), ("1", 1, None, 7.0), ("1", 2, None, None), ("2", 0, 9.0, None), ("3", 0, None, None)]
+    clouds = ready(payloads(spark, [
+        {"id": "1", "body": {"production": {"wNow": 0}, "current_power": 8}},
+        {"id": "2", "body": {"production": [{"wNow": 0}], "current_power": 8}},
+        {"id": "3", "body": {"current_power": None, "power_production": 9, "consumption": [{"wNow": 4}]}},
+        {"id": "4", "body": {"power_production": 9}},
+    ]))
+    assert rows(ingest.solar_cloud(clouds), "payload_id", "power_produced", "power_consumed") == [
+        ("1", 0.0, None), ("2", 8.0, None), ("3", None, 4.0), ("4", 9.0, None)]

@@ -49,6 +49,13 @@ def test_stream_ingest_across_batches_and_restart(spark, tmp_path):
     got = cycle.stored_run_summaries(spark, wh).withColumn("integrations", F.to_json("integrations"))
     want = cycle.ingest_cycle(spark, src).withColumn("integrations", F.to_json("integrations"))
     assert bag(got) == bag(want)
+    once = str(tmp_path / "once")
+    cycle.run_ingest_cycle(spark, src, once)
+    events = cycle.stored_irrigation_events(spark, once)
+    assert events.count() and bag(cycle.stored_irrigation_events(spark, wh)) == bag(events)
+    for name in cycle.READING_TABLES:
+        if name != "irrigation_events":
+            assert bag(read_table(spark, wh, name).drop("created_at")) == bag(read_table(spark, once, name).drop("created_at")), name
 
 
 def test_minute_power_and_latest_state(spark, landing, data_root, tmp_path):
