@@ -8,20 +8,22 @@ path.  Values keep their written form, such as ``10.0``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.functions.jsontext import Number, compact, parse, scalar
 from sitepulse.streaming.runner import ship_package
 
+# Storage columns of raw fields: their prefix, and the longest identifier.
+PREFIX, NAME_LIMIT = "raw_data_", 63
 _NAMES = str.maketrans(". -", "___")
 
 
-def flat_fields(text: str) -> dict[str, str | None]:
-    """Path to value for every leaf and list of one JSON text; nothing if it is invalid or a single value.
+def fields_with_keys(text: str) -> dict[str, tuple[tuple[str, ...], str | None]]:
+    """Path to original keys and value for every leaf and list of one JSON text; nothing if it is invalid or a single value.
 
     When two keys map to the same path, the greatest original key path wins.
     """
@@ -48,7 +50,30 @@ def flat_fields(text: str) -> dict[str, str | None]:
             value = None if node is None else str(node) if isinstance(node, str | Number) else scalar(node)
         if path not in found or keys > found[path][0]:
             found[path] = (keys, value)
-    return {path: value for path, (_, value) in found.items()}
+    return found
+
+
+def flat_fields(text: str) -> dict[str, str | None]:
+    """Path to value for every leaf and list of one JSON text."""
+    return {path: value for path, (_, value) in fields_with_keys(text).items()}
+
+
+def promoted(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named storage columns with their fields' values in a JSON text; null where it has none.
+
+    When two fields get the same column name, the greatest original key path wins.
+    """
+
+    def of(body: str) -> dict[str, str | None]:
+        found = sorted((keys, stored_name(path), value) for path, (keys, value) in fields_with_keys(body).items() if stored_name(path) in names)
+        return {name: value for _, name, value in found}
+
+    @F.arrow_udf(", ".join(f"`{name}` string" for name in names))
+    def fields(texts: pa.Array) -> pa.Array:
+        rows = [of(t.as_py()) if t.is_valid else {} for t in texts]
+        return pa.StructArray.from_arrays([pa.array([row.get(name) for row in rows], pa.string()) for name in names], names=list(names))
+
+    return fields(text)
 
 
 def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, json_col: str) -> DataFrame:
@@ -70,6 +95,11 @@ def flatten_json(spark: SparkSession, docs: DataFrame, id_col: str, json_col: st
     return source.mapInArrow(rows, f"{id_col} {source.schema[id_col].dataType.simpleString()}, path string, value string")
 
 
-def column_name(path_col: str = "path", prefix: str = "raw_data_", limit: int = 63) -> F.Column:
+def stored_name(path: str) -> str:
+    """As ``column_name``, for one path."""
+    return f"{PREFIX}{path}".lower()[:NAME_LIMIT]
+
+
+def column_name(path_col: str = "path", prefix: str = PREFIX, limit: int = NAME_LIMIT) -> F.Column:
     """Storage column of a flattened path: prefixed, lower-cased, cut to the identifier limit."""
     return F.substring(F.lower(F.concat(F.lit(prefix), F.col(path_col))), 1, limit)

@@ -265,14 +265,14 @@ def water_usage(p: DataFrame) -> DataFrame:
     usage = F.when(F.size(daily) > 0, _num(daily[0], "$.value")).when(F.size(hourly) > 0, _num(hourly[0], "$.value"))
     out = p.select(
         "payload_id", "location_id", F.col("fetched_at").alias("timestamp"), F.lit("flume").alias("source"),
-        flow.alias("flow_rate_gpm"), usage.alias("usage_gallons"), period.alias("usage_period"),
+        flow.alias("flow_rate_gpm"), usage.alias("usage_gallons"), period.alias("usage_period"), F.col("body").alias("raw_data"),
     )
     return out.where(F.col("usage_period").isNotNull())
 
 
 def ingest_water(spark: SparkSession, root: str) -> DataFrame:
     """Water-meter payloads as water readings."""
-    return water_usage(payloads_of(Tables(spark, root), "flume", "current"))
+    return water_usage(payloads_of(Tables(spark, root), "flume", "current")).drop("raw_data")
 
 
 def propane_level(p: DataFrame) -> DataFrame:

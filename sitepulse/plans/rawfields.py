@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitepulse.operators.flatten import column_name, flatten_json
-from sitepulse.sources.payloads import distinct_payloads
+from sitepulse.operators.flatten import column_name, flatten_json, promoted
+from sitepulse.plans.ingest import water_usage
+from sitepulse.sources.payloads import distinct_payloads, payloads_of
 from sitepulse.sources.tables import Tables
-
+from sitepulse.streaming.runner import ship_package
+
+# The raw fields that water readings store as columns of their own.
+WATER_FIELDS = (
+    "raw_data_current_flow_rate", "raw_data_current_flow_rate_value",
+    "raw_data_daily_usage", "raw_data_daily_usage_datetime", "raw_data_daily_usage_value",
+    "raw_data_hourly_usage", "raw_data_hourly_usage_datetime", "raw_data_hourly_usage_value",
+)
 DECLARED_SCHEMA = T.StructType([T.StructField("integration", T.StringType()), T.StructField("column", T.StringType())])
 
 
@@ -42,3 +52,11 @@ def schema_drift(spark: SparkSession, root: str, declared: DataFrame | None = No
     if declared is None:
         declared = spark.createDataFrame([], DECLARED_SCHEMA)
     return drift_report(flatten_payloads(spark, root), t.read("payloads"), declared)
+
+
+def promote_raw_fields(spark: SparkSession, root: str, names: Sequence[str] = WATER_FIELDS) -> DataFrame:
+    """The declared raw fields of every water reading as text columns; ``schema_drift`` reports the undeclared ones."""
+    ship_package(spark)
+    readings = water_usage(payloads_of(Tables(spark, root), "flume", "current"))
+    return readings.select("payload_id", "location_id", "timestamp", promoted(F.col("raw_data"), names).alias("fields")).select(
+        "payload_id", "location_id", "timestamp", "fields.*")
