@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators.reshape import melt
+from sitepulse.plans.common import in_range, in_sites
 from sitepulse.plans.ingest import INGEST_POOL_SQL, ingest_pool
+from sitepulse.scope import Scope
 from sitepulse.sources.tables import Tables
 
+ALL = Scope()
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_pool(spark, root).join(Tables(spark, root).sites, "location_id")
 
+def _readings(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
+    return in_sites(in_range(ingest_pool(spark, root), scope).join(Tables(spark, root).sites, "location_id"), scope)
 
-def pool_current(spark: SparkSession, root: str) -> DataFrame:
+
+def pool_current(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """The single latest pool reading (site name first, then greatest payload id)."""
-    r = _readings(spark, root)
+    r = _readings(spark, root, scope)
     top = r.orderBy(F.col("timestamp").desc(), F.col("site").asc(), F.col("payload_id").desc()).limit(1)
     return top.select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("pool_temp", "spa_temp", "air_temp")],
@@ -24,9 +28,9 @@ def pool_current(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pool_temperatures(spark: SparkSession, root: str) -> DataFrame:
+def pool_temperatures(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Pool, spa and air temperature series per site."""
-    r = _readings(spark, root)
+    r = _readings(spark, root, scope)
     return melt(
         r, F.col("timestamp"), F.col("site"),
         [(" - Pool", F.col("pool_temp")), (" - Spa", F.col("spa_temp")), (" - Air", F.col("air_temp"))],
@@ -34,8 +38,8 @@ def pool_temperatures(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _switch_series(spark: SparkSession, root: str, pairs: list[tuple[str, str]]) -> DataFrame:
-    r = _readings(spark, root)
+def _switch_series(spark: SparkSession, root: str, pairs: list[tuple[str, str]], scope: Scope) -> DataFrame:
+    r = _readings(spark, root, scope)
 
     def on(c: str) -> F.Column:
         return F.when(F.col(c), F.lit(1)).otherwise(F.lit(0))
@@ -43,14 +47,14 @@ def _switch_series(spark: SparkSession, root: str, pairs: list[tuple[str, str]])
     return melt(r, F.col("timestamp"), F.col("site"), [(suffix, on(c)) for suffix, c in pairs], value_type="int")
 
 
-def pool_pumps(spark: SparkSession, root: str) -> DataFrame:
+def pool_pumps(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Pool and spa pump on/off (1/0) series per site."""
-    return _switch_series(spark, root, [(" - Pool Pump", "pool_pump"), (" - Spa Pump", "spa_pump")])
+    return _switch_series(spark, root, [(" - Pool Pump", "pool_pump"), (" - Spa Pump", "spa_pump")], scope)
 
 
-def pool_heaters(spark: SparkSession, root: str) -> DataFrame:
+def pool_heaters(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Pool and spa heater on/off (1/0) series per site."""
-    return _switch_series(spark, root, [(" - Pool Heater", "pool_heater"), (" - Spa Heater", "spa_heater")])
+    return _switch_series(spark, root, [(" - Pool Heater", "pool_heater"), (" - Spa Heater", "spa_heater")], scope)
 
 
 # ---------------------------------------------------------------- reference SQL

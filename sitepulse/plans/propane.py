@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.timeutil import ts_lit
 from sitepulse.operators.latest import newest_row
-from sitepulse.plans.common import up_to_now
+from sitepulse.plans.common import in_range, in_sites, up_to_now
 from sitepulse.plans.ingest import INGEST_PROPANE_SQL, ingest_propane
 from sitepulse.scope import DEFAULT_SCOPE, Scope
 from sitepulse.sources.tables import Tables
@@ -19,7 +19,7 @@ DEFAULT_CAPACITY_GALLONS = 500.0
 
 def _readings(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     r = up_to_now(ingest_propane(spark, root), scope)
-    return r.join(Tables(spark, root).sites, "location_id")
+    return in_sites(r.join(Tables(spark, root).sites, "location_id"), scope)
 
 
 def propane_current(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFrame:
@@ -34,10 +34,10 @@ def propane_current(spark: SparkSession, root: str, scope: Scope = NOW) -> DataF
 
 
 def level_series(spark: SparkSession, root: str, measure: str, scope: Scope) -> DataFrame:
-    """A tank-level series per ``site - tank``, extended to ``as_of`` with each tank's latest value."""
+    """A tank-level series per ``site - tank``, extended to ``as_of`` with each tank's latest value, in the range or not."""
     r = _readings(spark, root, scope).where(F.col(measure).isNotNull())
     metric = F.concat(F.col("site"), F.lit(" - "), F.coalesce(F.col("device_id"), F.lit("Tank")))
-    points = r.select(F.col("timestamp").alias("time"), metric.alias("metric"), F.col(measure).alias("value"))
+    points = in_range(r, scope).select(F.col("timestamp").alias("time"), metric.alias("metric"), F.col(measure).alias("value"))
     latest = newest_row(r, ["location_id", "device_id"], [F.col("timestamp").desc(), F.col("payload_id").desc()])
     now = latest.select(ts_lit(scope.as_of).alias("time"), metric.alias("metric"), F.col(measure).alias("value"))
     return points.unionByName(now)

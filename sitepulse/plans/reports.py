@@ -15,7 +15,7 @@ from sitepulse.sources.tables import Tables
 ENERGY = ["produced_kwh", "consumed_kwh", "imported_kwh", "exported_kwh"]
 FORECAST_START, FORECAST_DAYS = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc), 7
 # A day's weight in the forecast halves with every so many days of age.
-HALF_LIFE_DAYS = 10.0
+HALF_LIFE_DAYS = 30.0
 
 
 def covered_hours(runs: DataFrame) -> DataFrame:
