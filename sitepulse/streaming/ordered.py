@@ -233,8 +233,8 @@ def paired_runs(spark: SparkSession, events: DataFrame, runs_sink: str, zones: D
         F.col("prev_sub_type").alias("sub_type"), F.lit(None).cast("int").alias("stated_minutes"),
         F.col("prev_schedule").alias("schedule_type"), F.lit(True).alias("__carry"),
     )
-    tail_runs = irrigation.pair_runs(tail.unionByName(carry, allowMissingColumns=True), carry_col="__carry")
-    redo = irrigation.pair_runs(_join_keys(ev, late_keys, keys, "left_semi"))
+    tail_runs = irrigation.pair_runs(tail.unionByName(carry, allowMissingColumns=True), carry_col="__carry").drop("end_event_id")
+    redo = irrigation.pair_runs(_join_keys(ev, late_keys, keys, "left_semi")).drop("end_event_id")
     runs = emitted.unionByName(tail_runs).unionByName(redo)
     return irrigation.with_zone_names(runs, zones).select(*irrigation.RUN_COLUMNS)
 
