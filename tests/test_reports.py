@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from sitepulse.operators.flatten import promoted
-from sitepulse.plans.irrigation import distinct_waterings, runs_in_range
+from sitepulse.plans.irrigation import BACKFILL_END, BACKFILL_START, distinct_waterings, runs_in_range, store_backfill
 from sitepulse.plans.reports import covered_hours, forecast_production
 from sitepulse.sources.sinks import publish_tables, published_root, with_declared_columns
 from sitepulse.sources.tables import read_table
@@ -55,6 +55,15 @@ def test_a_backfill_needs_a_start_before_its_end():
         runs_in_range(None, None, at(2, 0), at(2, 0))
 
 
+def test_a_second_backfill_skips_every_run(spark, data_root, tmp_path):
+    runs, span = str(tmp_path / "runs.parquet"), (BACKFILL_START, BACKFILL_END)
+    first = [r for r in store_backfill(spark, data_root, runs, *span).collect()]
+    again = [r for r in store_backfill(spark, data_root, runs, *span).collect()]
+    assert sum(r["new"] for r in first) == spark.read.parquet(runs).count() > 0
+    assert all(r["new"] == 0 and r["skipped"] == r["total"] for r in again)
+    assert sum(r["total"] for r in first) == sum(r["total"] for r in again)
+
+
 def test_versions_are_published_whole_and_empty_tables_stay_readable(spark, tmp_path):
     base = str(tmp_path)
     assert published_root(spark, base) is None
