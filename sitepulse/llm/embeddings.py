@@ -95,6 +95,19 @@ def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0)
 
 
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the lowest member of every vector's group, once each ``a`` is linked to its ``b``."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] < root).any():
+            root = root[root]
+
+
 def _compare(min_cosine: float, window: int):
     """One block of a pass to links: counts by vector, and pairs that connect the block's groups.
 
@@ -124,7 +137,7 @@ def _compare(min_cosine: float, window: int):
             a, b = (x[_cosines(padded, a[close], b[close]) >= min_cosine] for x in (a[close], b[close]))
             if not len(a):
                 continue
-            root[b] = np.minimum(root[b], a)  # any linked vector before it
+            root = _unite(root, a, b)
             seen = np.zeros(len(a), bool)
             for earlier in range(number):
                 seen |= np.abs(places[a, earlier] - places[b, earlier]) <= window

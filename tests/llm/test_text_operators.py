@@ -189,18 +189,40 @@ def test_token_counts_match_a_unigram_tokeniser(rows):
         assert counter.count(text or "") == sum(len(exact.encode(part).ids) for part in vocabulary.parts(text or ""))
 
 
+def links_of(vectors):
+    """Number of links and lowest linked place of every vector, by comparing all pairs."""
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    root, before = np.arange(len(near)), None
+    while not np.array_equal(root, before):
+        root, before = np.array([root[row].min() for row in near]), root
+    return {i: (int(near[i].sum()) - 1, int(root[i])) for i in range(len(near))}
+
+
+def linked(spark, vectors, **options):
+    df = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    return {r["id"]: (r["n_links"], r["component_id"]) for r in embeddings.link_embeddings(df, **options).collect()}
+
+
+def test_groups_that_one_vector_or_one_link_joins_stay_whole(spark):
+    rng = np.random.default_rng(5)
+    planes = np.linalg.qr(rng.standard_normal((64, 64)))[0].reshape(32, 2, 64)
+    at = lambda plane, degrees: np.stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))], 1) @ planes[plane]
+    chains = [at(i, [0, 15, 30]) for i in range(20)]
+    dense = [at(i, np.r_[rng.uniform(0, 1, 30), 8, 23, rng.uniform(30, 31, 30)]) for i in range(20, 32)]
+    vectors = rng.permutation(np.vstack(chains + dense))
+    expected = links_of(vectors)
+    assert len({root for _, root in expected.values()}) == 32
+    assert linked(spark, vectors) == expected
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
     vectors = np.vstack([base, base[:20] + 0.05 * rng.standard_normal((20, 16)), 2 * base[:3], np.repeat(base[5:6], 40, 0) + 0.02 * rng.standard_normal((40, 16))])
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] * 16]
     df = spark.createDataFrame([*enumerate(vectors.tolist()), *((1000 + i, v) for i, v in enumerate(odd))], "vec_id long, embedding array<double>")
-    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-    near = unit @ unit.T >= 0.95
-    root = np.arange(len(near))
-    for _ in near:
-        root = np.array([root[row].min() for row in near])
-    expected = {i: (int(near[i].sum()) - 1, int(root[i])) for i in range(len(near))} | {1000 + i: (0, 1000 + i) for i in range(len(odd))}
+    expected = links_of(vectors) | {1000 + i: (0, 1000 + i) for i in range(len(odd))}
     got = embeddings.link_embeddings(df, window=64, max_missed=1e-9)
     assert {r["id"]: (r["n_links"], r["component_id"]) for r in got.collect()} == expected
 
