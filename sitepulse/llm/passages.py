@@ -90,15 +90,26 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _repeats(keys: list[np.ndarray]) -> np.ndarray:
-    """Whether an equal key stands at an earlier place."""
+def _later(keys: list[np.ndarray], ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """In sorted rows, which lie behind the first place of their key.
+
+    A row equal to the first in id and start is the same text given twice, not a repeat.
+    """
+    if not len(ids):
+        return np.zeros(0, bool)
+    new = np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return (ids != ids[first]) | (start != start[first])
+
+
+def _repeats(keys: list[np.ndarray], ids: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows, in order of id and start, repeat an earlier place, and which are the first of their key."""
     order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-    same = np.ones(len(order) - 1, bool) if len(order) else np.zeros(0, bool)
-    for key in keys:
-        same &= key[order[1:]] == key[order[:-1]]
-    out = np.zeros(len(order), bool)
-    out[order[1:][same]] = True
-    return out
+    keys = [key[order] for key in keys]
+    later, first = np.zeros(len(order), bool), np.ones(len(order), bool)
+    later[order] = _later(keys, ids[order], start[order])
+    first[order[1:]] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return later, first
 
 
 def _merged(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,10 +172,9 @@ def _runs(length: int, buckets: int):
             spans = zip(first.tolist(), (first + size + length - 1).tolist())
             content = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans), np.uint64, len(gram))
             text = np.searchsorted(offsets, first, side="right") - 1
-            again = _repeats([gram, content])
-            # A row equal to another in id and start is the same text given twice, not a repeat.
+            again, new = _repeats([gram, content], ids[text], first - offsets[text])
             c_text, c_start, c_end = _merged(text[again], first[again], (first + size + length - 1)[again])
-            gram, content, text, first, size = (x[~again] for x in (gram, content, text, first, size))
+            gram, content, text, first, size = (x[new] for x in (gram, content, text, first, size))
             order = np.argsort(gram, kind="stable")
             ordered = gram[order]
             several = np.zeros(len(gram), bool)
@@ -183,15 +193,6 @@ def _runs(length: int, buckets: int):
     return rows
 
 
-def _later(keys: list[np.ndarray], ids: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """In sorted rows, which lie behind the first place of their key."""
-    if not len(ids):
-        return np.zeros(0, bool)
-    new = np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)]
-    first = np.flatnonzero(new)[np.cumsum(new) - 1]
-    return (ids != ids[first]) | (start != start[first])
-
-
 def _compare_runs(length: int):
     """One bucket of runs to bytes that are repeated (``open`` false) and to runs whose windows must be compared."""
 
@@ -233,12 +234,11 @@ def _windows(length: int, buckets: int):
             none = np.zeros(0, np.int64)
             text, start = (np.concatenate(x) for x in zip(*parts)) if parts else (none, none)
             hashes = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
-            again = _repeats([hashes[:, 0]]) if len(text) else np.zeros(0, bool)
+            owner = ids.to_numpy()
+            again, alone = _repeats([hashes[:, 0]], owner[text], start)
             spans = [_merged(text[again], start[again], start[again] + length)]
             spans += [_merged(*(np.concatenate(x) for x in zip(*covered)))] if covered else []
             c_text, c_start, c_end = (np.concatenate(x) for x in zip(*spans))
-            alone = ~again
-            owner = ids.to_numpy()
             yield _bucketed(
                 [np.concatenate([hashes[alone, 0], _spread(c_text, c_start)]),
                  np.concatenate([hashes[alone, 1] & ~_HIGH, np.zeros(len(c_text), np.uint64)]),

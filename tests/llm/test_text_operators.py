@@ -87,6 +87,13 @@ def test_repeated_passages_match_brute_force(documents, rows):
     assert expected[81] == "" and sum(SHARED in (t or "") for t in expected.values()) == 1
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_rows_given_twice_are_not_repeats_of_themselves(documents, partitions):
+    once = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(documents).collect()}
+    twice = passages.drop_repeated_passages(documents.union(documents).repartition(partitions)).collect()
+    assert len(twice) == 2 * len(once) and all(r["text"] == once[r["doc_id"]] for r in twice)
+
+
 def test_simhash_groups_match_brute_force(documents, rows):
     prints = {}
     for i, text in rows:
