@@ -1,20 +1,19 @@
-"""Links between embeddings of nearly the same direction, by sorted projection passes.
+"""Links between embeddings of nearly the same direction, by passes of random hyperplanes.
 
-In each pass every vector gets a code of random hyperplane signs.  In the
-order of these codes close vectors tend to stand near each other, so each is
-compared only with a bounded window of neighbours, and pairs found in
-different passes are united.  The number of passes follows from the number of
-vectors and the share of links that may be missed.
+In each pass every vector gets a code: the sides of a few random hyperplanes
+on which it lies.  Vectors with the same code are compared, all with all, and
+pairs found in different passes are united.  Close vectors often share a code,
+however the others lie, so the number of passes follows from the share of
+links that may be missed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,21 +21,20 @@ from sitepulse.llm.common import prepared, stored
 from sitepulse.llm.components import connected_components
 
 MIN_COSINE = 0.95
-WINDOW = 2048
+BLOCK = 2048
 MAX_MISSED = 1e-5
-_SIGNS = 63  # bits of a code
 _ROUGH = 1e-4  # more than single precision can err
 
 
-def passes_needed(vectors: int, min_cosine: float, window: int, max_missed: float) -> int:
-    """So many passes that a pair at the threshold stands apart in all of them with at most this probability.
+def passes_needed(vectors: int, min_cosine: float, block: int, max_missed: float) -> tuple[int, int]:
+    """(signs of a code, passes), so that a pair at the threshold never shares a code with at most this probability.
 
-    Vectors that agree in the first signs of a code stand within a window of
-    each other once so many signs have split the others off.
+    Codes of evenly spread vectors would be shared by at most half a block;
+    vectors that fit into one block need no codes.
     """
-    signs = max(0.0, math.log2(max(1, vectors) / window) + 1)
+    signs = math.ceil(math.log2(vectors / block) + 1) if vectors > block else 0
     together = (1 - math.acos(min_cosine) / math.pi) ** signs
-    return max(1, math.ceil(math.log(max_missed) / math.log1p(-together))) if together < 1 else 1
+    return signs, max(1, math.ceil(math.log(max_missed) / math.log1p(-together))) if together < 1 else 1
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
@@ -55,38 +53,45 @@ def unit_vector(vectors: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.float64()))
 
 
-def _codes(passes: int):
-    """Batches of (id, embedding) to one row a pass with its code."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        for batch in batches:
-            values = batch.column(1)
-            widths = np.diff(values.offsets.to_numpy())
-            for width in np.unique(widths):
-                at = np.flatnonzero(widths == width)
-                vectors = np.array(values.take(pa.array(at)).flatten()).reshape(-1, width)
-                if width not in planes:
-                    planes[width] = np.random.default_rng(width).standard_normal((width, passes * _SIGNS))
-                signs = (vectors @ planes[width] > 0).reshape(len(at), passes, _SIGNS)
-                codes = signs @ (1 << np.arange(_SIGNS - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.tile(np.arange(passes, dtype=np.int32), len(at))), pa.array(codes.ravel()),
-                     pa.array(np.repeat(batch.column(0).to_numpy()[at], passes))], names=["pass", "code", "id"])
-
-    return rows
-
-
-def _ranked(codes: DataFrame) -> DataFrame:
-    """(id, places): the place of every vector in the order of each pass."""
-    dealt = stored(codes.repartitionByRange("pass", "code", "id").sortWithinPartitions("pass", "code", "id")
-                   .select("pass", "id", F.monotonically_increasing_id().alias("n")))
-    task, within = F.shiftrightunsigned("n", 33), F.col("n").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = dealt.groupBy(task.alias("task")).count()  # one row a task
-    before = sizes.select("task", (F.sum("count").over(Window.orderBy("task")) - F.col("count")).alias("before"))
-    placed = dealt.withColumn("task", task).join(F.broadcast(before), "task")
-    return placed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pass", (F.col("before") + within).alias("place")))).alias("at")).select(
-        "id", F.col("at.place").alias("places"))
+def _codes(signs: int, passes: int):
+    """Unit vectors to their codes, one a pass."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def codes(units: pa.Array) -> pa.Array:
+        widths, out = np.diff(units.offsets.to_numpy()), np.zeros((len(units), passes), np.int64)
+        for width in np.unique(widths):
+            at = np.flatnonzero(widths == width)
+            vectors = np.array(units.take(pa.array(at)).flatten()).reshape(-1, width)
+            planes = np.random.default_rng(width).standard_normal((width, passes * signs))
+            out[at] = (vectors @ planes > 0).reshape(len(at), passes, signs) @ (1 << np.arange(signs, dtype=np.int64))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(units) + 1) * passes, pa.int32()), pa.array(out.ravel()))
+
+    return codes
+
+
+def _paired_blocks(coded: DataFrame, block: int) -> DataFrame:
+    """Every vector once for each pass and pair of blocks (``low``, ``high``) that it is compared in; ``own`` is its block.
+
+    Vectors with the same code make one block, or several if they are more
+    than ``block``, and then each block meets each.  Of those, the largest
+    group that also shared its code in the first pass was compared there, so
+    its blocks only meet the others.
+    """
+    in_pass = coded.select("*", F.posexplode("codes").alias("pass", "code"))
+    together = in_pass.groupBy("pass", "code", F.when(F.col("pass") > 0, F.col("codes")[0]).alias("before")).count()
+    crowded = together.groupBy("pass", "code").agg(F.sum("count").alias("n"), F.max_by("before", "count").alias("met"), F.max("count").alias("most")).where(
+        F.col("n") > block)
+    n_met = F.when(F.col("met").isNull(), 0).otherwise(F.col("most"))
+    crowded = crowded.select("pass", "code", "met", F.ceil(n_met / block).alias("met_blocks"), F.ceil((F.col("n") - n_met) / block).alias("other_blocks"))
+    # At most one row for every ``block`` vectors and pass.
+    dealt = in_pass.join(F.broadcast(crowded), ["pass", "code"], "left").withColumns(
+        {"has_met": F.col("codes")[0].eqNullSafe(F.col("met")), "met_blocks": F.coalesce("met_blocks", F.lit(0)), "other_blocks": F.coalesce("other_blocks", F.lit(1))})
+    place = F.xxhash64("id")
+    own = F.when(F.col("has_met"), F.pmod(place, F.greatest("met_blocks", F.lit(1)))).otherwise(
+        F.col("met_blocks") + F.pmod(place, F.greatest("other_blocks", F.lit(1))))
+    partners = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("met_blocks") + F.col("other_blocks") - 1), lambda x: ~F.col("has_met") | (x >= F.col("met_blocks")))
+    return dealt.withColumn("own", own).withColumn("partner", F.explode(partners)).select(
+        "id", "size", "unit", "codes", "pass", "code", "own", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"))
 
 
 def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,49 +113,47 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def _compare(min_cosine: float, window: int):
-    """One block of a pass to links: counts by vector, and pairs that connect the block's groups.
+def _compare(min_cosine: float):
+    """A pair of blocks to links: counts by vector, and pairs that connect the groups within the two.
 
-    A pair also within the window in an earlier pass was counted there.
+    A pair that shared a code in an earlier pass was counted there.
     """
 
     def group(table: pa.Table) -> pa.Table:
-        number, block = table.column("pass")[0].as_py(), table.column("block")[0].as_py()
-        places = np.array(table.column("places").combine_chunks().flatten()).reshape(len(table), -1)
-        order = np.argsort(places[:, number])
-        places, ids, sizes = places[order], table.column("id").to_numpy()[order], table.column("size").to_numpy()[order]
+        number, low, high = (table.column(c)[0].as_py() for c in ("pass", "low", "high"))
+        own = table.column("own").to_numpy()
+        order = np.argsort(own, kind="stable")
+        ids, sizes = table.column("id").to_numpy()[order], table.column("size").to_numpy()[order]
+        earlier = np.array(table.column("codes").combine_chunks().flatten()).reshape(len(table), -1)[order, :number].T.copy()
         vectors = table.column("unit").combine_chunks().take(pa.array(order))
         widths = np.diff(vectors.offsets.to_numpy())
         padded = np.zeros((len(ids), max(widths)))
         padded[np.arange(max(widths)) < widths[:, None]] = np.array(vectors.flatten())
         rough = padded.astype(np.float32)
-        rank, links, root = places[:, number], np.zeros(len(ids), np.int64), np.arange(len(ids))
-        own = int(np.count_nonzero(rank < (block + 1) * window))
-        step = 256
-        for begin in range(0, own, step):
-            end = min(begin + step, own)
-            until = min(len(ids), end + window)
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        lower, step = int(np.count_nonzero(own == low)), 256
+        for begin in range(0, lower, step):
+            end, first = min(begin + step, lower), begin if low == high else lower
             # Single precision rules out all but the pairs near or over the threshold; double precision decides.
-            a, b = np.nonzero(rough[begin:end] @ rough[begin:until].T >= min_cosine - _ROUGH)
-            a, b = a + begin, b + begin
-            close = (b > a) & (rank[b] - rank[a] <= window) & (widths[a] == widths[b])
-            a, b = (x[_cosines(padded, a[close], b[close]) >= min_cosine] for x in (a[close], b[close]))
-            if not len(a):
-                continue
+            a, b = np.nonzero(rough[begin:end] @ rough[first:].T >= min_cosine - _ROUGH)
+            a, b = a + begin, b + first
+            new = (b > a) & (widths[a] == widths[b])
+            a, b = a[new], b[new]
+            for codes in earlier:
+                new = codes[a] != codes[b]
+                a, b = a[new], b[new]
+            close = _cosines(padded, a, b) >= min_cosine
+            a, b = a[close], b[close]
             root = _unite(root, a, b)
-            seen = np.zeros(len(a), bool)
-            for earlier in range(number):
-                seen |= np.abs(places[a, earlier] - places[b, earlier]) <= window
-            a, b = a[~seen], b[~seen]
             links += np.bincount(a, sizes[b], len(ids)).astype(np.int64) + np.bincount(b, sizes[a], len(ids)).astype(np.int64)
-        out = np.flatnonzero((links > 0) | (root < np.arange(len(ids))))
+        out = np.flatnonzero(links)
         return pa.table({"id": ids[out], "other": ids[root[out]], "links": links[out]})
 
     return group
 
 
 def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE,
-                    window: int = WINDOW, max_missed: float = MAX_MISSED) -> DataFrame:
+                    block: int = BLOCK, max_missed: float = MAX_MISSED) -> DataFrame:
     """(id, n_links, component_id) for every row.
 
     ``n_links`` is the number of other rows whose cosine is at least
@@ -164,12 +167,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     sound = F.col("unit").isNotNull() & F.col("id").isNotNull()
     sound_rows = units.where(sound)
     distinct = stored(sound_rows.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("size")))
-    passes = passes_needed(distinct.count(), min_cosine, window, max_missed)
-    ranked = distinct.join(_ranked(distinct.select("id", "unit").mapInArrow(_codes(passes), "pass int, code bigint, id bigint")), "id")
-    in_pass = ranked.select("*", F.posexplode("places").alias("pass", "place"))
-    own = F.floor(F.col("place") / window)
-    blocks = in_pass.withColumn("block", F.explode(F.array(own, own - 1))).where("block >= 0")
-    found = stored(blocks.groupBy("pass", "block").applyInArrow(_compare(min_cosine, window), "id bigint, other bigint, links bigint"))
+    codes = _codes(*passes_needed(distinct.count(), min_cosine, block, max_missed))
+    blocks = _paired_blocks(stored(distinct.withColumn("codes", codes("unit"))), block)
+    found = stored(blocks.groupBy("pass", "code", "low", "high").applyInArrow(_compare(min_cosine), "id bigint, other bigint, links bigint"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = distinct.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").select(

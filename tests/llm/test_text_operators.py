@@ -223,6 +223,13 @@ def test_groups_that_one_vector_or_one_link_joins_stay_whole(spark):
     assert linked(spark, vectors) == expected
 
 
+@pytest.mark.parametrize("noise", [0.001, 0.05])
+def test_all_links_of_a_crowded_direction_are_counted(spark, noise):
+    rng = np.random.default_rng(7)
+    vectors = rng.permutation(np.vstack([rng.standard_normal((800, 16)), rng.standard_normal(16) + noise * rng.standard_normal((400, 16))]))
+    assert linked(spark, vectors, block=16, max_missed=1e-9) == links_of(vectors)
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
@@ -230,7 +237,7 @@ def test_embedding_links_match_brute_force(spark):
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] * 16]
     df = spark.createDataFrame([*enumerate(vectors.tolist()), *((1000 + i, v) for i, v in enumerate(odd))], "vec_id long, embedding array<double>")
     expected = links_of(vectors) | {1000 + i: (0, 1000 + i) for i in range(len(odd))}
-    got = embeddings.link_embeddings(df, window=64, max_missed=1e-9)
+    got = embeddings.link_embeddings(df, block=64, max_missed=1e-9)
     assert {r["id"]: (r["n_links"], r["component_id"]) for r in got.collect()} == expected
 
 
