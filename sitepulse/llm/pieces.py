@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import repeat
@@ -19,17 +19,17 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.common import Memo, prepared, read_documents
 
 DROPOUT, SEED = 0.1, 1
-#: Documents are dealt over so many segmentations of each word.
-VARIANTS = 4
+# Varied merges of parts up to this length recur, and are remembered.
+SHORT = 20
 SPACE = "▁"  # how pieces write a space
 UNKNOWN_PENALTY = 10.0
+_NEVER = 1 << 62  # more merges than any text has
 # Superscript digits count as word characters, but stand with punctuation in pieces.
 _PART = re.compile(r" *[^\W\d_¹²³]+| *(?:[^\w ]|[\d_¹²³])+| +")
 
@@ -60,48 +60,80 @@ class Pieces:
 class Merger:
     """Merges characters into pieces, best score first, and skips some merges.
 
-    A keyed hash of the seed, the variant, the part of text and the place of
-    a merge decides whether it is skipped, so every run repeats the same
-    choices.  Characters without a piece become their bytes.
+    Every merge of a document is skipped with the same chance, so a word may
+    differ each time it occurs.  The skips are drawn as the numbers of merges
+    between them, from the seed and the document's key, so every run repeats
+    the same choices.  Characters without a piece become their bytes.
     """
 
     def __init__(self, pieces: Pieces, dropout: float, seed: int):
-        self.pieces, self.seed, self.limit = pieces, seed, int(dropout * 2**64)
-        self.known = Memo(lambda key: array("i", self.segment(*key)).tobytes())
-
-    def segment(self, part: str, variant: int) -> list[int]:
-        key = xxhash.xxh3_64_intdigest(part.encode(), self.seed * 65_537 + variant)
+        self.pieces, self.dropout, self.seed = pieces, dropout, seed
+        self.known = Memo(self._remembered)
+
+    def gaps(self, key: int) -> Iterator[int]:
+        """How many merges of a document are done before each one that is skipped."""
+        if not self.dropout:
+            yield from repeat(_NEVER)
+        random = np.random.default_rng((self.seed, key % 2**64))
+        while True:
+            yield from (random.geometric(self.dropout, 256) - 1).tolist()
+
+    def _remembered(self, key: tuple[str, tuple[int, ...]]) -> tuple[bytes, int]:
+        """The piece ids of a part with these gaps before its skips, and the number of merges after the last skip."""
+        part, gaps = key
+        following = iter((*gaps, _NEVER))
+        ids, left = self.segment(part, next(following), following)
+        return ids, _NEVER - left
+
+    def segment(self, part: str, left: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        """The piece ids of a part if ``left`` merges come before the next skip, and how many then still do."""
         scores, n = self.pieces.scores, len(part)
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # where the symbol at a place ends; the place before it
         agenda = [(-scores[part[i : i + 2]], i, i + 1, i + 2) for i in range(n - 1) if part[i : i + 2] in scores]
         heapify(agenda)
         while agenda:
-            _, left, middle, right = heappop(agenda)
-            if ends[left] != middle or ends[middle] != right:
+            _, first, middle, right = heappop(agenda)
+            if ends[first] != middle or ends[middle] != right:
                 continue  # one of the two was merged otherwise
-            if self.limit and xxhash.xxh3_64_intdigest(b"%d %d %d" % (left, middle, right), key) < self.limit:
+            if not left:
+                left = next(gaps)
                 continue
-            ends[left], ends[middle] = right, 0
+            left -= 1
+            ends[first], ends[middle] = right, 0
             if right < n:
-                before[right] = left
-                if (score := scores.get(part[left : ends[right]])) is not None:
-                    heappush(agenda, (-score, left, right, ends[right]))
-            if (first := before[left]) >= 0 and (score := scores.get(part[first:right])) is not None:
-                heappush(agenda, (-score, first, left, right))
-        ids, at = [], 0
+                before[right] = first
+                if (score := scores.get(part[first : ends[right]])) is not None:
+                    heappush(agenda, (-score, first, right, ends[right]))
+            if (previous := before[first]) >= 0 and (score := scores.get(part[previous:right])) is not None:
+                heappush(agenda, (-score, previous, first, right))
+        ids, at = array("i"), 0
         while at < n:
             piece = part[at : ends[at]]
             own = self.pieces.ids.get(piece)
             ids.extend([own] if own is not None else map(self.pieces.byte_ids.__getitem__, piece.encode()))
             at = ends[at]
-        return ids
+        return ids.tobytes(), left
 
-    def encode_bytes(self, text: str, variant: int = 0) -> bytes:
+    def encode_bytes(self, text: str, key: int = 0) -> bytes:
         """The piece ids of a text as 32-bit numbers."""
-        return b"".join(map(self.known.__getitem__, zip(self.pieces.parts(text), repeat(variant))))
-
-    def encode(self, text: str, variant: int = 0) -> list[int]:
-        return np.frombuffer(self.encode_bytes(text, variant), np.int32).tolist()
+        out, known, gaps = [], self.known, self.gaps(key)
+        left = next(gaps)
+        for part in self.pieces.parts(text):
+            ids, merges = known[part, ()]
+            if left < merges and len(part) > SHORT:
+                ids, left = self.segment(part, left, gaps)
+            else:
+                skips = ()
+                while left < merges:
+                    skips += (left,)
+                    ids, merges = known[part, skips]
+                    left = next(gaps)
+                left -= merges
+            out.append(ids)
+        return b"".join(out)
+
+    def encode(self, text: str, key: int = 0) -> list[int]:
+        return np.frombuffer(self.encode_bytes(text, key), np.int32).tolist()
 
 
 class Counter:
@@ -156,17 +188,17 @@ def _counter(model_file: bytes) -> Counter:
 
 
 def encoded_column(spark: SparkSession, text: Column, key: Column, model_file: bytes, dropout: float = DROPOUT, seed: int = SEED) -> Column:
-    """The piece ids of a text; ``key`` picks its variant.  A null text is null, an empty one has no pieces."""
+    """The piece ids of a text; ``key`` tells documents apart, whose skips differ.  A null text is null, an empty one has no pieces."""
     shared = spark.sparkContext.broadcast(model_file)  # a vocabulary, whatever the corpus
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, variants: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         merger = _merger(shared.value, dropout, seed)
-        ids = [merger.encode_bytes(t.as_py() or "", v.as_py()) for t, v in zip(texts, variants)]
+        ids = [merger.encode_bytes(t.as_py() or "", k.as_py()) for t, k in zip(texts, keys)]
         ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=texts.is_null())
 
-    return encode(text, F.pmod(F.xxhash64(key), F.lit(VARIANTS)))
+    return encode(text, F.xxhash64(key))
 
 
 def decoded_column(spark: SparkSession, ids: Column, model_file: bytes) -> Column:

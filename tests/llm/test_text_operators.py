@@ -186,6 +186,29 @@ def test_pieces_decode_to_the_same_text_and_vary(spark, documents, rows):
     assert encoded.where(~pieces.decoded_column(spark, encoded["ids"], model).eqNullSafe(encoded["text"])).count() == 0
 
 
+def test_a_word_is_split_anew_each_time_it_occurs():
+    vocabulary = pieces.Pieces(pieces.read_model())
+    merger = pieces.Merger(vocabulary, 0.1, 1)
+    word, forms, form = "international", Counter(), []
+    for i in merger.encode(f"{word} " * 2000, 3):
+        if vocabulary.texts[i].startswith(b" ") and form:
+            forms[tuple(form)] += 1
+            form = []
+        form.append(i)
+    plain, merges = merger.known[f" {word}", ()]
+    # Other merges may lead to the plain form too.
+    assert len(forms) > 20 and 0.9**merges < forms[tuple(np.frombuffer(plain, np.int32))] / forms.total() < 0.9
+    long = "international" * 9
+    gaps = merger.gaps(5)
+    drawn = [next(gaps) for _ in range(99)]
+    ids, left = merger.segment(long, drawn[0], iter(drawn[1:]))
+    skips, (again, merges) = (), merger.known[long, ()]
+    while drawn[len(skips)] < merges:
+        skips = tuple(drawn[: len(skips) + 1])
+        again, merges = merger.known[long, skips]
+    assert len(skips) > 1 and (ids, left) == (again, drawn[len(skips)] - merges)
+
+
 def test_token_counts_match_a_unigram_tokeniser(rows):
     from tokenizers import Tokenizer, models
 
