@@ -143,8 +143,15 @@ def language_column(spark: SparkSession, text: Column, words: dict[str, dict[str
 
 
 def keep_recognised(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The documents (columns doc_id, text, lang) whose language is recognised with at least ``min_score``."""
-    language = language_column(documents.sparkSession, F.col("text"), learn_words(documents))
+    """The documents (columns doc_id, text, lang) whose language is recognised with at least ``min_score``.
+
+    If no labelled document gives words to learn from, no language can be
+    told, and all documents with a letter are kept.
+    """
+    words = learn_words(documents)
+    if not any(words.values()):
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    language = language_column(documents.sparkSession, F.col("text"), words)
     found = prepared(documents).select(F.struct("*").alias("document"), language.alias("language"))
     return found.where((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") >= min_score)).select("document.*")
 

@@ -159,6 +159,12 @@ def test_languages_of_held_out_documents(spark):
     assert language.Recogniser({}).recognise("word") == ("und", 0.0)
 
 
+def test_documents_without_any_language_label_are_kept(documents, rows):
+    kept = language.keep_recognised(documents)
+    assert kept.columns == documents.columns
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, t in rows if re.search(r"[^\W\d_]", t or "")}
+
+
 def test_quality_measures_match_brute_force(rows):
     for _, text in rows[:80]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
