@@ -1,4 +1,4 @@
-"""JSON texts of any depth in Python, with numbers as they were written."""
+"""Deeply nested JSON texts in Python, with numbers as they were written."""
 
 from __future__ import annotations
 
@@ -21,7 +21,11 @@ def _refuse(word: str):
 
 
 def parse(text: str):
-    """The value of a JSON text; ValueError if it is not valid."""
+    """The value of a JSON text; ValueError if it is not valid.
+
+    Python's parser ends at some thousands of nested levels, which depends on
+    the stack of the process; a text beyond that is a ValueError too.
+    """
     try:
         return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_refuse)
     except RecursionError as deep:
@@ -37,11 +41,22 @@ def scalar(value) -> str:
 
 def compact(value, without: Collection[str] = ()) -> str:
     """``value`` as JSON text without white space and without the object keys in ``without``."""
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{scalar(k)}:{compact(x, without)}" for k, x in value.items() if k not in without) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(compact(x, without) for x in value) + "]"
-    return scalar(value)
+    out, ahead = [], [("", value)]  # what comes next, last first: a text, and a value behind it unless it is a closing bracket
+    while ahead:
+        before, *rest = ahead.pop()
+        out.append(before)
+        for x in rest:
+            if isinstance(x, dict):
+                inner, brackets = [(f"{scalar(k)}:", v) for k, v in x.items() if k not in without], "{}"
+            elif isinstance(x, list):
+                inner, brackets = [("", v) for v in x], "[]"
+            else:
+                out.append(scalar(x))
+                continue
+            out.append(brackets[0])
+            ahead.append((brackets[1],))
+            ahead.extend((f",{name}" if n else name, v) for n, (name, v) in reversed([*enumerate(inner)]))
+    return "".join(out)
 
 
 def without_keys(text: Column, keys: Collection[str]) -> Column:

@@ -78,6 +78,12 @@ def test_secrets_ten_levels_deep_are_removed():
     assert compact(parse(text), ["token"]) == json.dumps(nested(10, {"host": 1.5}), separators=(",", ":"))
 
 
+def test_lists_thousands_of_levels_deep_are_written():
+    deep = "[" * 3000 + '{"a":[1.50,"x",null],"b":{}}' + "]" * 3000
+    assert compact(parse(deep)) == deep
+    assert flat_fields(f'{{"k":{deep}}}') == {"k": deep}
+
+
 def test_documents_forty_levels_deep_are_flattened(spark):
     assert flat_fields(json.dumps(nested(40, 1))) == {"_".join("k" * 40): "1"}
     assert flat_fields('{"a": [10005911.5, 1.0]}') == {"a": "[10005911.5,1.0]"}
