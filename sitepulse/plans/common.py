@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.timeutil import ts_lit
 from sitepulse.scope import Scope
-
-
-# Partition column of date-partitioned fact tables (UTC day of the reading).
-DATE_PARTITION = "date"
+from sitepulse.sources.tables import DATE_PARTITION
 
 
 def in_range(df: DataFrame, scope: Scope, time: str = "timestamp") -> DataFrame:

@@ -9,17 +9,21 @@ and resolution are ordinary DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.jsonpath import is_array, is_number, is_object, is_string
 from sitepulse.functions.jsontext import without_keys
+from sitepulse.functions.timeutil import ts_lit
 from sitepulse.operators.latest import newest_row
 from sitepulse.plans.common import overlapping
 from sitepulse.plans.water import valid_zone
 from sitepulse.scope import DEFAULT_SCOPE, Scope
 from sitepulse.streaming.runner import ship_package
 from sitepulse.sources.tables import Tables
+from sitepulse.sources.versions import loaded, merged, store_at
 
 # Integration blocks a site may configure, in the order they are listed.
 INTEGRATIONS = [
@@ -176,44 +180,73 @@ def _changed(new: Column, old: Column) -> Column:
     return (new.isNull() != old.isNull()) | F.coalesce(F.abs(new - old) > MERGE_TOLERANCE, F.lit(False))
 
 
-def merge_sites(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the latest valid site configuration into locations by exact name.
+def configured_sites(t: Tables) -> DataFrame:
+    """Name, coordinates and capacity of every site in the latest valid document."""
+    lat, lon = coordinates(F.col("block"))
+    return valid_latest_sites(t).select(
+        "name", lat.alias("n_lat"), lon.alias("n_lon"), _g(F.col("block"), "$.capacity_kw", "double").alias("n_cap")
+    )
+
+
+def site_changes(locations: DataFrame, configured: DataFrame) -> DataFrame:
+    """``locations`` with the configured sites merged in by exact name, and what happened to each row (``action``).
 
     New names are inserted; known names change only when a coordinate or the
     capacity moved by more than the tolerance or changed nullness; timezone
     is never copied; locations absent from the document stay as they are.
     """
-    t = Tables(spark, root)
-    lat, lon = coordinates(F.col("block"))
-    doc = valid_latest_sites(t).select(
-        "name", lat.alias("n_lat"), lon.alias("n_lon"), _g(F.col("block"), "$.capacity_kw", "double").alias("n_cap")
-    )
-    cur = t.read("locations").select("name", "latitude", "longitude", "capacity_kw", "timezone", F.lit(True).alias("__known"))
-    j = cur.join(doc.withColumn("__doc", F.lit(True)), "name", "full_outer")
+    j = locations.withColumn("__known", F.lit(True)).join(configured.withColumn("__doc", F.lit(True)), "name", "full_outer")
     changed = _changed(F.col("n_lat"), F.col("latitude")) | _changed(F.col("n_lon"), F.col("longitude")) | _changed(F.col("n_cap"), F.col("capacity_kw"))
     action = (
         F.when(F.col("__known").isNull(), F.lit("insert"))
         .when(F.col("__doc").isNotNull() & changed, F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
-    take_new = action.isin("insert", "update")
-    return j.select(
-        "name",
-        F.when(take_new, F.col("n_lat")).otherwise(F.col("latitude")).alias("latitude"),
-        F.when(take_new, F.col("n_lon")).otherwise(F.col("longitude")).alias("longitude"),
-        F.when(take_new, F.col("n_cap")).otherwise(F.col("capacity_kw")).alias("capacity_kw"),
-        F.when(action == "insert", F.lit(None).cast("string")).otherwise(F.col("timezone")).alias("timezone"),
-        action.alias("action"),
-    )
+    j = j.withColumn("action", action)
+    take_new = F.col("action") != "unchanged"
+    return j.withColumns({
+        "latitude": F.when(take_new, F.col("n_lat")).otherwise(F.col("latitude")),
+        "longitude": F.when(take_new, F.col("n_lon")).otherwise(F.col("longitude")),
+        "capacity_kw": F.when(take_new, F.col("n_cap")).otherwise(F.col("capacity_kw")),
+    }).select(*locations.columns, "action")
 
 
-def merge_panel_names(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert panel names and sites into the panel dimension; a missing value keeps the known one.
+def merged_locations(locations: DataFrame, configured: DataFrame, now: dt.datetime) -> DataFrame:
+    """The location table after the merge.
 
-    A panel's site is that of its latest panel payload; its new name is the
-    name of the site's only configured panel when the site lists exactly one.
+    Known sites keep their id and creation time; new ones are numbered after
+    the greatest id, in the order of their names.
+    """
+    changes, stamp = site_changes(locations, configured), ts_lit(now)
+    greatest = locations.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = changes.where("action = 'insert'").withColumns({
+        "id": F.lit(greatest) + F.row_number().over(Window.orderBy("name")),  # new sites of one document: a few rows
+        "created_at": stamp, "updated_at": stamp,
+    })
+    updated = F.when(F.col("action") == "update", stamp).otherwise(F.col("updated_at"))
+    known = changes.where("action != 'insert'").withColumn("updated_at", updated)
+    return known.unionByName(new).select(*locations.columns)
+
+
+def merge_sites(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Upsert the latest valid site configuration into locations; what happened to each site.
+
+    The table is published below ``base`` (a new folder in the shared work
+    folder by default), where it is loaded first if the folder has none.
+    """
+    t, store = Tables(spark, root), store_at(spark, base, "sites")
+    configured, now = configured_sites(t), dt.datetime.now(dt.timezone.utc)
+    loaded(store, "locations", t.read("locations"))
+    before, _ = merged(store, "locations", lambda locations: merged_locations(locations, configured, now))
+    return site_changes(before, configured).select("name", "latitude", "longitude", "capacity_kw", "timezone", "action")
+
+
+def configured_panels(t: Tables) -> DataFrame:
+    """(panel_serial, n_name, n_loc) of every panel that was polled.
+
+    A panel's site is that of its latest payload; its new name is the name of
+    the site's only configured panel when the site lists exactly one.
     """
-    t = Tables(spark, root)
     seen = (
         t.read("payloads").where(F.col("integration") == "span").where(F.col("device_id").isNotNull())
         .join(t.sites, "site")
@@ -226,13 +259,25 @@ def merge_panel_names(spark: SparkSession, root: str) -> DataFrame:
         F.col("name").alias("site"),
         F.when(F.size(panels) == 1, _g(F.element_at(panels, 1), "$.name", "string")).alias("n_name"),
     )
-    configured = latest.join(names, "site", "left")
-    cur = t.read("panels").select("panel_serial", "panel_name", "location_id")
-    return cur.join(configured, "panel_serial", "full_outer").select(
-        "panel_serial",
-        F.coalesce("n_name", "panel_name").alias("panel_name"),
-        F.coalesce("n_loc", "location_id").alias("location_id"),
-    )
+    return latest.join(names, "site", "left").drop("site")
+
+
+def merged_panels(panels: DataFrame, configured: DataFrame, now: dt.datetime) -> DataFrame:
+    """The panel table after the merge: a missing value keeps the known one; ``updated_at`` follows changed rows."""
+    name, site = F.coalesce("n_name", "panel_name"), F.coalesce("n_loc", "location_id")
+    same = name.eqNullSafe(F.col("panel_name")) & site.eqNullSafe(F.col("location_id")) & F.col("__known").isNotNull()
+    j = panels.withColumn("__known", F.lit(True)).join(configured, "panel_serial", "full_outer")
+    return j.select("panel_serial", name.alias("panel_name"), site.alias("location_id"),
+                    F.when(same, F.col("updated_at")).otherwise(ts_lit(now)).alias("updated_at"))
+
+
+def merge_panel_names(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Upsert panel names and sites into the panel dimension, published as :func:`merge_sites` does."""
+    t, store = Tables(spark, root), store_at(spark, base, "panels")
+    configured, now = configured_panels(t), dt.datetime.now(dt.timezone.utc)
+    loaded(store, "panels", t.read("panels"))
+    _, panels = merged(store, "panels", lambda panels: merged_panels(panels, configured, now))
+    return panels.select("panel_serial", "panel_name", "location_id")
 
 
 def site_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.jsonpath import is_array, is_number, is_object, is_string
 from sitepulse.functions.timeutil import ts_lit
+from sitepulse.operators.latest import newest_row
 from sitepulse.sources.payloads import payloads_of
 from sitepulse.sources.tables import Tables
+from sitepulse.sources.versions import loaded, merged, store_at
 
 
 def _g(v: Column, path: str, typ: str = "variant") -> Column:
@@ -503,17 +505,25 @@ def battery_banks_from_site_info(p: DataFrame) -> DataFrame:
     return banks.unionByName(placeholders).select(*BANK_COLUMNS)
 
 
-def discover_battery_banks(spark: SparkSession, root: str) -> DataFrame:
-    """Banks of energy sites that have none yet, from each site's latest site-info payload."""
-    from sitepulse.operators.latest import newest_row
-
-    t = Tables(spark, root)
+def found_banks(t: Tables, known: DataFrame) -> DataFrame:
+    """Banks of energy sites that ``known`` has none of, from each site's latest site-info payload."""
     landed = t.read("payloads").unionByName(t.read("site_info_payloads"))
     p = payloads_of(t, "tesla", "site_info", landed).where(is_object(F.col("v")) & F.col("device_id").isNotNull()).join(
-        t.battery_banks.select(F.col("energy_site_id").alias("device_id")), "device_id", "left_anti"
+        known.select(F.col("energy_site_id").alias("device_id")), "device_id", "left_anti"
     )
-    latest = newest_row(p, ["device_id"], [F.col("fetched_at").desc(), F.col("payload_id").desc()])
-    return battery_banks_from_site_info(latest)
+    return battery_banks_from_site_info(newest_row(p, ["device_id"], [F.col("fetched_at").desc(), F.col("payload_id").desc()]))
+
+
+def discover_battery_banks(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Find the banks of energy sites that have none yet, and merge them into ``battery_banks``; the new banks.
+
+    The table is published below ``base`` (a new folder in the shared work
+    folder by default), where it is loaded first if the folder has none.
+    """
+    t, store, now = Tables(spark, root), store_at(spark, base, "banks"), dt.datetime.now(dt.timezone.utc)
+    loaded(store, "battery_banks", t.read("battery_banks"))
+    before, after = merged(store, "battery_banks", lambda banks: merge_banks(banks, found_banks(t, banks), now))
+    return after.join(before, "id", "left_anti").select(*BANK_COLUMNS)
 
 
 def merge_banks(current: DataFrame, found: DataFrame, now: dt.datetime) -> DataFrame:

@@ -1,24 +1,28 @@
 """Table maintenance: circuit compaction and snapshot throttling.
 
-Parquet has no in-place update, so maintenance jobs produce the new content
-of a table as a DataFrame and a separate writer publishes it (see
-``sitepulse.sources.sinks``).  Only rows older than the cutoff are read for
-compaction, and epoch-aligned buckets that divide a day never cross a UTC
-date, so a date-partitioned table is rewritten only in the dates it touches.
+Rewritten tables are published as versions (see ``sitepulse.sources.versions``).
+Compaction reads only days before the cutoff and rewrites only those with
+something to compact: epoch-aligned buckets that divide a day never cross a
+UTC date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.functions.timeutil import ts_lit
+from sitepulse.functions.timeutil import epoch_bucket, ts_lit
 from sitepulse.operators.aggregate import downsample
 from sitepulse.operators.throttle import throttle_rows
 from sitepulse.scope import utc
-from sitepulse.sources.tables import Tables
+from sitepulse.sources.tables import DATE_PARTITION, Tables
+from sitepulse.sources.versions import TableStore, Version, Written, loaded, published, store_at
+
+CIRCUITS = "circuit_readings"
 
 # Compaction defaults: rows older than 30 days before as_of, 30-minute buckets.
 COMPACT_AS_OF = utc(2026, 4, 5)
@@ -55,40 +59,66 @@ def compacted_buckets(readings: DataFrame, cutoff: dt.datetime, bucket_minutes:
     ).withColumnRenamed("row_count", "original_count")
 
 
+def compact_days(store: TableStore, cutoff: dt.datetime, bucket_minutes: int = COMPACT_BUCKET_MINUTES) -> DataFrame:
+    """Compact the stored ``circuit_readings`` before ``cutoff``; the rows that were inserted.
+
+    Days without a bucket of two or more rows keep their files, so a second
+    pass publishes nothing.  Readings added to a day meanwhile are not lost:
+    the pass then starts anew from the version that has them.
+    """
+    inserted = None
+
+    def compacted(version: Version) -> Version:
+        nonlocal inserted
+        last = cutoff.astimezone(dt.timezone.utc).date().isoformat()
+        old = store.read(CIRCUITS, version, [day for day in version.days(CIRCUITS) if day <= last]).where(F.col("timestamp") < ts_lit(cutoff))
+        buckets = old.groupBy(DATE_PARTITION, "panel_serial", "circuit_id", epoch_bucket("timestamp", bucket_minutes)).count()
+        days = [row[0].isoformat() for row in buckets.where("count > 1").select(DATE_PARTITION).distinct().collect()]
+        kept, new = compacted_parts(store.read(CIRCUITS, version, days), cutoff, bucket_minutes)
+        inserted = store.write(CIRCUITS, new, "timestamp") if days else Written(CIRCUITS, version.tables[CIRCUITS]["schema"], {})
+        return version.replacing(store.write(CIRCUITS, kept, "timestamp"), days).adding(inserted) if days else version
+
+    store.update(compacted)
+    return store.rows(inserted)
+
+
 def compact_circuits(
     spark: SparkSession,
     root: str,
     as_of: dt.datetime = COMPACT_AS_OF,
     last_days: int = COMPACT_LAST_DAYS,
     bucket_minutes: int = COMPACT_BUCKET_MINUTES,
+    base: str | None = None,
 ) -> DataFrame:
-    """The rows compaction inserts: one per old multi-row (panel, circuit, 30-minute bucket)."""
-    c = Tables(spark, root).read("circuit_readings")
-    new = compacted_buckets(c, compaction_cutoff(as_of, last_days), bucket_minutes)
+    """The rows compaction inserts: one per old multi-row (panel, circuit, 30-minute bucket).
+
+    The readings are kept as versions below ``base`` (a new folder in the
+    shared work folder by default), where they are loaded first if it has none.
+    """
+    store = store_at(spark, base, "compacted")
+    loaded(store, CIRCUITS, Tables(spark, root).read(CIRCUITS), "timestamp")
+    new = compact_days(store, compaction_cutoff(as_of, last_days), bucket_minutes)
     return new.select(
-        "panel_serial", "circuit_id", "bucket_start", "timestamp", "location_id", "circuit_name",
-        "instant_power_w", "import_energy_wh", "export_energy_wh", "relay_state", "priority", "original_count",
+        "panel_serial", "circuit_id", epoch_bucket("timestamp", bucket_minutes).alias("bucket_start"), "timestamp", "location_id", "circuit_name",
+        "instant_power_w", "import_energy_wh", "export_energy_wh", "relay_state", "priority",
+        F.get_json_object("raw_data", "$.original_count").cast("bigint").alias("original_count"),
     )
 
 
-def compacted_table(readings: DataFrame, cutoff: dt.datetime, bucket_minutes: int) -> tuple[DataFrame, DataFrame]:
-    """The whole table after compaction, and the per-run report.
+def compacted_parts(readings: DataFrame, cutoff: dt.datetime, bucket_minutes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that compaction keeps as they are, and those that it inserts.
 
-    Rows of replaced buckets are dropped, the aggregated rows (tagged in
-    ``raw_data`` with their original count, with a deterministic id) are
-    added, every other row is kept as it is.  Running it on its own output
-    with the same parameters changes nothing, because every old bucket then
-    holds a single row.
+    Inserted rows are tagged in ``raw_data`` with the number of rows they
+    replace and have a deterministic id.  Compacting the result again with the
+    same parameters inserts nothing, because every old bucket then holds a
+    single row.
     """
-    from sitepulse.functions.timeutil import epoch_bucket
-
     keyed = readings.withColumn("bucket_start", epoch_bucket("timestamp", bucket_minutes))
     old = keyed.where(F.col("timestamp") < ts_lit(cutoff))
     counts = old.groupBy("panel_serial", "circuit_id", "bucket_start").agg(F.count(F.lit(1)).alias("__n"))
-    replaced = counts.where(F.col("__n") >= 2).drop("__n")
-    untouched = keyed.join(replaced, ["panel_serial", "circuit_id", "bucket_start"], "left_anti").select(*CIRCUIT_COLUMNS)
-    new = compacted_buckets(readings, cutoff, bucket_minutes)
-    inserted = new.select(
+    same = [F.col(f"k.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ("panel_serial", "circuit_id", "bucket_start")]
+    untouched = keyed.alias("k").join(counts.where("__n > 1").alias("r"), reduce(and_, same), "left_anti").select(*CIRCUIT_COLUMNS)
+    inserted = compacted_buckets(readings, cutoff, bucket_minutes).select(
         F.xxhash64("panel_serial", "circuit_id", "bucket_start").alias("id"),
         "location_id", "timestamp", "source", "panel_serial", "circuit_id", "circuit_name", "tabs",
         "instant_power_w", "import_energy_wh", "export_energy_wh", "relay_state", "priority",
@@ -96,19 +126,18 @@ def compacted_table(readings: DataFrame, cutoff: dt.datetime, bucket_minutes: in
         F.to_json(F.struct(F.lit(True).alias("aggregated"), F.col("original_count"))).alias("raw_data"),
         F.col("timestamp").alias("created_at"),
     )
-    report = new.agg(
-        F.coalesce(F.sum("original_count"), F.lit(0)).alias("rows_deleted"),
-        F.count(F.lit(1)).alias("rows_inserted"),
-        F.count(F.lit(1)).alias("buckets"),
-    ).withColumn("net_reduction", F.col("rows_deleted") - F.col("rows_inserted"))
-    return untouched.unionByName(inserted), report
+    return untouched, inserted
 
 
-def throttle_circuit_snapshots(spark: SparkSession, root: str, gap_seconds: int = SNAPSHOT_GAP_SECONDS) -> DataFrame:
+def throttle_circuit_snapshots(spark: SparkSession, root: str, gap_seconds: int = SNAPSHOT_GAP_SECONDS, base: str | None = None) -> DataFrame:
     """Circuit rows of the snapshots kept when a panel's snapshot is accepted only
-    ``gap_seconds`` after the last accepted one."""
-    c = Tables(spark, root).read("circuit_readings").select("id", "panel_serial", "timestamp", "circuit_id")
-    return throttle_rows(c, ["panel_serial"], "timestamp", gap_seconds)
+    ``gap_seconds`` after the last accepted one.
+
+    The thinned table is published below ``base`` (a new folder in the shared
+    work folder by default); thinning it again keeps every row.
+    """
+    thinned = throttle_rows(Tables(spark, root).read(CIRCUITS), ["panel_serial"], "timestamp", gap_seconds)
+    return published(store_at(spark, base, "throttled"), CIRCUITS, thinned, "timestamp").select("id", "panel_serial", "timestamp", "circuit_id")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -144,9 +173,12 @@ def compaction_report(
     bucket_minutes: int = COMPACT_BUCKET_MINUTES,
 ) -> DataFrame:
     """What a compaction pass reports: rows deleted and inserted, buckets, net reduction."""
-    c = Tables(spark, root).read("circuit_readings")
-    _, report = compacted_table(c, compaction_cutoff(as_of, last_days), bucket_minutes)
-    return report
+    c = Tables(spark, root).read(CIRCUITS)
+    return compacted_buckets(c, compaction_cutoff(as_of, last_days), bucket_minutes).agg(
+        F.coalesce(F.sum("original_count"), F.lit(0)).alias("rows_deleted"),
+        F.count(F.lit(1)).alias("rows_inserted"),
+        F.count(F.lit(1)).alias("buckets"),
+    ).withColumn("net_reduction", F.col("rows_deleted") - F.col("rows_inserted"))
 
 COMPACTION_REPORT_SQL = f"""
 SELECT coalesce(sum(original_count), 0) AS rows_deleted, count(*) AS rows_inserted, count(*) AS buckets,

@@ -8,6 +8,8 @@ integrate over time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from sitepulse.operators.integrate import JOULES_PER_KWH, trapezoid
 from sitepulse.operators.latest import latest_rows, newest_row
 from sitepulse.operators.reshape import combine_scalars, melt
 from sitepulse.plans.common import in_range, in_sites, in_sources, local_day_bounds, up_to_now
-from sitepulse.scope import DEFAULT_SCOPE, Scope
-from sitepulse.sources.tables import Tables
+from sitepulse.scope import DEFAULT_SCOPE, Scope, utc
+from sitepulse.sources.tables import DATE_PARTITION, Tables
+from sitepulse.sources.versions import TableStore, Version, published, store_at
 
 ALL = Scope()
 NOW = Scope(as_of=DEFAULT_SCOPE.as_of, tz=DEFAULT_SCOPE.tz)
@@ -255,23 +258,20 @@ def energy_overview(spark: SparkSession, root: str, scope: Scope = NOW) -> DataF
     )
 
 
-def site_daily_energy(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
-    """Daily produced, consumed, imported and exported kWh per site over the whole history.
+def daily_energy(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Produced, consumed, imported and exported kWh per site and UTC day.
 
     Minute sums (nulls as 0) across sources, trapezoid-integrated within each
-    UTC day; the day's last point is held until the next UTC midnight.  The
-    window partition is one site-day, bounded whatever the history length.
+    day; the day's last point is held until the next midnight.  The window
+    partition is one site-day, bounded whatever the history length.
     """
-    t = Tables(spark, root)
     measures = {"produced": "power_produced", "consumed": "power_consumed", "imported": "power_imported", "exported": "power_exported"}
-    p = in_sources(in_range(t.power_readings, scope), scope)
-    pts = p.groupBy("location_id", utc_day("timestamp").alias("day"), minute_of("timestamp").alias("minute")).agg(
+    pts = readings.groupBy("location_id", utc_day("timestamp").alias("day"), minute_of("timestamp").alias("minute")).agg(
         *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(k) for k, c in measures.items()]
     )
     day_end = F.to_timestamp(F.date_add(F.col("day"), 1))
     per_day = trapezoid(pts, ["location_id", "day"], "minute", list(measures), day_end)
-    named = in_sites(per_day.join(t.sites, "location_id"), scope)
-    return named.select(
+    return per_day.join(sites, "location_id").select(
         "location_id",
         "day",
         F.col("site").alias("name"),
@@ -279,6 +279,60 @@ def site_daily_energy(spark: SparkSession, root: str, scope: Scope = ALL) -> Dat
     )
 
 
+def site_daily_energy(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
+    """Daily produced, consumed, imported and exported kWh per site over the whole history."""
+    t = Tables(spark, root)
+    return in_sites(daily_energy(in_sources(in_range(t.power_readings, scope), scope), t.sites), scope, "name")
+
+
+READINGS, DAILY_ENERGY = "power_readings", "daily_energy"
+# Readings inserted from then on count as arriving after the daily table was first stored.
+REFRESH_SINCE = utc(2026, 3, 20)
+
+
+def refresh_stored_energy(store: TableStore, sites: DataFrame) -> DataFrame:
+    """Bring the stored daily energy up to date with the stored readings; the daily table.
+
+    Only days with new folders of readings are looked at, and of those only
+    the sites with new readings are worked out anew, however late these came;
+    other days keep their files.  ``renewed`` tells which rows a later refresh
+    than the first made.  Without new readings nothing is written.
+    """
+
+    def refresh(version: Version) -> Version:
+        news = version.news(DAILY_ENERGY, READINGS)
+        if not news and DAILY_ENERGY in version.tables:
+            return version
+        first = DAILY_ENERGY not in version.tables
+        readings = store.read(READINGS, version, news)
+        if first:
+            written = store.write(DAILY_ENERGY, daily_energy(readings, sites).withColumn("renewed", F.lit(False)), "day")
+        else:
+            arrived = store.folders(READINGS, version, [folder for folders in news.values() for folder in folders])
+            touched = arrived.select("location_id", F.col(DATE_PARTITION).alias("day")).distinct()
+            renewed = daily_energy(readings.join(touched.withColumnRenamed("day", DATE_PARTITION), ["location_id", DATE_PARTITION], "left_semi"), sites)
+            kept = store.read(DAILY_ENERGY, version, news).drop(DATE_PARTITION).join(touched, ["location_id", "day"], "left_anti")
+            written = store.write(DAILY_ENERGY, kept.unionByName(renewed.withColumn("renewed", F.lit(True))), "day")
+        return version.replacing(written, news).made_from(DAILY_ENERGY, READINGS)
+
+    return store.read(DAILY_ENERGY, store.update(refresh)).drop(DATE_PARTITION)
+
+
+def refresh_daily_energy(spark: SparkSession, root: str, since: dt.datetime = REFRESH_SINCE, base: str | None = None) -> DataFrame:
+    """The stored daily energy of every site after readings inserted from ``since`` on have arrived.
+
+    Readings and daily table are kept below ``base`` (a new folder in the
+    shared work folder by default).
+    """
+    t, store = Tables(spark, root), store_at(spark, base, "daily_energy")
+    late = F.coalesce(F.col("created_at") >= ts_lit(since), F.lit(False))
+    for arriving in (~late, late):
+        written = store.write(READINGS, t.power_readings.where(arriving), "timestamp")
+        store.update(lambda version: version.adding(written))
+        stored = refresh_stored_energy(store, t.sites)
+    return stored
+
+
 def production_share(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Each site's share of all production per UTC day.
 
@@ -328,9 +382,14 @@ def dedupe_readings(p: DataFrame) -> DataFrame:
     return newest_row(p, ["location_id", "source", "timestamp"], [F.col("created_at").desc(), F.col("id").desc()])
 
 
-def dedupe_power_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Remove repeated polls from power_readings (see ``dedupe_readings``)."""
-    return dedupe_readings(Tables(spark, root).power_readings).select(*POWER_COLUMNS)
+def dedupe_power_readings(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Remove repeated polls from power_readings (see ``dedupe_readings``).
+
+    The table is published below ``base`` (a new folder in the shared work
+    folder by default).
+    """
+    rows = dedupe_readings(Tables(spark, root).power_readings)
+    return published(store_at(spark, base, "deduplicated"), READINGS, rows, "timestamp").select(*POWER_COLUMNS)
 
 
 def downsample_readings(p: DataFrame, minutes: int = 30) -> DataFrame:

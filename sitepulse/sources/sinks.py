@@ -2,14 +2,13 @@
 
 Tables are Parquet folders.  Appends are idempotent: rows whose natural key
 is already stored are dropped before writing, so re-running a job or
-replaying a micro-batch adds nothing.  Rewrites never overwrite a folder the
-same plan reads: the new content goes to a fresh folder first.
+replaying a micro-batch adds nothing.  Tables that are rewritten are kept as
+versions (see ``sitepulse.sources.versions``).
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -20,10 +19,6 @@ from pyspark.sql import types as T
 
 from sitepulse.operators.latest import newest_row
 from sitepulse.sources.schemas import TABLES
-from sitepulse.sources.tables import table_path
-
-# The list of complete versions below a folder of published tables.
-PUBLISHED = "published.parquet"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -85,42 +80,6 @@ def with_declared_columns(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols, *[c for c in df.columns if c not in declared.names])
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str) -> str:
-    """Write the tables as one new version below ``base`` and publish it once all are complete.
-
-    Returns the version's folder.  A version is published by one row in a
-    small list, so readers see all of its tables or none, and the tables that
-    the plans read stay as they are.
-    """
-    root = new_version_path(f"{base.rstrip('/')}/tables")
-    for name, df in tables.items():
-        write_table(df, table_path(root, name))
-    row = spark.range(1).select(F.lit(root).alias("root"), F.current_timestamp().alias("published_at"))
-    row.write.mode("append").parquet(f"{base.rstrip('/')}/{PUBLISHED}")
-    return root
-
-
-def published_root(spark: SparkSession, base: str) -> str | None:
-    """The folder of the newest complete version below ``base``."""
-    versions = stored_table(spark, f"{base.rstrip('/')}/{PUBLISHED}", "root string, published_at timestamp")
-    newest = versions and versions.agg(F.max_by("root", "published_at")).first()
-    return newest and newest[0]
-
-
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the full content of a new table folder."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def new_version_path(base: str) -> str:
-    """A fresh folder name for the next version of a table."""
-    return f"{base.rstrip('/')}.v-{uuid.uuid4().hex[:12]}"
-
-
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 

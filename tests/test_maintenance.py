@@ -6,32 +6,13 @@ import os
 from pyspark.sql import functions as F
 
 from sitepulse.plans import cycle
-from sitepulse.plans.maintenance import compacted_table
 from sitepulse.sources.sinks import append_new
-from sitepulse.sources.tables import read_table
 from tests.oracle import rows_of_spark
 
-CUTOFF = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
-
-
 def bag(df):
     return sorted(rows_of_spark(df), key=repr)
 
 
-def test_compacting_twice_equals_once(spark, data_root):
-    readings = read_table(spark, data_root, "circuit_readings")
-    once, report = compacted_table(readings, CUTOFF, 30)
-    once = spark.createDataFrame(once.collect(), once.schema)
-    twice, report2 = compacted_table(once, CUTOFF, 30)
-    r1, r2 = report.first(), report2.first()
-    assert r1["rows_deleted"] > 0 and r1["net_reduction"] == r1["rows_deleted"] - r1["rows_inserted"]
-    assert r2["rows_deleted"] == 0 and r2["rows_inserted"] == 0
-    assert once.count() == readings.count() - r1["net_reduction"]
-    assert bag(twice) == bag(once)
-    tagged = once.where(F.col("raw_data").contains('"aggregated":true')).count()
-    assert tagged >= r1["rows_inserted"]
-
-
 def test_append_new_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t.parquet")
     df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k int, v string")

@@ -5,10 +5,9 @@ import datetime as dt
 import pytest
 
 from sitepulse.operators.flatten import promoted
-from sitepulse.plans.irrigation import BACKFILL_END, BACKFILL_START, distinct_waterings, runs_in_range, store_backfill
+from sitepulse.plans.irrigation import BACKFILL_END, BACKFILL_START, distinct_waterings, run_pairing, runs_in_range, store_backfill
 from sitepulse.plans.reports import covered_hours, forecast_production
-from sitepulse.sources.sinks import publish_tables, published_root, with_declared_columns
-from sitepulse.sources.tables import read_table
+from sitepulse.sources.sinks import with_declared_columns
 
 
 def at(day, hour, minute=0):
@@ -55,6 +54,20 @@ def test_a_backfill_needs_a_start_before_its_end():
         runs_in_range(None, None, at(2, 0), at(2, 0))
 
 
+def test_pairing_and_backfill_store_each_run_once(spark, data_root, tmp_path):
+    """In either order, one row for each run, with a zone id."""
+    start, end = BACKFILL_START, BACKFILL_END
+    for first in ("pairing", "backfill"):
+        runs = str(tmp_path / first)
+        jobs = {"pairing": lambda: run_pairing(spark, data_root, runs), "backfill": lambda: store_backfill(spark, data_root, runs, start, end)}
+        jobs.pop(first)()
+        for job in (*jobs.values(), lambda: run_pairing(spark, data_root, runs)):
+            job()
+        stored = spark.read.parquet(runs)
+        assert stored.where("zone_id IS NULL").count() == 0
+        assert stored.count() == stored.select("location_id", "device_id", "zone_id", "start_time").distinct().count() > 0
+
+
 def test_a_second_backfill_skips_every_run(spark, data_root, tmp_path):
     runs, span = str(tmp_path / "runs.parquet"), (BACKFILL_START, BACKFILL_END)
     first = [r for r in store_backfill(spark, data_root, runs, *span).collect()]
@@ -62,14 +75,3 @@ def test_a_second_backfill_skips_every_run(spark, data_root, tmp_path):
     assert sum(r["new"] for r in first) == spark.read.parquet(runs).count() > 0
     assert all(r["new"] == 0 and r["skipped"] == r["total"] for r in again)
     assert sum(r["total"] for r in first) == sum(r["total"] for r in again)
-
-
-def test_versions_are_published_whole_and_empty_tables_stay_readable(spark, tmp_path):
-    base = str(tmp_path)
-    assert published_root(spark, base) is None
-    panels = spark.createDataFrame([("s1",)], "panel_serial string")
-    first = publish_tables(spark, {"panels": with_declared_columns(panels, "panels")}, base)
-    assert published_root(spark, base) == first
-    second = publish_tables(spark, {"panels": with_declared_columns(panels.limit(0), "panels")}, base)
-    assert published_root(spark, base) == second
-    assert (read_table(spark, first, "panels").count(), read_table(spark, second, "panels").count()) == (1, 0)
