@@ -35,7 +35,7 @@ def _known(t: Tables, scope: Scope) -> DataFrame:
 
 def latest_snapshots(t: Tables, scope: Scope = ALL) -> DataFrame:
     """Each panel's newest snapshot: all its rows at its greatest timestamp."""
-    c = in_sites(t.circuit_readings.join(t.sites, "location_id"), scope)
+    c = in_sites(t.recent("circuit_readings").join(t.sites, "location_id"), scope)
     return latest_rows(c, ["panel_serial"], "timestamp")
 
 

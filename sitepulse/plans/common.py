@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.timeutil import ts_lit
 from sitepulse.scope import Scope
-from sitepulse.sources.tables import DATE_PARTITION
+from sitepulse.sources.schemas import DATE_PARTITION
 
 
 def in_range(df: DataFrame, scope: Scope, time: str = "timestamp") -> DataFrame:
@@ -33,9 +33,7 @@ def in_range(df: DataFrame, scope: Scope, time: str = "timestamp") -> DataFrame:
 
 def up_to_now(df: DataFrame, scope: Scope, time: str = "timestamp") -> DataFrame:
     """Ignore facts after ``as_of`` so a replay never sees later data."""
-    if scope.as_of is not None:
-        df = df.where(F.col(time) <= ts_lit(scope.as_of))
-    return df
+    return in_range(df, Scope(end=scope.as_of), time)
 
 
 def overlapping(df: DataFrame, scope: Scope, start: str, end: str) -> DataFrame:

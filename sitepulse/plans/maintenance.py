@@ -19,7 +19,8 @@ from sitepulse.functions.timeutil import epoch_bucket, ts_lit
 from sitepulse.operators.aggregate import downsample
 from sitepulse.operators.throttle import throttle_rows
 from sitepulse.scope import utc
-from sitepulse.sources.tables import DATE_PARTITION, Tables
+from sitepulse.sources.schemas import DATE_PARTITION
+from sitepulse.sources.tables import Tables
 from sitepulse.sources.versions import TableStore, Version, Written, loaded, published, store_at
 
 CIRCUITS = "circuit_readings"

@@ -41,7 +41,7 @@ def panel_feedthrough_power(spark: SparkSession, root: str, scope: Scope = ALL)
 
 
 def _latest(t: Tables, scope: Scope) -> DataFrame:
-    p = in_sites(t.panel_readings.join(t.sites, "location_id"), scope)
+    p = in_sites(t.recent("panel_readings").join(t.sites, "location_id"), scope)
     return with_panel_label(latest_rows(p, ["panel_serial"], "timestamp"), t.panels)
 
 

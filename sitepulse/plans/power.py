@@ -22,7 +22,8 @@ from sitepulse.operators.latest import latest_rows, newest_row
 from sitepulse.operators.reshape import combine_scalars, melt
 from sitepulse.plans.common import in_range, in_sites, in_sources, local_day_bounds, up_to_now
 from sitepulse.scope import DEFAULT_SCOPE, Scope, utc
-from sitepulse.sources.tables import DATE_PARTITION, Tables
+from sitepulse.sources.schemas import DATE_PARTITION
+from sitepulse.sources.tables import Tables
 from sitepulse.sources.versions import TableStore, Version, published, store_at
 
 ALL = Scope()
@@ -137,28 +138,32 @@ def _latest_minute_rows(p: DataFrame, keys: list[str]) -> DataFrame:
     return latest_rows(p.withColumn("minute", minute_of("timestamp")), keys, "minute")
 
 
-def current_gauge(t: Tables, scope: Scope, measure: str, headroom: float = 1.0) -> DataFrame:
-    """Sum of ``measure`` over the latest minute of every (site, source), in kW,
-    with the gauge maximum from the greatest site capacity (default 20)."""
-    p = in_sources(up_to_now(t.power_readings, scope), scope)
-    rows = _latest_minute_rows(p, ["location_id", "source"]).where(F.col(measure).isNotNull())
+def current_gauges(t: Tables, scope: Scope, measures: dict[str, float]) -> DataFrame:
+    """One row with the sum of each measure over the latest minute of every (site, source), in kW,
+    and its gauge maximum (``<measure>_max``) from the greatest site capacity (default 20).
+
+    ``measures`` holds the factor on the capacity by column; one scan serves them all.
+    """
+    p = in_sources(up_to_now(t.recent("power_readings", scope.as_of), scope), scope)
+    rows = _latest_minute_rows(p, ["location_id", "source"])
     rows = in_sites(rows.join(t.locations.select(F.col("id").alias("location_id"), F.col("name").alias("site"), "capacity_kw"), "location_id"), scope)
+    sizes = {m: F.when(F.col(m).isNotNull(), F.col("capacity_kw") * headroom) for m, headroom in measures.items()}
     return rows.agg(
-        F.coalesce(F.sum(measure) / 1000.0, F.lit(0.0)).alias("kw"),
-        F.coalesce(F.max(F.col("capacity_kw") * headroom), F.lit(DEFAULT_GAUGE_MAX_KW)).alias("max_kw"),
+        *[F.coalesce(F.sum(m) / 1000.0, F.lit(0.0)).alias(m) for m in measures],
+        *[F.coalesce(F.max(size), F.lit(DEFAULT_GAUGE_MAX_KW)).alias(f"{m}_max") for m, size in sizes.items()],
     )
 
 
 def current_production(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Current production kW over all selected sites and sources, with gauge maximum."""
-    g = current_gauge(Tables(spark, root), scope, "power_produced")
-    return g.select(F.col("kw").alias("production_kw"), "max_kw")
+    g = current_gauges(Tables(spark, root), scope, {"power_produced": 1.0})
+    return g.select(F.col("power_produced").alias("production_kw"), F.col("power_produced_max").alias("max_kw"))
 
 
 def current_consumption(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Current consumption kW, gauge maximum capacity x 1.15."""
-    g = current_gauge(Tables(spark, root), scope, "power_consumed", CONSUMPTION_HEADROOM)
-    return g.select(F.col("kw").alias("consumption_kw"), "max_kw")
+    g = current_gauges(Tables(spark, root), scope, {"power_consumed": CONSUMPTION_HEADROOM})
+    return g.select(F.col("power_consumed").alias("consumption_kw"), F.col("power_consumed_max").alias("max_kw"))
 
 
 def net_power(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
@@ -168,7 +173,7 @@ def net_power(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     did not report in that minute is absent.
     """
     t = Tables(spark, root)
-    p = in_sources(up_to_now(t.power_readings, scope), scope)
+    p = in_sources(up_to_now(t.recent("power_readings", scope.as_of), scope), scope)
     rows = _latest_minute_rows(p, ["location_id"]).where(
         F.col("power_produced").isNotNull() | F.col("power_consumed").isNotNull()
     )
@@ -203,58 +208,40 @@ def production_bands(spark: SparkSession, root: str, scope: Scope = ALL) -> Data
 # ---------------------------------------------------------------- energy today
 
 
-def today_integral(t: Tables, scope: Scope, measure: str, source: str = "tesla") -> DataFrame:
-    """kWh of ``measure`` in the local day of ``as_of`` (zone ``scope.tz``), summed over sites.
+def today_integrals(t: Tables, scope: Scope, measures: list[str], source: str = "tesla") -> DataFrame:
+    """One row with the kWh of each measure in the local day of ``as_of`` (zone ``scope.tz``), summed over sites.
 
     Per site, readings are summed per minute with nulls as 0 and integrated
     by trapezoid; the last minute point is held until ``least(as_of, day end)``.
     """
     day_start, day_end = local_day_bounds(scope.as_of, scope.tz)
     until = min(scope.as_of, day_end)
-    p = (
-        t.power_readings.where(F.col("source") == source)
-        .where(F.col("timestamp") >= ts_lit(day_start))
-        .where(F.col("timestamp") < ts_lit(day_end))
-        .where(F.col("timestamp") <= ts_lit(scope.as_of))
-        .join(t.sites, "location_id")
-    )
-    p = in_sites(p, scope)
+    today = in_range(t.power_readings, Scope(start=day_start, end=until)).where(F.col("timestamp") < ts_lit(day_end))
+    p = in_sites(today.where(F.col("source") == source).join(t.sites, "location_id"), scope)
     pts = p.groupBy("location_id", minute_of("timestamp").alias("minute")).agg(
-        F.sum(F.coalesce(F.col(measure), F.lit(0.0))).alias("w")
+        *[F.sum(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in measures]
     )
-    per_site = trapezoid(pts, ["location_id"], "minute", ["w"], ts_lit(until))
-    return per_site.agg(F.coalesce(F.sum("w") / JOULES_PER_KWH, F.lit(0.0)).alias("kwh"))
+    per_site = trapezoid(pts, ["location_id"], "minute", measures, ts_lit(until))
+    return per_site.agg(*[F.coalesce(F.sum(m) / JOULES_PER_KWH, F.lit(0.0)).alias(m) for m in measures])
 
 
 def exported_today(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFrame:
     """Energy exported to the grid so far today (storage-gateway readings)."""
-    e = today_integral(Tables(spark, root), scope, "power_exported")
-    return e.select(F.col("kwh").alias("exported_kwh"), F.lit(EXPORT_GAUGE_MAX_KWH).alias("max_kwh"))
+    e = today_integrals(Tables(spark, root), scope, ["power_exported"])
+    return e.select(F.col("power_exported").alias("exported_kwh"), F.lit(EXPORT_GAUGE_MAX_KWH).alias("max_kwh"))
 
 
 def energy_overview(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFrame:
-    """One row: current production and consumption, imported and exported kWh today, gauge max.
-
-    The four parts are one-row aggregates combined into one row.
-    """
+    """One row: current production and consumption, imported and exported kWh today, gauge max."""
     t = Tables(spark, root)
-    prod = current_gauge(t, scope, "power_produced").select(
-        F.col("kw").alias("production_kw"), F.col("max_kw").alias("max_p")
-    )
-    cons = current_gauge(t, scope, "power_consumed", CONSUMPTION_HEADROOM).select(
-        F.col("kw").alias("consumption_kw"), F.col("max_kw").alias("max_c")
-    )
-    imp = today_integral(t, scope.with_(sources=None), "power_imported").select(F.col("kwh").alias("imported_kwh"))
-    exp = today_integral(t, scope.with_(sources=None), "power_exported").select(F.col("kwh").alias("exported_kwh"))
-    return (
-        combine_scalars(prod, cons, imp, exp)
-        .select(
-            "production_kw",
-            "consumption_kw",
-            "imported_kwh",
-            "exported_kwh",
-            F.greatest("max_p", "max_c").alias("max_kw"),
-        )
+    now = current_gauges(t, scope, {"power_produced": 1.0, "power_consumed": CONSUMPTION_HEADROOM})
+    today = today_integrals(t, scope, ["power_imported", "power_exported"])
+    return combine_scalars(now, today).select(
+        F.col("power_produced").alias("production_kw"),
+        F.col("power_consumed").alias("consumption_kw"),
+        F.col("power_imported").alias("imported_kwh"),
+        F.col("power_exported").alias("exported_kwh"),
+        F.greatest("power_produced_max", "power_consumed_max").alias("max_kw"),
     )
 
 
@@ -311,7 +298,7 @@ def refresh_stored_energy(store: TableStore, sites: DataFrame) -> DataFrame:
             arrived = store.folders(READINGS, version, [folder for folders in news.values() for folder in folders])
             touched = arrived.select("location_id", F.col(DATE_PARTITION).alias("day")).distinct()
             renewed = daily_energy(readings.join(touched.withColumnRenamed("day", DATE_PARTITION), ["location_id", DATE_PARTITION], "left_semi"), sites)
-            kept = store.read(DAILY_ENERGY, version, news).drop(DATE_PARTITION).join(touched, ["location_id", "day"], "left_anti")
+            kept = store.read(DAILY_ENERGY, version, set(news) - set(version.rewritten(DAILY_ENERGY, READINGS))).drop(DATE_PARTITION).join(touched, ["location_id", "day"], "left_anti")
             written = store.write(DAILY_ENERGY, kept.unionByName(renewed.withColumn("renewed", F.lit(True))), "day")
         return version.replacing(written, news).made_from(DAILY_ENERGY, READINGS)
 

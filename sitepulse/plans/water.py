@@ -17,7 +17,7 @@ from sitepulse.functions.timeutil import ts_lit, utc_day
 from sitepulse.operators.aggregate import last_per_group
 from sitepulse.operators.latest import latest_rows
 from sitepulse.operators.reshape import combine_scalars
-from sitepulse.plans.common import in_range, in_sites, overlapping, up_to_now, utc_day_bounds, utc_month_start
+from sitepulse.plans.common import in_range, in_sites, overlapping, utc_day_bounds, utc_month_start
 from sitepulse.scope import DEFAULT_SCOPE, Scope
 from sitepulse.sources.tables import Tables
 
@@ -26,8 +26,8 @@ NOW = Scope(as_of=DEFAULT_SCOPE.as_of)
 RANGE = Scope(start=DEFAULT_SCOPE.start, end=DEFAULT_SCOPE.end)
 
 
-def _day_rows(t: Tables, scope: Scope) -> DataFrame:
-    w = t.water_readings.where(F.col("usage_period") == "day")
+def _day_rows(t: Tables, scope: Scope, readings: DataFrame | None = None) -> DataFrame:
+    w = (t.water_readings if readings is None else readings).where(F.col("usage_period") == "day")
     return in_sites(w.join(t.sites, "location_id"), scope)
 
 
@@ -46,7 +46,8 @@ def water_daily_series(spark: SparkSession, root: str, scope: Scope = ALL) -> Da
 
 def water_current(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Sum over sites of each site's latest daily-total reading, however old; 0 when none."""
-    latest = latest_rows(_day_rows(Tables(spark, root), scope), ["location_id"], "timestamp")
+    t = Tables(spark, root)
+    latest = latest_rows(_day_rows(t, scope, t.recent("water_readings")), ["location_id"], "timestamp")
     return latest.agg(F.coalesce(F.sum("usage_gallons"), F.lit(0.0)).alias("gallons"))
 
 
@@ -61,7 +62,7 @@ def water_stats(spark: SparkSession, root: str, scope: Scope = NOW) -> DataFrame
     t = Tables(spark, root)
     day0, _ = utc_day_bounds(scope.as_of)
     month0 = utc_month_start(scope.as_of)
-    rows = up_to_now(_day_rows(t, scope), scope).where(F.col("timestamp") >= ts_lit(month0))
+    rows = in_range(_day_rows(t, scope), Scope(start=month0, end=scope.as_of))
     totals = daily_totals(rows)
     water = totals.agg(
         F.coalesce(F.sum(F.when(F.col("day") == F.lit(day0.date()), F.coalesce("gallons", F.lit(0.0)))), F.lit(0.0)).alias("gallons_today"),

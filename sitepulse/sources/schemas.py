@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# Partition column of tables kept by day (UTC day of the reading).
+DATE_PARTITION = "date"
+
 TABLES = {
     "locations": (
         "id bigint, name string, latitude double, longitude double, timezone string, capacity_kw double, created_at timestamp, "

@@ -1,27 +1,27 @@
 """Typed access to the telemetry tables.
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of files,
-optionally partitioned).  Reads are lazy; Catalyst prunes columns and pushes
-filters into the Parquet scan.
+optionally partitioned), or among the versions published below ``<root>``,
+which come first.  Reads are lazy; Catalyst prunes columns and pushes filters
+into the Parquet scan.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.session import ensure_utc
+from sitepulse.sources.recent import recent_days
 from sitepulse.sources.schemas import TABLES
+from sitepulse.sources.versions import TableStore
 
 # Dimensions are broadcast only after their row count is checked against
 # this bound; a larger one falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 200_000
-
-# Partition column of date-partitioned fact tables (UTC day of the reading).
-DATE_PARTITION = "date"
-
 DIMENSIONS = ("locations", "battery_banks", "panels")
 # (application id, table path) -> passed the broadcast size check
 _SMALL_DIMENSIONS: dict[tuple[str, str], bool] = {}
@@ -42,7 +42,10 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table by its declared columns; those that old files lack read as null."""
-    ensure_utc(spark)
+    store = TableStore(spark, root)
+    version = store.newest()
+    if name in version.tables:
+        return store.read(name, version)
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
     return reader.parquet(table_path(root, name))
 
@@ -90,6 +93,17 @@ class Tables:
             _SMALL_DIMENSIONS[key] = self.read(name).limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
         return _SMALL_DIMENSIONS[key]
 
+    def recent(self, name: str, as_of: dt.datetime | None = None) -> DataFrame:
+        """Readings among which are every device's newest ones, up to ``as_of`` if it is given.
+
+        Of a published table with a list of device days, only the days are
+        read on which some device was last seen; of others, everything.
+        """
+        store = TableStore(self.spark, self.root)
+        version = store.newest()
+        days = recent_days(store, version, name, as_of)
+        return self.read(name) if days is None else store.read(name, version, days)
+
     def _dimension(self, name: str) -> DataFrame:
         df = self.read(name)
         return F.broadcast(df) if self._small(name) else df

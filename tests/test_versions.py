@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sitepulse.plans import config, cycle, ingest, irrigation, maintenance, power, runs
-from sitepulse.sources.tables import read_table
+from sitepulse.plans import circuit, config, cycle, gateway, ingest, irrigation, maintenance, panel, power, runs, water
+from sitepulse.sources.recent import DEVICE_KEYS, list_device_days
+from sitepulse.sources.tables import Tables, read_table
 from sitepulse.sources.versions import Outdated, TableStore, Version, loaded, merged
 from tests.oracle import rows_of_spark
 
@@ -166,7 +167,7 @@ def test_rebuilt_tables_are_one_version_and_count_every_reading(spark, data_root
     version = store.newest()
     assert version.number == 1 and set(version.tables) == set(cycle.REBUILT)
     held = {r["reading_table"]: r["n"] for r in report.groupBy("reading_table").agg(F.sum("readings").alias("n")).collect()}
-    assert held["sprinkler_runs"] == store.read("sprinkler_runs").count() == irrigation.all_runs(irrigation.Tables(spark, data_root)).count() > 0
+    assert held["sprinkler_runs"] == store.read("sprinkler_runs").count() == irrigation.all_runs(Tables(spark, data_root)).count() > 0
     assert store.read("sprinkler_runs").where("zone_id IS NULL").count() == 0
     assert held["pool_readings"] == ingest.ingest_pool(spark, data_root).count()
     day = report.where("reading_table = 'pool_readings'").orderBy("location_id", "day").first()
@@ -181,3 +182,52 @@ def test_a_version_says_what_changed_since_a_table_was_made(spark, tmp_path):
     assert version.news("b", "a") == {}
     more = store.write("a", readings(spark, (2, "z")), "at")
     assert version.adding(more).news("b", "a") == {"2026-03-02": [more.folders["2026-03-02"]]}
+
+
+@pytest.fixture(scope="module")
+def published_root(spark, data_root, tmp_path_factory):
+    """The tables of the test data, published by day; one panel and one gateway fall silent after two days."""
+    root = str(tmp_path_factory.mktemp("published"))
+    store = TableStore(spark, root)
+    silent = {"panel_readings": "panel_serial", "gateway_readings": "gateway_serial"}
+    for name in (*DEVICE_KEYS, "locations", "panels", "battery_banks"):
+        rows = read_table(spark, data_root, name)
+        if name in silent:
+            device = rows.select(silent[name]).orderBy(silent[name]).first()[0]
+            rows = rows.where((F.col(silent[name]) != device) | (F.col("timestamp") < "2026-01-07"))
+        loaded(store, name, rows, "timestamp" if name in DEVICE_KEYS else None)
+    return root
+
+
+LATEST = [panel.panel_current_power, panel.panel_status, circuit.circuit_table, gateway.gateway_current, water.water_current,
+          power.current_production, power.energy_overview]
+
+
+def test_latest_readings_are_found_in_few_days(spark, published_root):
+    whole = {job: bag(job(spark, published_root)) for job in LATEST}
+    store = TableStore(spark, published_root)
+    for name in DEVICE_KEYS:
+        list_device_days(store, name)
+    for job, rows in whole.items():
+        assert bag(job(spark, published_root)) == rows and rows, job.__name__
+    panels = panel.panel_current_power(spark, published_root)
+    days = {part for file in panels.inputFiles() for part in file.split("/") if part.startswith("date=")}
+    assert "date=2026-01-06" in days and 5 * len(days) < len(store.newest().days("panel_readings"))
+
+
+def test_a_device_removed_from_its_last_day_is_found_earlier(spark, published_root):
+    store, name = TableStore(spark, published_root), "panel_readings"
+    version = list_device_days(store, name)
+    last = max(day for day in version.days(name) if day[0] == "2")
+    rows = store.read(name, version, [last])
+    device = rows.first()["panel_serial"]
+    late = store.write(name, rows.where(F.col("panel_serial") != device), "timestamp")
+    store.update(lambda v: v.replacing(late, [last]))
+    serials = {r["panel_serial"] for r in store.read(name).select("panel_serial").distinct().collect()}
+    for _ in range(2):  # with the list as it was, and brought up to date
+        assert {r["panel_serial"] for r in read_recent(spark, published_root, name)} == serials
+        list_device_days(store, name)
+
+
+def read_recent(spark, root, name):
+    return Tables(spark, root).recent(name).select("panel_serial").distinct().collect()
