@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ TRAINING_DOCUMENTS, VOCABULARY = 2_000, 20_000
 LONGEST_GRAM = 5
 # One document in FOLDS, with remainder HELD_OUT, is never learned from.
 FOLDS, HELD_OUT = 4, 2
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 _SMOOTHING = 0.5
 _BLOCK = 50_000
 
@@ -72,7 +72,7 @@ class Recogniser:
     def _forget(self) -> None:
         #: The scores of words met so far: their place, and per place one score a language and whether it has letters.
         self.places: dict[str, int] = {}
-        self.scores = np.zeros((20 * _BLOCK, len(self.languages) + 1))
+        self.scores = np.zeros((5 * _BLOCK, len(self.languages) + 1), np.float32)
 
     @staticmethod
     def _split(word: str, size: int) -> list[str]:
@@ -110,7 +110,7 @@ class Recogniser:
             for token in set(block).difference(self.places):
                 self._place(token)
             at = list(map(self.places.__getitem__, block))
-            total += self.scores[at].sum(axis=0)
+            total += self.scores[at].sum(axis=0, dtype=np.float64)
         if not self.languages or not total[-1]:
             return UNKNOWN, 0.0
         odds = np.exp(total[:-1] - total[:-1].max())

@@ -183,8 +183,10 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     document, and lose lines at the same positions.
     """
     bitmaps = repeated_lines(documents, id_col, text_col, min_documents, min_key_chars)
-    out = with_bitmaps(documents, bitmaps, id_col)
-    return out.withColumn(text_col, kept_text(F.col(text_col), F.col("keep_lines"))).select(*documents.columns)
+    out = with_bitmaps(documents.select(F.col(id_col).alias("id"), F.struct("*").alias("document")), bitmaps, "id")
+    columns = {c: F.col("document")[c] for c in documents.columns}
+    columns[text_col] = kept_text(columns[text_col], F.col("keep_lines"))
+    return out.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def line_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packing of tokenised documents into training sequences of bounded length.
 
 Documents keep their order.  A sequence may end at any document or sentence
-boundary; the cuts of a long row of tokens are chosen together, by dynamic
+boundary, and inside a sentence only if that is longer than a sequence; the cuts of a long row of tokens are chosen together, by dynamic
 programming over these boundaries, so that padding plus the penalties for cut
 documents is smallest.  The best earlier cut for each boundary comes from a
 monotone queue, so time is linear in the number of boundaries.
@@ -30,8 +30,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Tokens of padding that one cut is worth.
 SENTENCE_CUT, WORD_CUT = 1, 6
-# Tokens whose cuts are chosen together, and the longest stretch without a place to cut.
+# Tokens whose cuts are chosen together, and the tokens between two places to cut in a sentence longer than a sequence.
 _PLAN_TOKENS, _STRETCH = 1 << 20, 32
+#: Strings that the tokeniser takes for special tokens wherever they stand, with their ids.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # How the byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +46,6 @@ class Encoder:
 
     Away from wider white space every word begins with its own space, so
     texts are encoded word by word and frequent words are remembered.
-    Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, ranks_file: bytes):
@@ -59,6 +60,9 @@ class Encoder:
         return array("I", self._coding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
+        for special, number in SPECIAL_TOKENS.items():
+            if special in text:
+                return number.to_bytes(4, "little").join(map(self.encode, text.split(special)))
         if _WIDE_SPACE.search(text):
             return self._direct(text)
         first, *words = text.split(" ")
@@ -98,12 +102,6 @@ def choose_cuts(ends: np.ndarray, penalty: np.ndarray, limit: int, last: bool) -
     return cuts[::-1]
 
 
-def _short_tail(size: int, limit: int) -> list[int]:
-    """The lengths that the last tokens are split into: powers of two need no padding."""
-    powers = [1 << i for i in range(size.bit_length() - 1, -1, -1) if size >> i & 1]
-    return powers if limit - size > WORD_CUT * (len(powers) - 1) else [size]
-
-
 class _Packer:
     """Gathers documents in order and gives out finished sequences as rows of pieces."""
 
@@ -126,7 +124,7 @@ class _Packer:
         penalty[ends[ends > 1] - 2] = -1  # the end mark stays with its document
         known = np.flatnonzero(penalty >= 0)
         gaps = np.diff(np.r_[-1, known])
-        for place, gap in zip(known[gaps > _STRETCH], gaps[gaps > _STRETCH]):
+        for place, gap in zip(known[gaps > self.limit], gaps[gaps > self.limit]):
             inner = np.arange(place - gap + _STRETCH, place, _STRETCH)
             penalty[inner] = WORD_CUT
         at = np.flatnonzero(penalty >= 0)
@@ -137,9 +135,6 @@ class _Packer:
         if not self.documents:
             return []
         cuts = choose_cuts(*self._candidates(), self.limit, last)
-        if last:
-            begin = cuts[-2] if len(cuts) > 1 else 0
-            cuts[-1:] = (begin + np.cumsum(_short_tail(cuts[-1] - begin, self.limit))).tolist()
         rows, begin, n = [], 0, 0
         for end in cuts:
             filled = 0
@@ -163,6 +158,7 @@ def pack_documents(documents: DataFrame, ranks_file: bytes, id_col: str = "doc_i
     ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset`` (place in the sequence).  Every document
     ends with the id ``END_OF_DOCUMENT``; a null or empty text is only that.
+    Repeated rows are packed as often as they are given.
     Each partition is packed by itself in its own order, without a shuffle.
     ``ranks_file`` is the content of a vocabulary of byte-level ranks.
     """

@@ -98,6 +98,7 @@ def keep_one_of_each_group(documents: DataFrame, id_col: str = "doc_id", text_co
 
     Rows without an id stay.
     """
-    first = simhash_groups(documents, id_col, text_col).where("id = component_id").select(F.col("id").alias("kept_id")).distinct()
-    kept = documents.join(first.hint("shuffle_hash"), documents[id_col] == F.col("kept_id"), "left_semi")
+    first = simhash_groups(documents, id_col, text_col).where("id = component_id").select("id").distinct()
+    same = F.col(f"document.`{id_col}`") == F.col("first.id")
+    kept = documents.alias("document").join(first.hint("shuffle_hash").alias("first"), same, "left_semi")
     return kept.union(documents.where(F.col(id_col).isNull()))

@@ -12,7 +12,7 @@ import xxhash
 
 from sitepulse.llm import chat, components, embeddings, language, linededup, packing, passages, pieces, quality, simhash
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, keep string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, keep string, keep_lines string, bitmap_of string, kept_id string, document string"
 SHARED = "this passage is shared by several of the documents and it is much longer than the threshold of one hundred bytes, é"
 
 
@@ -35,7 +35,7 @@ def rows():
 @pytest.fixture(scope="module")
 def documents(spark, rows):
     """With nulls in the other columns, and columns named like those that operators make."""
-    return spark.createDataFrame([(i, t, None, None, None, "x", None) for i, t in rows], SCHEMA).repartition(5).cache()
+    return spark.createDataFrame([(i, t, None, None, None, "x", *[None] * 5) for i, t in rows], SCHEMA).repartition(5).cache()
 
 
 @pytest.fixture(scope="module")
@@ -120,7 +120,6 @@ def test_packing_holds_every_token_once(documents, rows):
     from tokenizers import Tokenizer
 
     exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
     tokens = {i: np.array([*exact.encode(t or "", add_special_tokens=False).ids, 1], np.uint32) for i, t in rows}
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(documents, packing.read_ranks(), limit=256).collect():
@@ -136,6 +135,17 @@ def test_packing_holds_every_token_once(documents, rows):
         assert place <= 256
 
 
+def test_sentences_are_cut_only_if_they_are_longer_than_a_sequence(spark):
+    rows = [(0, "One two three four. " * 700), (1, "word " * 3000), (2, "Five six seven. " * 100)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), packing.read_ranks()).collect()
+    encoder = packing.Encoder(packing.read_ranks())
+    last = {r["doc_id"]: [] for r in pieces}
+    for r in sorted(pieces, key=lambda r: (r["doc_id"], r["start"])):
+        if r["start"] + r["length"] < r["doc_tokens"]:
+            last[r["doc_id"]].append(bool(encoder.ends_sentence[np.frombuffer(r["ids"], np.uint32)[-1]]))
+    assert last[0] and all([*last[0], *last[2]]) and not all(last[1])
+
+
 def test_cuts_cost_no_more_than_any_others():
     rng = np.random.default_rng(0)
     for _ in range(20):
@@ -155,7 +165,7 @@ def test_languages_of_held_out_documents(spark):
     unseen = [r for r in language.document_languages(spark, path).collect() if r["held_out"]]
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in unseen]) > 0.97
     model = language.Recogniser({"a": {"the": 3}, "b": {"der": 3}})
-    assert model.recognise("The theme")[0] == "a" and model.recognise(None) == model.recognise("12 ...") == ("und", 0.0)
+    assert model.recognise("The theme")[0] == "a" and model.recognise(None) == model.recognise("12 ...") == model.recognise("½ ²") == ("und", 0.0)
     assert language.Recogniser({}).recognise("word") == ("und", 0.0)
 
 
