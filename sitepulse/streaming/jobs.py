@@ -21,14 +21,19 @@ from sitepulse.streaming.runner import batch_partitions_sink, fresh_dir, run_unt
 
 def start_stream_ingest(
     spark: SparkSession, root: str, warehouse: str, checkpoint: str, trigger: str = "availableNow", interval: str = "5 minutes",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, landing: str | None = None,
 ):
     """Ingest each micro-batch of landed payloads with the batch ingest job.
 
+    With trigger ``processingTime`` the job wakes every ``interval`` and takes
+    what has landed since; started again with the same checkpoint, it goes on
+    where it stopped.  Payloads land below ``landing``, by default below
+    ``root`` like the other tables.  The run summaries can be read at any time.
+
     Appends are keyed by natural keys and summaries are recomputed per
     affected day, so a replayed batch (after a failure) writes nothing new.
     """
-    payloads = stream_table(spark, root, "payloads", max_files_per_trigger)
+    payloads = stream_table(spark, landing or root, "payloads", max_files_per_trigger)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

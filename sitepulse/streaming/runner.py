@@ -66,6 +66,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def stop_when_idle(query: StreamingQuery) -> None:
+    """Stop a timed query once it has processed what has landed; re-raise its failure."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 # Applications whose Python workers already received the package.
 _SHIPPED: set[str] = set()
 
