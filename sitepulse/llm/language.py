@@ -82,7 +82,14 @@ class Recogniser:
     def _log_frequencies(self, counts: dict[str, Counter]) -> dict[str, tuple[float, ...]]:
         everything = set().union(*counts.values()) if counts else set()
         totals = {lang: sum(c.values()) + _SMOOTHING * (len(everything) + 1) for lang, c in counts.items()}
-        return {x: tuple(math.log((counts[lang][x] + _SMOOTHING) / totals[lang]) for lang in self.languages) for x in everything}
+        by_counts: dict[tuple[int, ...], tuple[float, ...]] = {}  # most words share theirs
+        known = {}
+        for x in everything:
+            found = tuple([counts[lang][x] for lang in self.languages])
+            if found not in by_counts:
+                by_counts[found] = tuple(math.log((n + _SMOOTHING) / totals[lang]) for n, lang in zip(found, self.languages))
+            known[x] = by_counts[found]
+        return known
 
     def word_scores(self, word: str) -> tuple[float, ...]:
         """One log score a language: by the word if it is known, else by its longest n-grams of which any is."""
