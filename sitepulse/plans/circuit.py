@@ -124,12 +124,11 @@ def circuit_energy_by_circuit(spark: SparkSession, root: str, scope: Scope = ALL
 def circuit_share_of_panel(spark: SparkSession, root: str, scope: Scope = ALL) -> DataFrame:
     """Each circuit's share of its panel's absolute power in every snapshot.
 
-    Snapshot totals are a partial aggregate joined back on (panel, time).
+    The window partition is one snapshot, a panel's circuits at one time.
     """
-    c = in_range(Tables(spark, root).circuit_readings, scope)
-    totals = c.groupBy("panel_serial", "timestamp").agg(F.sum(F.abs("instant_power_w")).alias("__total"))
-    rows = c.where(F.col("instant_power_w").isNotNull()).select("id", "panel_serial", "timestamp", "circuit_id", "instant_power_w")
-    return rows.join(totals, ["panel_serial", "timestamp"]).select(
+    c = in_range(Tables(spark, root).circuit_readings, scope).where(F.col("instant_power_w").isNotNull())
+    total = F.sum(F.abs("instant_power_w")).over(Window.partitionBy("panel_serial", "timestamp"))
+    return c.withColumn("__total", total).select(
         "id",
         "panel_serial",
         "timestamp",

@@ -163,13 +163,18 @@ def site_integrations(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("name", "integration", devices.cast("int").alias("devices"))
 
 
-def site_configs(spark: SparkSession, root: str) -> DataFrame:
-    """Integration settings per known site, as compact JSON with credentials removed."""
+def site_configs(spark: SparkSession, root: str, integration: str | None = None) -> DataFrame:
+    """Integration settings per known site, or those of one integration, as compact JSON with credentials removed.
+
+    Every integration that a document lists is enabled.
+    """
     ship_package(spark)
     t = Tables(spark, root)
     rows = _integration_rows(valid_latest_sites(t)).join(
         t.sites.withColumnRenamed("site", "name"), "name"
     )
+    if integration is not None:
+        rows = rows.where(F.col("integration") == integration)
     return rows.select(
         "location_id", "name", "integration", F.lit(True).alias("enabled"),
         without_keys(F.to_json("cfg"), CREDENTIAL_KEYS).alias("config"),

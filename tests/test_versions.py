@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sitepulse.plans import circuit, config, cycle, gateway, ingest, irrigation, maintenance, panel, power, runs, water
+from sitepulse.plans import circuit, config, cycle, gateway, ingest, irrigation, maintenance, panel, power, rawfields, runs, water
 from sitepulse.sources.recent import DEVICE_KEYS, list_device_days
+from sitepulse.sources.sinks import with_declared_columns
 from sitepulse.sources.tables import Tables, read_table
 from sitepulse.sources.versions import Outdated, TableStore, Version, loaded, merged
 from tests.oracle import rows_of_spark
@@ -231,3 +232,20 @@ def test_a_device_removed_from_its_last_day_is_found_earlier(spark, published_ro
 
 def read_recent(spark, root, name):
     return Tables(spark, root).recent(name).select("panel_serial").distinct().collect()
+
+
+def test_drift_of_batches_adds_up_to_that_of_all_payloads(spark, tmp_path):
+    def at(hour):
+        return dt.datetime(2026, 3, 1, hour)
+
+    rows = [("1", "flume", at(3), '{"a": {"b": 1}, "c": 2}'), ("2", "flume", at(1), '{"a": {"b": 5}}'), ("3", "flume", at(5), '{"c": 3}')]
+    expected = {("a.b", 2, at(1), at(3)), ("c", 2, at(3), at(5))}
+    for order in ((0, 1, 2), (2, 0, 1)):
+        base = f"{tmp_path}/{order[0]}"
+        for i in order:
+            root = f"{base}/{i}"
+            df = spark.createDataFrame([rows[i]], "payload_id string, integration string, fetched_at timestamp, body string")
+            with_declared_columns(df.withColumn("kind", F.lit("current")), "payloads").write.parquet(f"{root}/payloads.parquet")
+            stored = rawfields.schema_drift(spark, root, base=f"{base}/store")
+        got = {(r["path"], r["payloads"], r["first_seen"], r["last_seen"]) for r in stored.collect()}
+        assert got == expected
