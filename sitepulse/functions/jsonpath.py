@@ -44,10 +44,6 @@ def is_array(v: Column) -> Column:
     return v.isNotNull() & F.schema_of_variant(v).startswith("ARRAY")
 
 
-def is_json_null(v: Column) -> Column:
-    return v.isNotNull() & F.is_variant_null(v)
-
-
 def num(v: Column, path: str) -> Column:
     """A number at ``path``; numeric strings read as numbers, anything else null."""
     return F.try_variant_get(v, path, "double")

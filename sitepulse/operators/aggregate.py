@@ -73,19 +73,3 @@ def downsample(
         *sums,
         "row_count",
     )
-
-
-def share_of_total(df: DataFrame, keys: Sequence[str], value: str, alias: str = "share") -> DataFrame:
-    """Each row's share of its group's total; null when the total is 0.
-
-    The totals are a separate partial aggregate joined back on the group key,
-    so no group is gathered into one task.
-    """
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("__total"))
-    return df.join(totals, on=list(keys), how="left").withColumn(
-        alias, F.try_divide(F.col(value), F.nullif(F.col("__total"), F.lit(0.0)))
-    ).drop("__total")
-
-
-def first_non_null(c: Column) -> Column:
-    return F.first(c, ignorenulls=True)

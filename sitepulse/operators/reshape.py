@@ -36,15 +36,6 @@ def melt(
     return out.where(F.col("value").isNotNull()) if drop_nulls else out
 
 
-def as_series(df: DataFrame, time: Column, metric: Column, value: Column) -> DataFrame:
-    return df.select(time.alias("time"), metric.alias("metric"), value.alias("value"))
-
-
-def to_wide(series: DataFrame, keys: Sequence[str], pivot: str, values: Sequence[str], value: str) -> DataFrame:
-    """One column per listed pivot value; missing points are null."""
-    return series.groupBy(*keys).pivot(pivot, list(values)).agg(F.first(value))
-
-
 def combine_scalars(*dfs: DataFrame) -> DataFrame:
     """Put one-row results side by side as one row.
 

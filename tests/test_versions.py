@@ -239,7 +239,7 @@ def test_drift_of_batches_adds_up_to_that_of_all_payloads(spark, tmp_path):
         return dt.datetime(2026, 3, 1, hour)
 
     rows = [("1", "flume", at(3), '{"a": {"b": 1}, "c": 2}'), ("2", "flume", at(1), '{"a": {"b": 5}}'), ("3", "flume", at(5), '{"c": 3}')]
-    expected = {("a.b", 2, at(1), at(3)), ("c", 2, at(3), at(5))}
+    expected = {("a_b", 2, at(1), at(3)), ("c", 2, at(3), at(5))}
     for order in ((0, 1, 2), (2, 0, 1)):
         base = f"{tmp_path}/{order[0]}"
         for i in order:
