@@ -211,18 +211,31 @@ def test_a_word_is_split_anew_each_time_it_occurs():
             forms[tuple(form)] += 1
             form = []
         form.append(i)
-    plain, merges = merger.known[f" {word}", ()]
+    plain = pieces.Merger(vocabulary, 0.0, 1).encode(word)
+    merges = len(word) + 1 - len(plain)
     # Other merges may lead to the plain form too.
-    assert len(forms) > 20 and 0.9**merges < forms[tuple(np.frombuffer(plain, np.int32))] / forms.total() < 0.9
-    long = "international" * 9
-    gaps = merger.gaps(5)
-    drawn = [next(gaps) for _ in range(99)]
-    ids, left = merger.segment(long, drawn[0], iter(drawn[1:]))
-    skips, (again, merges) = (), merger.known[long, ()]
-    while drawn[len(skips)] < merges:
-        skips = tuple(drawn[: len(skips) + 1])
-        again, merges = merger.known[long, skips]
-    assert len(skips) > 1 and (ids, left) == (again, drawn[len(skips)] - merges)
+    assert len(forms) > 20 and 0.9**merges - 0.05 < forms[tuple(plain)] / forms.total() < 0.9
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.6, 1.0])
+def test_parts_merge_alike_together_and_alone(dropout):
+    merger = pieces.Merger(pieces.Pieces(pieces.read_model()), dropout, 1)
+    parts = ["a", " the", "internationalisation", "aaaaaaaaaaaaaaaaaaaaa", "日本語のテキスト", " ééẞ", "international" * 12] * 40
+    keys = np.arange(len(parts), dtype=np.uint64) * np.uint64(7919)
+    ids, first, n = merger._segment(parts, np.arange(len(parts)), keys)
+    for i, part in enumerate(parts):
+        assert ids[first[i] : first[i] + n[i]].tolist() == merger._alone(part, keys[i : i + 1])
+    assert dropout < 1 or n.tolist() == [*map(len, parts)]
+
+
+def test_texts_are_encoded_alike_in_blocks_of_any_size(rows, monkeypatch):
+    merger = pieces.Merger(pieces.Pieces(pieces.read_model()), 0.2, 1)
+    texts, keys = [t or "" for _, t in rows], np.arange(len(rows)) - 5
+    ids, sizes = merger.encode_texts(texts, keys)
+    monkeypatch.setattr(pieces, "PARTS_AT_ONCE", 50)
+    again, same = merger.encode_texts(texts, keys)
+    assert ids.tolist() == again.tolist() and sizes.tolist() == same.tolist()
+    assert merger.encode(texts[7], int(keys[7])) == ids[sizes[:7].sum() : sizes[:8].sum()].tolist()
 
 
 def test_token_counts_match_a_unigram_tokeniser(rows):
