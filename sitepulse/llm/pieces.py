@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sitepulse.llm.common import Memo, prepared, read_documents
 
 DROPOUT, SEED = 0.1, 1
-PARTS_AT_ONCE = 400_000
+PARTS_AT_ONCE = 100_000
 WIDTHS = tuple(2**i for i in range(9))  # parts of similar length are merged together; longer ones each alone
 SPACE = "▁"  # how pieces write a space
 UNKNOWN_PENALTY = 10.0
