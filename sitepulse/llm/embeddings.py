@@ -1,10 +1,16 @@
-"""Links between embeddings of nearly the same direction, by passes of random hyperplanes.
-
-In each pass every vector gets a code: the sides of a few random hyperplanes
-on which it lies.  Vectors with the same code are compared, all with all, and
-pairs found in different passes are united.  Close vectors often share a code,
-however the others lie, so the number of passes follows from the share of
-links that may be missed.
+"""Links between embeddings of nearly the same direction, by sorted projection passes.
+
+In each pass every vector gets a code: the sides of several random hyperplanes
+on which it lies, one bit after the other.  Vectors are put in the order of
+their codes, so that close ones tend to be neighbours, and the order is cut
+into windows of bounded size.  All vectors of a window are compared, and the
+pairs found in different passes are united.
+
+Windows are cut between codes only: vectors with the same code always meet.
+Where one code fills more than a window, its vectors are dealt into several
+blocks, and each block meets each.  Close vectors often share a code, however
+the others lie, so the number of passes follows from the share of links that
+may be missed.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from sitepulse.llm.common import prepared, stored
 from sitepulse.llm.components import connected_components
@@ -69,29 +76,44 @@ def _codes(signs: int, passes: int):
     return codes
 
 
-def _paired_blocks(coded: DataFrame, block: int) -> DataFrame:
-    """Every vector once for each pass and pair of blocks (``low``, ``high``) that it is compared in; ``own`` is its block.
+def _windows(places: DataFrame, signs: int, block: int) -> DataFrame:
+    """The window of each code of each pass (``pass``, ``code``), and how many blocks its vectors are dealt into.
 
-    Vectors with the same code make one block, or several if they are more
-    than ``block``, and then each block meets each.  Of those, the largest
-    group that also shared its code in the first pass was compared there, so
-    its blocks only meet the others.
+    A code with more than ``block`` vectors has a window of its own.  Of those
+    vectors, the largest group that also shared its code in the first pass was
+    compared there (``met``), so its blocks only meet the others.
     """
-    in_pass = coded.select("*", F.posexplode("codes").alias("pass", "code"))
-    together = in_pass.groupBy("pass", "code", F.when(F.col("pass") > 0, F.col("codes")[0]).alias("before")).count()
-    crowded = together.groupBy("pass", "code").agg(F.sum("count").alias("n"), F.max_by("before", "count").alias("met"), F.max("count").alias("most")).where(
-        F.col("n") > block)
-    n_met = F.when(F.col("met").isNull(), 0).otherwise(F.col("most"))
-    crowded = crowded.select("pass", "code", "met", F.ceil(n_met / block).alias("met_blocks"), F.ceil((F.col("n") - n_met) / block).alias("other_blocks"))
-    # At most one row for every ``block`` vectors and pass.
-    dealt = in_pass.join(F.broadcast(crowded), ["pass", "code"], "left").withColumns(
-        {"has_met": F.col("codes")[0].eqNullSafe(F.col("met")), "met_blocks": F.coalesce("met_blocks", F.lit(0)), "other_blocks": F.coalesce("other_blocks", F.lit(1))})
-    place = F.xxhash64("id")
-    own = F.when(F.col("has_met"), F.pmod(place, F.greatest("met_blocks", F.lit(1)))).otherwise(
+    before = F.when(F.col("pass") > 0, F.col("first_code"))
+    codes = places.groupBy("pass", "code", before.alias("before")).count().groupBy("pass", "code").agg(
+        F.sum("count").alias("n"), F.max_by("before", "count").alias("met"), F.max("count").alias("most"))
+    # The vectors before a code are those before its leading half, and those between: no window function sees more than the root of all codes.
+    codes = codes.withColumn("lead", F.shiftright("code", signs // 2))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    leads = codes.groupBy("pass", "lead").agg(F.sum("n").alias("n")).select(
+        "pass", "lead", F.coalesce(F.sum("n").over(earlier("pass").orderBy("lead")), F.lit(0)).alias("before_lead"))
+    codes = codes.withColumn("within", F.coalesce(F.sum("n").over(earlier("pass", "lead").orderBy("code")), F.lit(0))).join(leads, ["pass", "lead"])
+    crowded, n_met = F.col("n") > block, F.when(F.col("met").isNull(), 0).otherwise(F.col("most"))
+    return codes.select(
+        "pass", "code", "met",
+        F.when(crowded, -1 - F.col("code")).otherwise(F.floor((F.col("before_lead") + F.col("within")) / block)).alias("window"),
+        F.when(crowded, F.ceil(n_met / block)).otherwise(0).alias("met_blocks"),
+        F.when(crowded, F.ceil((F.col("n") - n_met) / block)).otherwise(1).alias("other_blocks"))
+
+
+def _paired_blocks(coded: DataFrame, signs: int, block: int) -> DataFrame:
+    """Every vector once for each pass and pair of blocks (``low``, ``high``) of its window that it is compared in; ``own`` is its block."""
+    places = coded.select("id", F.col("codes")[0].alias("first_code"), F.posexplode("codes").alias("pass", "code"))
+    place, has_met = F.xxhash64("id"), (F.col("other_blocks") + F.col("met_blocks") > 1) & F.col("first_code").eqNullSafe(F.col("met"))
+    own = F.when(has_met, F.pmod(place, F.greatest("met_blocks", F.lit(1)))).otherwise(
         F.col("met_blocks") + F.pmod(place, F.greatest("other_blocks", F.lit(1))))
-    partners = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("met_blocks") + F.col("other_blocks") - 1), lambda x: ~F.col("has_met") | (x >= F.col("met_blocks")))
-    return dealt.withColumn("own", own).withColumn("partner", F.explode(partners)).select(
-        "id", "size", "unit", "codes", "pass", "code", "own", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"))
+    # Vectors stay out of the shuffles that find their windows.
+    windows = places.join(_windows(places, signs, block), ["pass", "code"]).groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("pass", "window", own.alias("own"), F.when(has_met, F.col("met_blocks")).otherwise(0).alias("first"),
+                                             (F.col("met_blocks") + F.col("other_blocks")).alias("blocks")))).alias("places"))
+    return coded.join(windows, "id").select("id", "size", "unit", F.col("places.window").alias("windows"), F.explode("places").alias("at")).select(
+        "id", "size", "unit", "windows", "at.pass", "at.window", "at.own",
+        F.explode(F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("at.blocks") - 1), lambda x: x >= F.col("at.first"))).alias("partner")).select(
+        "id", "size", "unit", "windows", "pass", "window", "own", F.least("own", "partner").alias("low"), F.greatest("own", "partner").alias("high"))
 
 
 def _cosines(units: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -116,39 +138,42 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(min_cosine: float):
     """A pair of blocks to links: counts by vector, and pairs that connect the groups within the two.
 
-    A pair that shared a code in an earlier pass was counted there.
+    A pair that shared a window in an earlier pass was counted there.
     """
 
-    def group(table: pa.Table) -> pa.Table:
-        number, low, high = (table.column(c)[0].as_py() for c in ("pass", "low", "high"))
-        own = table.column("own").to_numpy()
-        order = np.argsort(own, kind="stable")
-        ids, sizes = table.column("id").to_numpy()[order], table.column("size").to_numpy()[order]
-        earlier = np.array(table.column("codes").combine_chunks().flatten()).reshape(len(table), -1)[order, :number].T.copy()
-        vectors = table.column("unit").combine_chunks().take(pa.array(order))
-        widths = np.diff(vectors.offsets.to_numpy())
-        padded = np.zeros((len(ids), max(widths)))
-        padded[np.arange(max(widths)) < widths[:, None]] = np.array(vectors.flatten())
-        rough = padded.astype(np.float32)
-        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        lower, step = int(np.count_nonzero(own == low)), 256
+    def links_of_width(ids: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, units: np.ndarray, lower: int, same: bool) -> pa.Table:
+        """Compares the first ``lower`` vectors with the others, or all of them with each other."""
+        rough = units.astype(np.float32)
+        links, root, step = np.zeros(len(ids), np.int64), np.arange(len(ids)), 256
         for begin in range(0, lower, step):
-            end, first = min(begin + step, lower), begin if low == high else lower
+            end, first = min(begin + step, lower), begin if same else lower
             # Single precision rules out all but the pairs near or over the threshold; double precision decides.
             a, b = np.nonzero(rough[begin:end] @ rough[first:].T >= min_cosine - _ROUGH)
             a, b = a + begin, b + first
-            new = (b > a) & (widths[a] == widths[b])
-            a, b = a[new], b[new]
-            for codes in earlier:
-                new = codes[a] != codes[b]
+            a, b = a[b > a], b[b > a]
+            for windows in earlier:
+                new = windows[a] != windows[b]
                 a, b = a[new], b[new]
-            close = _cosines(padded, a, b) >= min_cosine
+            close = _cosines(units, a, b) >= min_cosine
             a, b = a[close], b[close]
             root = _unite(root, a, b)
             links += np.bincount(a, sizes[b], len(ids)).astype(np.int64) + np.bincount(b, sizes[a], len(ids)).astype(np.int64)
         out = np.flatnonzero(links)
         return pa.table({"id": ids[out], "other": ids[root[out]], "links": links[out]})
 
+    def group(table: pa.Table) -> pa.Table:
+        number, low, high = (table.column(c)[0].as_py() for c in ("pass", "low", "high"))
+        own, vectors = table.column("own").to_numpy(), table.column("unit").combine_chunks()
+        ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
+        earlier = np.array(table.column("windows").combine_chunks().flatten()).reshape(len(table), -1)[:, :number].T
+        widths, out = np.diff(vectors.offsets.to_numpy()), []
+        for width in np.unique(widths):
+            at = np.flatnonzero(widths == width)
+            at = at[np.argsort(own[at], kind="stable")]
+            units = np.array(vectors.take(pa.array(at)).flatten()).reshape(-1, width)
+            out.append(links_of_width(ids[at], sizes[at], earlier[:, at], units, int(np.count_nonzero(own[at] == low)), low == high))
+        return pa.concat_tables(out)
+
     return group
 
 
@@ -167,9 +192,9 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     sound = F.col("unit").isNotNull() & F.col("id").isNotNull()
     sound_rows = units.where(sound)
     distinct = stored(sound_rows.groupBy("unit").agg(F.min("id").alias("id"), F.count("*").alias("size")))
-    codes = _codes(*passes_needed(distinct.count(), min_cosine, block, max_missed))
-    blocks = _paired_blocks(stored(distinct.withColumn("codes", codes("unit"))), block)
-    found = stored(blocks.groupBy("pass", "code", "low", "high").applyInArrow(_compare(min_cosine), "id bigint, other bigint, links bigint"))
+    signs, passes = passes_needed(distinct.count(), min_cosine, block, max_missed)
+    blocks = _paired_blocks(stored(distinct.withColumn("codes", _codes(signs, passes)("unit"))), signs, block)
+    found = stored(blocks.groupBy("pass", "window", "low", "high").applyInArrow(_compare(min_cosine), "id bigint, other bigint, links bigint"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = distinct.join(counts, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left").select(

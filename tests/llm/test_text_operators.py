@@ -1,6 +1,7 @@
 """Text operators against brute-force versions, on small tables that the tests make up."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -282,6 +283,21 @@ def test_all_links_of_a_crowded_direction_are_counted(spark, noise):
     assert linked(spark, vectors, block=16, max_missed=1e-9) == links_of(vectors)
 
 
+def test_vectors_with_one_code_share_a_window_or_its_blocks(spark):
+    codes = [[0, 3], [0, 3], [1, 0], [1, 1], [2, 3], *[[3, 2]] * 9]
+    coded = spark.createDataFrame([(i, 1, [1.0], c) for i, c in enumerate(codes)], "id long, size long, unit array<double>, codes array<long>")
+    rows = embeddings._paired_blocks(coded, signs=2, block=4).collect()
+    tasks = defaultdict(set)
+    for r in rows:
+        tasks[r["pass"], r["window"], r["low"], r["high"]].add(r["id"])
+    assert {r["id"] for r in rows if r["pass"] == 1} == {0, 1, 2, 3, 4}  # the crowd met in the first pass
+    assert max(map(len, tasks.values())) < 9
+    for number in (0, 1):
+        for a, b in itertools.combinations(range(len(codes)), 2):
+            if codes[a][number] == codes[b][number] and (number == 0 or codes[a][0] != codes[b][0]):
+                assert any(key[0] == number and {a, b} <= ids for key, ids in tasks.items())
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
@@ -312,6 +328,6 @@ def test_empty_tables_and_null_ids(spark, none):
     assert simhash.keep_one_of_each_group(none).count() == packing.pack_documents(none, packing.read_ranks()).count() == 0
     assert language.keep_recognised(none).count() == 0 and quality.rule_order(none) == list(quality.RULES)
     assert embeddings.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
-    unnamed = spark.createDataFrame([(None, "x " * 90, None, None, None, None, None)] * 2, SCHEMA)
+    unnamed = spark.createDataFrame([(None, "x " * 90, *[None] * 9)] * 2, SCHEMA)
     for operator in (linededup.drop_repeated_lines, passages.drop_repeated_passages, simhash.keep_one_of_each_group):
         assert [r["text"] for r in operator(unnamed).collect()] == ["x " * 90] * 2
