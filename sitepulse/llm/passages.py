@@ -36,8 +36,9 @@ from sitepulse.llm.common import flat_bytes, prepared, read_documents, text_byte
 
 LENGTH = 100
 GRAM = 48
-# Buckets of rows for each shuffle partition; one bucket is compared at a time.
-BUCKETS_PER_TASK = 4
+# Bytes of text whose suffixes are compared at a time, and how many such buckets a task takes one after the other.
+BUCKET_BYTES = 4 << 20
+BUCKETS_PER_TASK = 16
 # Odd 64-bit multipliers that mix keys.
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -279,13 +280,17 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
     texts = prepared(documents).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    buckets = BUCKETS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = texts.mapInArrow(_runs(length, buckets), _BUCKETS)
+    # Both follow the size of the corpus, so that neither a bucket nor a task grows with it.
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(2 * partitions, total // BUCKET_BYTES)
+    tasks = max(partitions, buckets // BUCKETS_PER_TASK)
+    runs = texts.mapInArrow(_runs(length, buckets), _BUCKETS).repartition(tasks, "bucket")
     found = runs.groupBy("bucket").applyInArrow(_compare_runs(length), "id bigint, start int, size int, open boolean")
     wanted = found.groupBy("id").agg(F.collect_list(F.struct("start", "size", "open")).alias("runs"))
     packed = texts.select("id", packed_text("text").alias("packed"))
     joined = packed.join(wanted.hint("shuffle_hash"), "id").select("id", "packed", "runs")
-    windows = joined.mapInArrow(_windows(length, buckets), _BUCKETS)
+    windows = joined.mapInArrow(_windows(length, buckets), _BUCKETS).repartition(tasks, "bucket")
     spans = windows.groupBy("bucket").applyInArrow(_compare_windows(length), "id bigint, start int, size int")
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
