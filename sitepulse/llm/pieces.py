@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sitepulse.llm.common import Memo, prepared, read_documents
 
 DROPOUT, SEED = 0.1, 1
-PARTS_AT_ONCE = 100_000
+PARTS_AT_ONCE = 30_000
 WIDTHS = tuple(2**i for i in range(9))  # parts of similar length are merged together; longer ones each alone
 SPACE = "▁"  # how pieces write a space
 UNKNOWN_PENALTY = 10.0
@@ -221,16 +221,16 @@ class Merger:
             ids[unknown] = self.byte_ids[np.frombuffer(code_points.astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8)]
         return ids.astype(np.int32), n
 
-    def encode_texts(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode_texts(self, texts: Iterable[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts in one array, and how many each text has.  The keys tell texts apart."""
-        seeds, found, sizes = _mixed(self.seed ^ keys.astype(np.uint64)), [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        seeds, found, sizes = _mixed(self.seed ^ keys.astype(np.uint64)), [np.zeros(0, np.int32)], np.zeros(len(keys), np.int64)
         for parts, numbers, places in self._blocks(texts):
             ids, n = self._encode_parts(parts, _mixed(seeds[numbers] + places * _STEP))
             found.append(ids)
-            sizes += np.bincount(numbers, n, len(texts)).astype(np.int64)
+            sizes += np.bincount(numbers, n, len(keys)).astype(np.int64)
         return np.concatenate(found), sizes
 
-    def _blocks(self, texts: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    def _blocks(self, texts: Iterable[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
         """The parts of all texts, some at a time, each with the number of its text and its place there."""
         parts, numbers, places = [], [], []
         for number, text in enumerate(texts):
@@ -290,15 +290,20 @@ class Counter:
         return sum(map(self.known.__getitem__, self.pieces.parts(text.replace(SPACE, " "))))
 
 
+# One of each for a worker process, kept between its tasks.
+@lru_cache(maxsize=2)
+def _pieces(model_file: bytes) -> Pieces:
+    return Pieces(model_file)
+
+
 @lru_cache(maxsize=2)
 def _merger(model_file: bytes, dropout: float, seed: int) -> Merger:
-    """One for each worker process, kept between its tasks."""
-    return Merger(Pieces(model_file), dropout, seed)
+    return Merger(_pieces(model_file), dropout, seed)
 
 
 @lru_cache(maxsize=2)
 def _counter(model_file: bytes) -> Counter:
-    return Counter(Pieces(model_file))
+    return Counter(_pieces(model_file))
 
 
 def encoded_column(spark: SparkSession, text: Column, key: Column, model_file: bytes, dropout: float = DROPOUT, seed: int = SEED) -> Column:
@@ -308,7 +313,7 @@ def encoded_column(spark: SparkSession, text: Column, key: Column, model_file: b
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         merger = _merger(shared.value, dropout, seed)
-        ids, sizes = merger.encode_texts(texts.fill_null("").to_pylist(), keys.to_numpy())
+        ids, sizes = merger.encode_texts((text.as_py() or "" for text in texts), keys.to_numpy())
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(ids), mask=texts.is_null())
 
     # The same input always gives the same ids; declared otherwise, Spark does not repeat the work for each use of the column.
@@ -321,7 +326,7 @@ def decoded_column(spark: SparkSession, ids: Column, model_file: bytes) -> Colum
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        pieces = _merger(shared.value, 0.0, 0).pieces
+        pieces = _pieces(shared.value)
         return pa.array((pieces.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in lists), pa.string())
 
     return decode(ids)
