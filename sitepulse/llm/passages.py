@@ -37,8 +37,8 @@ from sitepulse.llm.common import flat_bytes, prepared, read_documents, text_byte
 LENGTH = 100
 GRAM = 48
 # Bytes of text whose suffixes are compared at a time, and how many such buckets a task takes one after the other.
-BUCKET_BYTES = 4 << 20
-BUCKETS_PER_TASK = 16
+BUCKET_BYTES = 2 << 20
+BUCKETS_PER_TASK = 32
 # Odd 64-bit multipliers that mix keys.
 _MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 _HIGH = np.uint64(0xFFFFFFFF00000000)
