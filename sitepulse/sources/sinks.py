@@ -64,9 +64,11 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str
         if earliest_by:
             same &= F.struct(*[F.col(f"__{c}").alias(c) for c in earliest_by]) <= F.struct(*earliest_by)
         rows = rows.join(old, same, "left_anti")
+    rows = rows.select(*df.columns)
+    if partition_by:  # else every task writes a file into every partition
+        rows = rows.hint("rebalance", *partition_by)
     counted = Observation()
-    rows = rows.select(*df.columns).observe(counted, F.count(F.lit(1)).alias("rows"))
-    writer = rows.write.mode("append")
+    writer = rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

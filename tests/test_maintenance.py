@@ -23,6 +23,13 @@ def test_append_new_is_idempotent(spark, tmp_path):
     assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == [1, 2, 3]
 
 
+def test_append_new_writes_one_file_a_day_from_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    rows = spark.range(600).selectExpr("id", "date_add(date'2026-03-01', cast(id % 3 as int)) AS day").repartition(6)
+    assert append_new(spark, rows, path, ["id", "day"], ["day"]) == 600
+    assert sorted(len([f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet")]) for d in os.listdir(path) if d.startswith("day=")) == [1, 1, 1]
+
+
 def test_ingest_cycle_twice_changes_nothing(spark, tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     warehouse = str(tmp_path / "warehouse")
