@@ -56,7 +56,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys: Sequence[str
     stored = stored_table(spark, path, df.schema)
     if stored is not None:
         for column in (c for c in partition_by if c in keys):
-            values = [row[0] for row in rows.select(column).distinct().collect()]
+            values = [row[0] for row in df.select(column).distinct().collect()]
             found = F.col(column).isin([v for v in values if v is not None])
             stored = stored.where(found | F.col(column).isNull() if None in values else found)
         old = stored.select(*[F.col(c).alias(f"__{c}") for c in dict.fromkeys([*keys, *earliest_by])])

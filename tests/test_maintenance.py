@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitepulse.plans import cycle
@@ -57,6 +58,30 @@ def test_run_across_midnight_is_one_run_in_any_order(spark, tmp_path):
     assert [(r["started_at"], r["completed_at"], r["total_calls"]) for r in run] == [(calls[0][7], calls[2][7], 3)]
 
 
+def test_landed_payload_adds_nothing_and_an_interrupted_call_is_made_up_for(spark, tmp_path, monkeypatch):
+    from sitepulse.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    schema = read_table(spark, root, "payloads").schema
+
+    def sample(body):  # made up for the test, the damaged body too
+        return spark.createDataFrame([("p0", "r", None, "system", "host", "h", None, dt.datetime(2026, 3, 1, 5), True, None, body)], schema)
+
+    def interrupted(spark, rows, path, *args):
+        if "landed_payloads" in path:
+            raise InterruptedError
+        return append_new(spark, rows, path, *args)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(cycle, "append_new", interrupted)
+        cycle.run_ingest_cycle(spark, root, str(tmp_path), sample('{"cpu_percent": 1}'))
+    again = cycle.run_ingest_cycle(spark, root, str(tmp_path), sample('{"cpu_percent": 1}'))
+    assert {name: n for name, n in again.items() if n} == {"landed_payloads": 1}
+    assert read_table(spark, str(tmp_path), "system_readings").count() == 1
+    assert not any(cycle.run_ingest_cycle(spark, root, str(tmp_path), sample('{"cpu_percent"')).values())
+    assert [r["total_calls"] for r in cycle.stored_run_summaries(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_ingested_tables_answer_every_reading_query(spark, tmp_path):
     from sitepulse.plans import battery, circuit, gateway, panel, power, water
     from sitepulse.sources.tables import read_table
